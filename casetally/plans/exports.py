@@ -103,42 +103,57 @@ def export_slices_by_year(spark: SparkSession, root: str, out: str | None = None
 
 def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefix: str = "kasus",
                          run_date: dt.date | str | None = None) -> DataFrame:
-    """Write each request's slice as its chosen download; return the files read back.
+    """Write every requested slice as a download in its chosen format; return one manifest row per request.
 
     A request's slice is its year's cleaned rows of the districts it lists.
-    Downloads land in ``path/<format>/request_id=<id>/<prefix>_<year>_filtered_<date>/``.
-    Excel requests get the CSV form (with a byte-order mark, which spreadsheets
-    open directly), as no spreadsheet writer runs on the executors. Each slice
-    row is written once per request that selects it, which is the nature of
-    per-request downloads; the join itself is on (year, district).
+    Requests that ask for the same year, format and set of districts (most
+    often every district of the latest year) get the same file, so each
+    distinct selection is joined to the facts and written once, under
+    ``path/<format>/selection=<id>/<prefix>_<year>_filtered_<date>/``. Excel
+    requests get the CSV form (with a byte-order mark, which spreadsheets open
+    directly), as no spreadsheet writer runs on the executors.
+
+    The manifest has ``request_id, format, selection, download, n_rows``:
+    where each request's file is and how many rows it holds, counted from the
+    files read back.
     """
     date = run_date_text(run_date)
+    fmt = F.when(F.upper("format_pilih") == "JSON", F.lit("json")).otherwise(F.lit("csv"))
     chosen = selections(requests, cases).select(
-        "request_id", F.col("year").alias("_year"), F.explode("names").alias("_district"),
-        F.upper("format_pilih").alias("_format"))
+        "request_id", "year", fmt.alias("format"), F.array_sort("names").alias("names"))
+    selection = F.sha2(F.to_json(F.struct("year", "format", "names")), 256).substr(1, 16)
+    chosen = chosen.withColumn("selection", selection)
+
+    def download(year: str):
+        return F.concat(F.lit(prefix + "_"), F.col(year).cast("string"), F.lit(f"_filtered_{date}"))
+
+    distinct = chosen.select("selection", "year", "format", "names").dropDuplicates(["selection"])
+    picks = distinct.select("selection", F.col("year").alias("_year"), "format",
+                            F.explode("names").alias("_district"))
     cleaned = clean_cases(cases)
-    rows = cleaned.join(chosen, (cleaned[YEAR_NAME] == chosen["_year"]) & (cleaned[DISTRICT] == chosen["_district"]))
-    download = F.concat(F.lit(prefix + "_"), F.col("_year").cast("string"), F.lit(f"_filtered_{date}"))
-    tagged = rows.withColumn("download", download).drop("_year", "_district")
+    rows = cleaned.join(picks, (cleaned[YEAR_NAME] == picks["_year"]) & (cleaned[DISTRICT] == picks["_district"]))
+    tagged = rows.withColumn("download", download("_year")).drop("_year", "_district")
     columns = cleaned.columns
-    json_rows = tagged.filter(F.col("_format") == "JSON").select("request_id", "download", *columns)
-    csv_rows = tagged.filter(F.col("_format") != "JSON").select("request_id", "download", *columns)
-    exports.export_json(json_rows, f"{path}/json", partition_by=["request_id", "download"])
-    exports.export_csv(csv_rows, f"{path}/csv", partition_by=["request_id", "download"])
     spark = requests.sparkSession
-    where = F.regexp_extract(F.col("_metadata.file_path"), r"/request_id=(-?[0-9]+)/download=([^/]+)/[^/]+$", 1)
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"/download=([^/]+)/[^/]+$", 1)
-    back = []
-    for fmt, reader in (("json", exports.read_json_export), ("csv", exports.read_csv_export)):
-        files = reader(spark, f"{path}/{fmt}", cleaned.schema, recursive=True)
-        back.append(files.select(where.cast("bigint").alias("request_id"), name.alias("download"),
-                                 F.lit(fmt).alias("format"), *columns))
-    return back[0].unionByName(back[1])
+    for name, writer in (("json", exports.export_json), ("csv", exports.export_csv)):
+        writer(tagged.filter(F.col("format") == name).select("selection", "download", *columns), f"{path}/{name}",
+               partition_by=["selection", "download"])
+        for selection_folder in exports.list_folders(spark, f"{path}/{name}"):
+            exports.name_partition_folders(spark, selection_folder, "download")
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/selection=([^/]+)/[^/]+/[^/]+$", 1)
+    counts = []
+    for name, reader in (("json", exports.read_json_export), ("csv", exports.read_csv_export)):
+        files = reader(spark, f"{path}/{name}", cleaned.schema, recursive=True)
+        counts.append(files.groupBy(folder.alias("selection")).agg(F.count(F.lit(1)).alias("n_rows")))
+    written = counts[0].unionByName(counts[1])
+    manifest = chosen.join(written, "selection", "left")
+    return manifest.select("request_id", "format", "selection", download("year").alias("download"),
+                           F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
 
 
 def export_request_downloads(spark: SparkSession, root: str, out: str | None = None,
                              run_date: dt.date | str | None = None) -> DataFrame:
-    """Write every request's slice in its chosen format; return the downloads read back."""
+    """Write every requested slice in its chosen format; return the per-request manifest."""
     path = out or fresh_folder(spark, "export_request_downloads")
     return request_downloads_of(read_table(spark, root, "dashboard_requests"), read_case_counts(spark, root),
                                 path, run_date=run_date)

@@ -108,8 +108,26 @@ def test_request_downloads(spark, scratch):
     reqs = spark.createDataFrame(
         [(10, 2022, ["KOTA A", "KOTA B"], "JSON"), (11, None, ["KOTA B"], "Excel"), (12, 2021, ["KOTA A"], "CSV")],
         "request_id long, tahun int, kota_pilih array<string>, format_pilih string")
-    back = export_jobs.request_downloads_of(reqs, cases, os.path.join(scratch, "dl"), run_date="20250102")
-    got = sorted((r.request_id, r.format, r.download, r.id) for r in back.collect())
-    assert got == [(10, "json", "kasus_2022_filtered_20250102", 1), (10, "json", "kasus_2022_filtered_20250102", 2),
-                   (11, "csv", "kasus_2022_filtered_20250102", 2), (12, "csv", "kasus_2021_filtered_20250102", 3)]
-    assert back.filter(F.col("Kelompok_Umur") == "5-14").count() == 2
+    path = os.path.join(scratch, "dl")
+    manifest = export_jobs.request_downloads_of(reqs, cases, path, run_date="20250102")
+    got = sorted((r.request_id, r.format, r.download, r.n_rows) for r in manifest.collect())
+    assert got == [(10, "json", "kasus_2022_filtered_20250102", 2), (11, "csv", "kasus_2022_filtered_20250102", 1),
+                   (12, "csv", "kasus_2021_filtered_20250102", 1)]
+    selection = {r.request_id: r.selection for r in manifest.collect()}
+    written = spark.read.json(os.path.join(path, "json", f"selection={selection[10]}", "kasus_2022_filtered_20250102"))
+    assert sorted(r.id for r in written.collect()) == [1, 2]
+
+
+def test_identical_requests_share_one_download(spark, scratch):
+    cases = spark.createDataFrame(
+        [(1, "KOTA A", "0-4", "L", 1, 2022), (2, "KOTA B", "5-14", "P", 2, 2022)],
+        "id long, nama_kabupaten_kota string, kelompok_umur string, jenis_kelamin string, jumlah_kasus int, tahun int")
+    reqs = spark.createDataFrame(
+        [(1, 2022, ["KOTA B", "KOTA A"], "CSV"), (2, None, ["KOTA A", "KOTA B", "KOTA A"], "Excel"),
+         (3, 2022, ["KOTA A"], "CSV")],
+        "request_id long, tahun int, kota_pilih array<string>, format_pilih string")
+    path = os.path.join(scratch, "shared")
+    manifest = {r.request_id: r for r in export_jobs.request_downloads_of(reqs, cases, path).collect()}
+    assert manifest[1].selection == manifest[2].selection != manifest[3].selection
+    assert (manifest[1].n_rows, manifest[3].n_rows) == (2, 1)
+    assert len([n for n in os.listdir(os.path.join(path, "csv")) if n.startswith("selection=")]) == 2
