@@ -41,41 +41,49 @@ class RequestFacts:
     selected: DataFrame     # request_id, year, names, format_pilih
     picks: DataFrame        # request_id, year, region: one row per distinct selected name
     by_region: DataFrame    # year, region, n_rows, total   (every year, NULL year included)
-    by_band: DataFrame      # year, region, band, total     (repaired bands)
-    by_sex: DataFrame       # year, region, sex, total
+    by_band: DataFrame | None   # year, region, band, total (repaired bands); None without breakdowns
+    by_sex: DataFrame | None    # year, region, sex, total; None without breakdowns
+    sums: DataFrame         # request_id, n_rows, total, n_regions: requests whose slice has rows
 
     @classmethod
-    def build(cls, requests: DataFrame, cases: DataFrame) -> "RequestFacts":
-        selected = selections(requests, cases)
+    def build(cls, requests: DataFrame, cases: DataFrame, breakdowns: bool = True) -> "RequestFacts":
+        """Prepare the requests and the totals; both are checkpointed, so each is computed once per job.
+
+        Without ``breakdowns`` only the per-(year, district) totals are computed
+        (enough for headline figures and trends) and the band and sex frames are None.
+        """
+        selected = selections(requests, cases).checkpoint(eager=True)
         picks = selected.select("request_id", "year", F.explode("names").alias("region"))
-        parts = aggregate.facet_totals(named(cases), [YEAR, REGION], [AGE, SEX], COUNT)
+        parts = aggregate.facet_totals(named(cases), [YEAR, REGION], [AGE, SEX] if breakdowns else [], COUNT)
         keys = [F.col(YEAR).alias("year"), F.col(REGION).alias("region")]
         by_region = parts[None].select(*keys, "n_rows", "total")
-        bands = parts[AGE].withColumn("band", repair_label(F.col(AGE)))
-        by_band = bands.groupBy(*keys, "band").agg(F.sum("total").alias("total"))
-        by_sex = parts[SEX].select(*keys, F.col(SEX).alias("sex"), "total")
-        return cls(selected, picks, by_region, by_band, by_sex)
+        if breakdowns:
+            bands = parts[AGE].withColumn("band", repair_label(F.col(AGE)))
+            by_band = bands.groupBy(*keys, "band").agg(F.sum("total").alias("total"))
+            by_sex = parts[SEX].select(*keys, F.col(SEX).alias("sex"), "total")
+        else:
+            by_band = by_sex = None
+        sums = picks.join(by_region, ["year", "region"]).groupBy("request_id").agg(
+            F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"), F.count(F.lit(1)).alias("n_regions"))
+        return cls(selected, picks, by_region, by_band, by_sex, sums)
 
     def universe_size(self, cases: DataFrame):
         """Number of distinct non-NULL district names of the whole table, as a scalar subquery."""
         return cases.select(F.count_distinct(REGION)).scalar()
 
 
-def region_labels_of(facts: RequestFacts, cases: DataFrame) -> DataFrame:
+def region_labels_of(selected: DataFrame, universe_size) -> DataFrame:
     """Per request: the number of distinct names selected and the label describing them."""
     names = F.col("names")
-    return facts.selected.select("request_id", F.size(names).cast("int").alias("n_selected"),
-                                 aggregate.members_label(names, facts.universe_size(cases)).alias("label"))
+    return selected.select("request_id", F.size(names).cast("int").alias("n_selected"),
+                           aggregate.members_label(names, universe_size).alias("label"))
 
 
 def kpis_of(facts: RequestFacts, cases: DataFrame) -> DataFrame:
     """Per request: year used, rows, total cases, districts with rows, and the district label."""
-    hits = facts.picks.join(facts.by_region, ["year", "region"])
-    sums = hits.groupBy("request_id").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"), F.count(F.lit(1)).alias("n_regions"))
-    labels = region_labels_of(facts, cases).select("request_id", F.col("label").alias("region_label"))
-    out = facts.selected.select("request_id", "year").join(sums, "request_id", "left").join(
-        labels, "request_id", "left")
+    names = F.col("names")
+    label = aggregate.members_label(names, facts.universe_size(cases)).alias("region_label")
+    out = facts.selected.select("request_id", "year", label).join(facts.sums, "request_id", "left")
     return out.select("request_id", "year",
                       F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                       F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
@@ -85,7 +93,7 @@ def kpis_of(facts: RequestFacts, cases: DataFrame) -> DataFrame:
 
 def _answered(facts: RequestFacts) -> DataFrame:
     """request_id of the requests whose slice has at least one row."""
-    return facts.picks.join(facts.by_region, ["year", "region"]).select("request_id").distinct()
+    return facts.sums.select("request_id")
 
 
 def age_breakdowns_of(facts: RequestFacts) -> DataFrame:
@@ -145,24 +153,21 @@ def answers_of(facts: RequestFacts, cases: DataFrame) -> DataFrame:
                       "age_caption", "dominant_sex", "sex_caption", "peak_year", "peak_caption")
 
 
-def _inputs(spark: SparkSession, root: str) -> tuple[RequestFacts, DataFrame]:
+def _inputs(spark: SparkSession, root: str, breakdowns: bool = True) -> tuple[RequestFacts, DataFrame]:
     cases = read_case_counts(spark, root)
-    return RequestFacts.build(read_table(spark, root, "dashboard_requests"), cases), cases
+    return RequestFacts.build(read_table(spark, root, "dashboard_requests"), cases, breakdowns), cases
 
 
 def request_region_labels(spark: SparkSession, root: str) -> DataFrame:
     """Describe each request's district selection: all, up to three names, or three and a count."""
     cases = read_case_counts(spark, root)
     selected = selections(read_table(spark, root, "dashboard_requests"), cases)
-    names = F.col("names")
-    universe = cases.select(F.count_distinct(REGION)).scalar()
-    return selected.select("request_id", F.size(names).cast("int").alias("n_selected"),
-                           aggregate.members_label(names, universe).alias("label"))
+    return region_labels_of(selected, cases.select(F.count_distinct(REGION)).scalar())
 
 
 def request_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures of every request's slice."""
-    facts, cases = _inputs(spark, root)
+    facts, cases = _inputs(spark, root, breakdowns=False)
     return kpis_of(facts, cases)
 
 
@@ -178,7 +183,7 @@ def request_sex_breakdowns(spark: SparkSession, root: str) -> DataFrame:
 
 def request_trends(spark: SparkSession, root: str) -> DataFrame:
     """Yearly totals over each non-empty request's districts."""
-    return trends_of(_inputs(spark, root)[0])
+    return trends_of(_inputs(spark, root, breakdowns=False)[0])
 
 
 def request_insights(spark: SparkSession, root: str) -> DataFrame:
