@@ -44,3 +44,56 @@ def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> Da
     """The newest version of each key's values across micro-batch outputs (an upsert log)."""
     newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return newest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
+
+
+class UpsertLog:
+    """A keyed table kept as a log of per-batch upserts plus periodic compacted snapshots.
+
+    ``write`` stores the rows a micro-batch changed under ``log/batch_id=N``
+    (replacing an earlier attempt of the same batch). Every ``compact_every``
+    batches the newest version of every key is written to
+    ``snapshot/batch_id=N``. Reading the table as of batch N takes the latest
+    snapshot at or before N plus the log entries after it, so the cost stays
+    bounded by the number of keys and ``compact_every``, however long the
+    stream runs. Nothing is deleted.
+    """
+
+    def __init__(self, root: str, schema: StructType, keys: list[str], values: list[str], compact_every: int = 20):
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.values = values
+        self.compact_every = compact_every
+
+    def _snapshot_ids(self, spark: SparkSession) -> list[int]:
+        jvm = spark.sparkContext._jvm
+        base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshot")
+        fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(base):
+            return []
+        ids = []
+        for status in fs.listStatus(base):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(BATCH + "=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name.split("=", 1)[1]))
+        return sorted(ids)
+
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The newest version of every key, as of batch ``upto`` (all batches when None)."""
+        snapshots = [i for i in self._snapshot_ids(spark) if upto is None or i <= upto]
+        log = read_batches(spark, f"{self.root}/log", self.schema)
+        if upto is not None:
+            log = log.filter(F.col(BATCH) <= upto)
+        if snapshots:
+            base = spark.read.schema(self.schema).parquet(batch_folder(f"{self.root}/snapshot", snapshots[-1]))
+            log = log.filter(F.col(BATCH) > snapshots[-1]).unionByName(
+                base.withColumn(BATCH, F.lit(snapshots[-1]).cast("long")))
+        return latest_per_key(log, self.keys, self.values)
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's changed rows, and compact when the batch id calls for it."""
+        write_batch(changed.select(*self.schema.fieldNames()), f"{self.root}/log", batch_id)
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            snapshot = self.current(changed.sparkSession, upto=batch_id)
+            write_batch(snapshot, f"{self.root}/snapshot", batch_id)

@@ -17,7 +17,7 @@ from casetally.functions import text
 from casetally.operators.clean import clean_cases
 from casetally.sources import case_files
 from casetally.sources.tables import COUNT, REGION, YEAR
-from casetally.streaming.common import BATCH, latest_per_key, read_batches, write_batch
+from casetally.streaming.common import UpsertLog, read_batches, write_batch
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -56,69 +56,80 @@ def _region_year_state(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.sum(COUNT).cast("bigint").alias("total"))
 
 
-def start_region_year_totals(rows: DataFrame, out: str, checkpoint: str,
-                             available_now: bool = False) -> StreamingQuery:
+def _totals_schema() -> StructType:
+    return StructType.fromDDL("region string, year int, n_rows bigint, total bigint")
+
+
+def _figures_schema() -> StructType:
+    return StructType.fromDDL("year int, n_rows bigint, total bigint, total_text string, n_regions bigint")
+
+
+def totals_log(out: str, compact_every: int = 20) -> UpsertLog:
+    """The per-(district, year) totals table of a totals stream writing to ``out``."""
+    return UpsertLog(f"{out}/totals", _totals_schema(), _TOTAL_KEYS, _TOTAL_VALUES, compact_every)
+
+
+def figures_log(out: str, compact_every: int = 20) -> UpsertLog:
+    """The per-year figures table of a figures stream writing to ``out``."""
+    return UpsertLog(f"{out}/figures", _figures_schema(), ["year"], ["n_rows", "total", "total_text", "n_regions"],
+                     compact_every)
+
+
+def start_region_year_totals(rows: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                             compact_every: int = 20) -> StreamingQuery:
     """Keep per-district, per-year totals current while rows arrive, earlier years included.
 
-    Each micro-batch writes the (district, year) groups it changed to its own
-    folder; a replayed batch overwrites that folder, so nothing is counted twice.
+    Each micro-batch upserts the (district, year) groups it changed; a
+    replayed batch overwrites its own entry, so nothing is counted twice.
     """
+    log = totals_log(out, compact_every)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/updates", batch_id)
+        log.write(batch, batch_id)
 
     writer = _region_year_state(rows).writeStream.outputMode("update").foreachBatch(upsert)
     return _start(writer, checkpoint, available_now)
 
 
-def _totals_schema() -> StructType:
-    return StructType.fromDDL("region string, year int, n_rows bigint, total bigint")
-
-
 def current_region_year_totals(spark: SparkSession, out: str) -> DataFrame:
     """The totals table: the newest version of every (district, year) group."""
-    updates = read_batches(spark, f"{out}/updates", _totals_schema())
-    return latest_per_key(updates, _TOTAL_KEYS, _TOTAL_VALUES)
-
+    return totals_log(out).current(spark)
 
-# --- yearly headline figures -----------------------------------------------------------------
 
-def _figures_schema() -> StructType:
-    return StructType.fromDDL("year int, n_rows bigint, total bigint, total_text string, n_regions bigint")
-
-
-def start_year_kpis(rows: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def start_year_kpis(rows: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                    compact_every: int = 20) -> StreamingQuery:
     """Keep per-year rows, totals and exact district counts current while rows arrive.
 
     The state is kept per (year, district), which makes the distinct count
-    exact. Each micro-batch writes its changed (year, district) groups, then
-    recomputes the figures of the years it touched from the newest state of
-    those years and writes them; both writes are replaced on replay.
+    exact. Each micro-batch upserts its changed (year, district) groups, then
+    recomputes the figures of the years it touched from the current groups of
+    those years and upserts them; both are replaced when a batch is replayed.
     """
     spark = rows.sparkSession
-    dated = rows.filter(F.col(YEAR).isNotNull())
+    groups, figures_table = totals_log(out, compact_every), figures_log(out, compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch, f"{out}/region_state", batch_id)
-        state = read_batches(spark, f"{out}/region_state", _totals_schema()).filter(F.col(BATCH) <= batch_id)
+        groups.write(batch, batch_id)
         touched = batch.select("year").distinct()
-        newest = latest_per_key(state.join(touched, "year", "left_semi"), _TOTAL_KEYS, _TOTAL_VALUES)
-        figures = newest.groupBy("year").agg(
+        current = groups.current(spark, upto=batch_id).join(touched, "year", "left_semi")
+        figures = current.groupBy("year").agg(
             F.sum("n_rows").cast("bigint").alias("n_rows"),
             F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"),
             F.count(F.lit(1)).alias("n_regions"))
-        write_batch(figures.select("year", "n_rows", "total", text.grouped_digits(F.col("total")).alias("total_text"),
-                                   "n_regions"), f"{out}/figures", batch_id)
+        figures_table.write(figures.select("year", "n_rows", "total",
+                                           text.grouped_digits(F.col("total")).alias("total_text"), "n_regions"),
+                            batch_id)
         batch.unpersist()
 
+    dated = rows.filter(F.col(YEAR).isNotNull())
     writer = _region_year_state(dated).writeStream.outputMode("update").foreachBatch(upsert)
     return _start(writer, checkpoint, available_now)
 
 
 def current_year_kpis(spark: SparkSession, out: str) -> DataFrame:
     """The figures table: the newest figures of every year."""
-    figures = read_batches(spark, f"{out}/figures", _figures_schema())
-    return latest_per_key(figures, ["year"], ["n_rows", "total", "total_text", "n_regions"])
+    return figures_log(out).current(spark)
 
 
 # --- uploaded files --------------------------------------------------------------------------
