@@ -109,7 +109,7 @@ def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefi
     Requests that ask for the same year, format and set of districts (most
     often every district of the latest year) get the same file, so each
     distinct selection is joined to the facts and written once, under
-    ``path/<format>/selection=<id>/<prefix>_<year>_filtered_<date>/``. Excel
+    ``path/<format>/<prefix>_<year>_filtered_<date>/selection=<id>/``. Excel
     requests get the CSV form (with a byte-order mark, which spreadsheets open
     directly), as no spreadsheet writer runs on the executors.
 
@@ -136,11 +136,10 @@ def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefi
     columns = cleaned.columns
     spark = requests.sparkSession
     for name, writer in (("json", exports.export_json), ("csv", exports.export_csv)):
-        writer(tagged.filter(F.col("format") == name).select("selection", "download", *columns), f"{path}/{name}",
-               partition_by=["selection", "download"])
-        for selection_folder in exports.list_folders(spark, f"{path}/{name}"):
-            exports.name_partition_folders(spark, selection_folder, "download")
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/selection=([^/]+)/[^/]+/[^/]+$", 1)
+        writer(tagged.filter(F.col("format") == name).select("download", "selection", *columns), f"{path}/{name}",
+               partition_by=["download", "selection"])
+        exports.name_partition_folders(spark, f"{path}/{name}", "download")
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/selection=([^/]+)/[^/]+$", 1)
     counts = []
     for name, reader in (("json", exports.read_json_export), ("csv", exports.read_csv_export)):
         files = reader(spark, f"{path}/{name}", cleaned.schema, recursive=True)

@@ -95,16 +95,6 @@ def name_partition_folders(spark: SparkSession, path: str, column: str) -> list[
     return named
 
 
-def list_folders(spark: SparkSession, path: str) -> list[str]:
-    """Paths of the sub-folders directly under ``path`` (none when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    return [str(s.getPath()) for s in fs.listStatus(base) if s.isDirectory()]
-
-
 def folder_of_file() -> "F.Column":
     """Name of the folder holding the file a row was read from."""
     return F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)

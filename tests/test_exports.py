@@ -114,7 +114,7 @@ def test_request_downloads(spark, scratch):
     assert got == [(10, "json", "kasus_2022_filtered_20250102", 2), (11, "csv", "kasus_2022_filtered_20250102", 1),
                    (12, "csv", "kasus_2021_filtered_20250102", 1)]
     selection = {r.request_id: r.selection for r in manifest.collect()}
-    written = spark.read.json(os.path.join(path, "json", f"selection={selection[10]}", "kasus_2022_filtered_20250102"))
+    written = spark.read.json(os.path.join(path, "json", "kasus_2022_filtered_20250102", f"selection={selection[10]}"))
     assert sorted(r.id for r in written.collect()) == [1, 2]
 
 
@@ -130,4 +130,5 @@ def test_identical_requests_share_one_download(spark, scratch):
     manifest = {r.request_id: r for r in export_jobs.request_downloads_of(reqs, cases, path).collect()}
     assert manifest[1].selection == manifest[2].selection != manifest[3].selection
     assert (manifest[1].n_rows, manifest[3].n_rows) == (2, 1)
-    assert len([n for n in os.listdir(os.path.join(path, "csv")) if n.startswith("selection=")]) == 2
+    [year_folder] = [n for n in os.listdir(os.path.join(path, "csv")) if n.startswith("kasus_2022_filtered_")]
+    assert len([n for n in os.listdir(os.path.join(path, "csv", year_folder)) if n.startswith("selection=")]) == 2
