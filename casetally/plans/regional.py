@@ -14,7 +14,7 @@ from casetally.functions.labels import repair_label
 from casetally.functions.names import name_key
 from casetally.operators import aggregate, rank, report
 from casetally.plans.yearly import named, named_dated
-from casetally.sources.tables import AGE, COUNT, REGION, SEX, YEAR, read_case_counts, read_table
+from casetally.sources.tables import AGE, COUNT, REGION, SEX, YEAR, over_case_counts, read_case_counts, read_table
 
 def _keys() -> list:
     """District and year under their output names."""
@@ -110,21 +110,13 @@ def unknown_region_names_of(cases: DataFrame, districts: DataFrame) -> DataFrame
     return matched.select("region", "n_rows", "total", "match")
 
 
-def _job(transform):
-    def run(spark: SparkSession, root: str) -> DataFrame:
-        return transform(read_case_counts(spark, root))
-    run.__name__ = transform.__name__.removesuffix("_of")
-    run.__doc__ = transform.__doc__
-    return run
-
-
-region_year_totals = _job(region_year_totals_of)
-region_year_change = _job(region_year_change_of)
-region_ranking_by_year = _job(region_ranking_by_year_of)
-dominant_age_by_region_year = _job(dominant_age_by_region_year_of)
-dominant_sex_by_region_year = _job(dominant_sex_by_region_year_of)
-peak_year_by_region = _job(peak_year_by_region_of)
-insight_report_by_region_year = _job(insight_report_by_region_year_of)
+region_year_totals = over_case_counts(region_year_totals_of)
+region_year_change = over_case_counts(region_year_change_of)
+region_ranking_by_year = over_case_counts(region_ranking_by_year_of)
+dominant_age_by_region_year = over_case_counts(dominant_age_by_region_year_of)
+dominant_sex_by_region_year = over_case_counts(dominant_sex_by_region_year_of)
+peak_year_by_region = over_case_counts(peak_year_by_region_of)
+insight_report_by_region_year = over_case_counts(insight_report_by_region_year_of)
 
 
 def unknown_region_names(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from casetally.functions.labels import repair_label
 from casetally.functions import text
 from casetally.operators import aggregate, rank, report, slicing
 from casetally.operators.clean import clean_cases
-from casetally.sources.tables import AGE, COUNT, REGION, SEX, UPLOADED, YEAR, read_case_counts
+from casetally.sources.tables import AGE, COUNT, REGION, SEX, UPLOADED, YEAR, over_case_counts, read_case_counts
 
 
 def named(cases: DataFrame) -> DataFrame:
@@ -187,33 +187,25 @@ def latest_slice_of(cases: DataFrame) -> DataFrame:
 
 # --- jobs over a table folder -----------------------------------------------------------------
 
-def _job(transform):
-    def run(spark: SparkSession, root: str) -> DataFrame:
-        return transform(read_case_counts(spark, root))
-    run.__name__ = transform.__name__.removesuffix("_of")
-    run.__doc__ = transform.__doc__
-    return run
-
-
-normalize_age_labels = _job(normalize_age_labels_of)
-distinct_years = _job(distinct_years_of)
-distinct_regions = _job(distinct_regions_of)
-year_kpis = _job(year_kpis_of)
-age_totals_by_year = _job(age_totals_by_year_of)
-sex_totals_by_year = _job(sex_totals_by_year_of)
-age_sex_totals_by_year = _job(age_sex_totals_by_year_of)
-yearly_trend = _job(yearly_trend_of)
-approx_regions_by_year = _job(approx_regions_by_year_of)
-age_shares_by_year = _job(age_shares_by_year_of)
-sex_shares_by_year = _job(sex_shares_by_year_of)
-ordered_age_totals = _job(ordered_age_totals_of)
-dominant_age_by_year = _job(dominant_age_by_year_of)
-dominant_sex_by_year = _job(dominant_sex_by_year_of)
-peak_year_overall = _job(peak_year_overall_of)
-insight_report_by_year = _job(insight_report_by_year_of)
-default_view_report = _job(default_view_report_of)
-latest_age_distribution = _job(latest_age_distribution_of)
-latest_slice = _job(latest_slice_of)
+normalize_age_labels = over_case_counts(normalize_age_labels_of)
+distinct_years = over_case_counts(distinct_years_of)
+distinct_regions = over_case_counts(distinct_regions_of)
+year_kpis = over_case_counts(year_kpis_of)
+age_totals_by_year = over_case_counts(age_totals_by_year_of)
+sex_totals_by_year = over_case_counts(sex_totals_by_year_of)
+age_sex_totals_by_year = over_case_counts(age_sex_totals_by_year_of)
+yearly_trend = over_case_counts(yearly_trend_of)
+approx_regions_by_year = over_case_counts(approx_regions_by_year_of)
+age_shares_by_year = over_case_counts(age_shares_by_year_of)
+sex_shares_by_year = over_case_counts(sex_shares_by_year_of)
+ordered_age_totals = over_case_counts(ordered_age_totals_of)
+dominant_age_by_year = over_case_counts(dominant_age_by_year_of)
+dominant_sex_by_year = over_case_counts(dominant_sex_by_year_of)
+peak_year_overall = over_case_counts(peak_year_overall_of)
+insight_report_by_year = over_case_counts(insight_report_by_year_of)
+default_view_report = over_case_counts(default_view_report_of)
+latest_age_distribution = over_case_counts(latest_age_distribution_of)
+latest_slice = over_case_counts(latest_slice_of)
 
 # Cut-off of the registered as-of report: the figures as they stood at the start of 2023 (UTC).
 AS_OF_CUTOFF = "2023-01-01T00:00:00Z"

@@ -38,3 +38,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     reader = spark.read.option("header", True).option("escape", '"').option("encoding", "UTF-8")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def over_case_counts(transform):
+    """Turn ``transform(cases) -> DataFrame`` into a job ``(spark, root) -> DataFrame`` over ``root``'s case table."""
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return transform(read_case_counts(spark, root))
+    job.__name__ = transform.__name__.removesuffix("_of")
+    job.__doc__ = transform.__doc__
+    return job

@@ -5,7 +5,6 @@ import glob
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from casetally.plans import exports as export_jobs
 from casetally.sinks import exports
