@@ -57,6 +57,27 @@ def category_totals(df: DataFrame, keys: Sequence[str], category: str, measure:
     return repaired.groupBy(*keys, name).agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
 
 
+def row_count(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per group and whether the group is empty; without ``by``, one row even for an empty frame."""
+    counted = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counted.withColumn("is_empty", F.col("n_rows") == 0)
+
+
+def grand_total(df: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
+    """Sum of ``measure`` per group, NULL counts ignored and 0 when there is none."""
+    return df.groupBy(*by).agg(F.coalesce(F.sum(measure), F.lit(0)).cast("bigint").alias("total"))
+
+
+def distinct_count(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Exact number of distinct non-NULL values of ``column`` per group."""
+    return df.groupBy(*by).agg(F.count_distinct(column).alias("n_distinct"))
+
+
+def trend(df: DataFrame, period: str, measure: str, by: Sequence[str] = ()) -> DataFrame:
+    """Total of ``measure`` per group and period (NULL when all counts are NULL); missing periods get no row."""
+    return df.groupBy(*by, period).agg(F.sum(measure).alias("total"))
+
+
 def headline(df: DataFrame, keys: Sequence[str], measure: str, region: str) -> DataFrame:
     """Headline figures per group: rows, total (0 when no count), its text, distinct districts."""
     figures = df.groupBy(*keys).agg(
@@ -68,6 +89,14 @@ def headline(df: DataFrame, keys: Sequence[str], measure: str, region: str) -> D
                           "n_regions")
 
 
+def kpi_summary(df: DataFrame, measure: str, region: str, by: Sequence[str] = ()) -> DataFrame:
+    """Headline figures in one aggregate: rows, total and its text, districts with rows.
+
+    Without ``by`` an empty slice gives one row of zeros rather than no row.
+    """
+    return headline(df, by, measure, region)
+
+
 def members_label(selected: Column, universe_size: Column) -> Column:
     """Describe a selection (an array of names, distinct, in selection order).
 
