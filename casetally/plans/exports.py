@@ -132,7 +132,11 @@ def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefi
                             F.explode("names").alias("_district"))
     cleaned = clean_cases(cases)
     rows = cleaned.join(picks, (cleaned[YEAR_NAME] == picks["_year"]) & (cleaned[DISTRICT] == picks["_district"]))
-    tagged = rows.withColumn("download", download("_year")).drop("_year", "_district")
+    # Rebalance on the output folders: adaptive execution packs small selections into one file each and
+    # splits a large one (every district of a year) into files of the advisory size, instead of every
+    # input task writing a small file into every folder.
+    tagged = rows.withColumn("download", download("_year")).drop("_year", "_district").hint(
+        "rebalance", "download", "selection")
     columns = cleaned.columns
     spark = requests.sparkSession
     for name, writer in (("json", exports.export_json), ("csv", exports.export_csv)):
