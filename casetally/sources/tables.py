@@ -46,4 +46,5 @@ def over_case_counts(transform):
         return transform(read_case_counts(spark, root))
     job.__name__ = transform.__name__.removesuffix("_of")
     job.__doc__ = transform.__doc__
+    job.__module__ = transform.__module__
     return job
