@@ -41,7 +41,12 @@ def read_batches(spark: SparkSession, root: str, schema: StructType, before: int
 
 
 def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest version of each key's values across micro-batch outputs (an upsert log)."""
+    """The newest version of each key's values across micro-batch outputs (an upsert log).
+
+    With no ``values`` this is the set of keys ever written.
+    """
+    if not values:
+        return updates.select(*keys).distinct()
     newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return newest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
 

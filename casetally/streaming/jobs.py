@@ -138,22 +138,24 @@ def _lines_schema() -> StructType:
     return StructType.fromDDL("file_name string")
 
 
-def start_case_files_stream(lines: DataFrame, out: str, checkpoint: str,
-                            available_now: bool = False) -> StreamingQuery:
+def start_case_files_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                            compact_every: int = 20) -> StreamingQuery:
     """Ingest uploaded files as deliveries arrive; a file name already taken is ignored.
 
     Each micro-batch drops the file names taken by earlier batches (read from
-    the output, so this holds across restarts), keeps each remaining name's
+    the output, compacted every ``compact_every`` batches, so this holds
+    across restarts and stays cheap on long streams), keeps each remaining name's
     earliest delivery, classifies its lines as the batch ingest does and
     writes accepted and rejected lines, then records the names it took.
     """
     spark = lines.sparkSession
+    taken_names = UpsertLog(f"{out}/taken", _lines_schema(), ["file_name"], [], compact_every)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        taken = read_batches(spark, f"{out}/taken", _lines_schema(), before=batch_id).select("file_name")
+        taken = taken_names.current(spark, upto=batch_id - 1)
         fresh = batch.join(taken, "file_name", "left_anti").persist()
         write_batch(case_files.classify_lines(fresh), f"{out}/classified", batch_id)
-        write_batch(fresh.select("file_name").distinct(), f"{out}/taken", batch_id)
+        taken_names.write(fresh.select("file_name").distinct(), batch_id)
         fresh.unpersist()
 
     writer = lines.writeStream.foreachBatch(ingest)

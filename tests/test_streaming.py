@@ -108,10 +108,12 @@ def test_file_stream_ignores_redelivery_after_restart(spark, scratch):
         os.utime(path, (time.time() - 100 + order,) * 2)
 
     deliver("d1.parquet", F1, dt.datetime(2024, 1, 1), 1)
-    jobs.start_case_files_stream(read_deliveries(spark, landing, schema), out, checkpoint, True).awaitTermination()
+    jobs.start_case_files_stream(read_deliveries(spark, landing, schema), out, checkpoint, True,
+                                 compact_every=1).awaitTermination()
     deliver("d2.parquet", F2, dt.datetime(2024, 2, 1), 2)
     deliver("d3.parquet", F1, dt.datetime(2024, 3, 1), 3)
-    jobs.start_case_files_stream(read_deliveries(spark, landing, schema), out, checkpoint, True).awaitTermination()
+    jobs.start_case_files_stream(read_deliveries(spark, landing, schema), out, checkpoint, True,
+                                 compact_every=1).awaitTermination()
     streamed = collections.Counter(map(tuple, jobs.current_case_rows(spark, out).collect()))
     lines = spark.createDataFrame([(*r, dt.datetime(2024, 1, 1)) for r in F1 + F2], LINES_SCHEMA)
     batch_rows, batch_rejects = ingest(spark, lines, os.path.join(scratch, "batch"))
