@@ -69,3 +69,22 @@ def canonical_region_year_totals(spark: SparkSession, root: str) -> DataFrame:
 def sex_totals_normalized_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Per year, rows and totals of the two canonical sex values (and any other value, cleaned)."""
     return sex_totals_normalized_by_year_of(read_case_counts(spark, root))
+
+
+def province_year_totals_of(cases: DataFrame, districts: DataFrame) -> DataFrame:
+    """Rows, total cases (0 when none) and reporting districts per province and year, over named rows.
+
+    Provinces are identified by their code; the name comes from the canonical
+    district list (NULL for a code it lacks, and for rows without a code).
+    District names are counted exactly as stored, as in the yearly figures.
+    """
+    figures = aggregate.headline(named_dated(cases), ["kode_provinsi", YEAR], COUNT, REGION)
+    names = districts.groupBy("kode_provinsi").agg(F.min("nama_provinsi").alias("province"))
+    joined = figures.join(F.broadcast(names), "kode_provinsi", "left")
+    return joined.select(F.col("kode_provinsi").alias("province_code"), "province", F.col(YEAR).alias("year"),
+                         "n_rows", "total", "n_regions")
+
+
+def province_year_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per province and year: rows, total cases and reporting districts."""
+    return province_year_totals_of(read_case_counts(spark, root), read_table(spark, root, "districts"))

@@ -20,3 +20,11 @@ SELECT tahun AS year,
               WHEN 'P' THEN 'PEREMPUAN' WHEN 'PEREMPUAN' THEN 'PEREMPUAN' ELSE k END AS sex,
        count(*) AS n_rows, CAST(sum(jumlah_kasus) AS BIGINT) AS total
 FROM c GROUP BY 1, 2"""
+
+PROVINCE_YEAR_TOTALS_SQL = """
+WITH p AS (SELECT kode_provinsi, min(nama_provinsi) AS province FROM districts GROUP BY 1),
+f AS (SELECT kode_provinsi, tahun, count(*) AS n_rows, CAST(coalesce(sum(jumlah_kasus), 0) AS BIGINT) AS total,
+             count(DISTINCT nama_kabupaten_kota) AS n_regions
+      FROM case_counts WHERE nama_kabupaten_kota IS NOT NULL AND tahun IS NOT NULL GROUP BY 1, 2)
+SELECT f.kode_provinsi AS province_code, p.province, f.tahun AS year, f.n_rows, f.total, f.n_regions
+FROM f LEFT JOIN p ON p.kode_provinsi = f.kode_provinsi"""
