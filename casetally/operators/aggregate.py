@@ -16,13 +16,27 @@ from pyspark.sql import functions as F
 from casetally.functions import text
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Number the rows of a small domain (years, district names) from 1 in ``order``.
-
-    The window has no partition, so it runs in one task: use it only on an
-    aggregated domain, never on fact rows.
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
+                partitions: int | None = None) -> DataFrame:
+    """Number the rows from 1 in ``order`` without gathering them into one task.
+
+    The rows are range-partitioned on ``order`` (a distributed sort), each
+    partition's id is materialized with ``checkpoint()`` so every later use
+    sees the same split, rows are numbered within their partition, and each
+    partition's offset is the running count of the partitions before it (a
+    table with one row per partition). Ties in ``order`` are numbered in an
+    arbitrary but fixed order.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    numbered = local.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_part", "_local", "_offset")
 
 
 def distinct_values(df: DataFrame, column: str, descending: bool = False,

@@ -78,3 +78,12 @@ def test_clean_keeps_columns_and_order(cases):
     assert cleaned.columns == ["id", "Kabupaten_Kota", "Kelompok_Umur", "Jenis_Kelamin", "Jumlah_Kasus", "Tahun"]
     assert cleaned.count() == cases.count()
     assert rename_columns(cases, {"absent": "x"}).columns == cases.columns
+
+
+def test_number_rows_is_a_global_order(spark):
+    values = [f"name {i:04d}" for i in range(0, 3000, 7)] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(5)
+    numbered = aggregate.number_rows(df, [F.col("v").asc_nulls_first()], partitions=6)
+    got = [r.v for r in numbered.orderBy("position").collect()]
+    assert got == [None] + sorted(v for v in values if v is not None)
+    assert sorted(r.position for r in numbered.collect()) == list(range(1, len(values) + 1))
