@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BOM = "﻿"
+BOM = "\ufeff"
 # ISO-8601 with microseconds and the zone offset ('Z' in UTC), so timestamps survive a round trip.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 

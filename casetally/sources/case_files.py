@@ -44,86 +44,95 @@ _TOKEN = f',({_QUOTED}|[^,]*+)'
 _INTEGER = "^-?[0-9]+$"
 
 
+def strip_cr(line: Column) -> Column:
+    """Drop one trailing carriage return."""
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
 def strip_line(line: Column, line_no: Column) -> Column:
     """Drop one trailing carriage return, and a leading U+FEFF on line 1."""
-    no_cr = F.regexp_replace(line, "\r$", "")
-    return F.when(line_no == 1, F.regexp_replace(no_cr, "^﻿", "")).otherwise(no_cr)
+    no_cr = strip_cr(line)
+    return F.when((line_no == 1) & no_cr.startswith("\ufeff"), no_cr.substr(F.lit(2), F.length(no_cr))).otherwise(no_cr)
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields as an array: quotes removed, "" as one quote, an empty unquoted field NULL."""
-    tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_TOKEN), 1)
+    """The line's fields as an array: quotes removed, "" as one quote, an empty unquoted field NULL.
+
+    Lines without a double quote (nearly all) are split on commas directly;
+    only lines holding a quote go through the quote-aware tokenizer.
+    """
+    def plain(token: Column) -> Column:
+        return F.when(token == "", F.lit(None).cast("string")).otherwise(token)
 
     def value(token: Column) -> Column:
         quoted = token.startswith('"') & token.endswith('"') & (F.length(token) >= 2)
         inner = F.regexp_replace(F.substring(token, F.lit(2), F.length(token) - 2), '""', '"')
         return F.when(token == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(token)
 
-    return F.transform(tokens, value)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_TOKEN), 1)
+    return F.when(line.contains('"'), F.transform(tokens, value)).otherwise(
+        F.transform(F.split(line, ",", -1), plain))
 
 
 def well_formed(line: Column) -> Column:
     """True when every field is either properly quoted or unquoted text not starting with a quote."""
-    return line.rlike(_WELL_FORMED)
-
-
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """The lines of each file name's earliest delivery (later deliveries repeat them)."""
-    first = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    return lines.join(first, ["file_name", "received_at"], "left_semi")
+    return ~line.contains('"') | line.rlike(_WELL_FORMED)
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """Per file: the header names lower-cased, and whether they name known columns, each once."""
+    """Per file name: its earliest delivery time, its header names lower-cased, and whether they are valid.
+
+    One aggregation finds both the earliest delivery and line 1 (the line with
+    the smallest line number, earliest delivery first); a file without a line
+    1 has no header. The header is valid when it is well formed and names
+    known columns, each once.
+    """
     known = F.array(*[F.lit(name) for name, _ in CASE_FILE_COLUMNS])
-    head = lines.filter(F.col("line_no") == 1).select(
-        "file_name", F.transform(split_fields(strip_line(F.col("line"), F.col("line_no"))),
-                                 lambda n: F.lower(n)).alias("header"),
-        well_formed(strip_line(F.col("line"), F.col("line_no"))).alias("_header_well_formed"))
-    names = F.col("header")
-    valid = (F.col("_header_well_formed") & (F.size(F.array_distinct(names)) == F.size(names))
+    files = lines.groupBy("file_name").agg(
+        F.min("received_at").alias("received_at"),
+        F.min_by(F.struct("line_no", "line"), F.struct("line_no", "received_at")).alias("_first"))
+    text = F.when(F.col("_first.line_no") == 1, strip_line(F.col("_first.line"), F.lit(1)))
+    names = F.transform(split_fields(text), lambda n: F.lower(n))
+    valid = (well_formed(text) & (F.size(F.array_distinct(names)) == F.size(names))
              & F.forall(names, lambda n: n.isNotNull() & F.array_contains(known, n)))
-    return head.select("file_name", "header", valid.alias("header_ok"))
-
-
-def _typed(fields: Column, header: Column, name: str, kind: str) -> tuple[Column, Column | None]:
-    """A column's value from the fields by its header position, and (for integers) a validity test."""
-    raw = F.get(fields, F.array_position(header, F.lit(name)) - 1)
-    if kind == "string":
-        return raw, None
-    ok = raw.isNull() | (raw.rlike(_INTEGER) & raw.try_cast(kind).isNotNull())
-    return raw.try_cast(kind), ok
+    return files.select("file_name", "received_at", names.alias("header"), valid.alias("header_ok"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty data line of every file's first delivery, parsed and classified.
 
     Columns: ``file_name, line_no, reason`` (NULL when accepted), ``line`` (the
-    text of rejected lines), then the typed case columns (NULL when rejected).
+    text of rejected lines), then the typed case columns. The typed columns
+    are only meaningful for accepted lines; ``accepted_rows`` and
+    ``rejected_lines`` select the two outputs.
     """
-    chosen = first_deliveries(lines.select("file_name", "line_no", "line", "received_at"))
-    head = headers(chosen)
-    text = strip_line(F.col("line"), F.col("line_no"))
-    data = chosen.filter(F.col("line_no") > 1).select("file_name", "line_no", text.alias("line")).filter(
-        F.col("line") != "")
-    joined = data.join(head, "file_name", "left").withColumn("fields", split_fields(F.col("line")))
-    values, checks = [], []
+    lines = lines.select("file_name", "line_no", "line", "received_at")
+    text = strip_cr(F.col("line"))
+    data = lines.filter(F.col("line_no") > 1).select("file_name", "received_at", "line_no", text.alias("line"))
+    # The inner join on (file name, earliest delivery time) keeps only each name's first delivery
+    # and attaches its header in the same step.
+    joined = data.filter(F.col("line") != "").join(headers(lines), ["file_name", "received_at"]).withColumn(
+        "fields", split_fields(F.col("line")))
+    fields = F.col("fields")
+    shaped = F.col("header_ok") & well_formed(F.col("line")) & (F.size(fields) == F.size("header"))
+    # Field by column name; only built for lines whose header is valid (names known, each once).
+    by_name = F.when(shaped, F.map_from_arrays(F.col("header"), fields))
+    parsed = joined.select("file_name", "line_no", "line", F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
+                           shaped.alias("shaped"), by_name.alias("by_name"))
+    values, integers_ok = [], F.lit(True)
     for name, kind in CASE_FILE_COLUMNS:
-        value, ok = _typed(F.col("fields"), F.col("header"), name, kind)
-        values.append(value.alias(name))
-        if ok is not None:
-            checks.append(ok)
-    integers_ok = checks[0]
-    for ok in checks[1:]:
-        integers_ok = integers_ok & ok
-    reason = (F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("bad_header"))
-              .when(~well_formed(F.col("line")) | (F.size("fields") != F.size("header")), F.lit("field_count"))
+        raw = F.col("by_name")[name]
+        if kind == "string":
+            values.append(raw.alias(name))
+        else:
+            typed = raw.try_cast(kind)
+            integers_ok = integers_ok & (raw.isNull() | (raw.rlike(_INTEGER) & typed.isNotNull()))
+            values.append(typed.alias(name))
+    reason = (F.when(~F.col("header_ok"), F.lit("bad_header"))
+              .when(~F.coalesce(F.col("shaped"), F.lit(False)), F.lit("field_count"))
               .when(~integers_ok, F.lit("bad_integer")))
-    classified = joined.select("file_name", "line_no", reason.alias("reason"), "line", *values)
-    rejected = F.col("reason").isNotNull()
-    return classified.select(
-        "file_name", "line_no", "reason", F.when(rejected, F.col("line")).alias("line"),
-        *[F.when(~rejected, F.col(name)).alias(name) for name, _ in CASE_FILE_COLUMNS])
+    classified = parsed.select("file_name", "line_no", reason.alias("reason"), "line", *values)
+    return classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
 def accepted_rows(classified: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def ingest(rows):
         header = None
         if 1 in lines:
             head = lines[1][:-1] if lines[1].endswith("\r") else lines[1]
-            head = head[1:] if head.startswith("﻿") else head
+            head = head[1:] if head.startswith("\ufeff") else head
             names = fields_of(head)
             if names is not None:
                 names = [x.lower() if x is not None else None for x in names]

@@ -32,7 +32,7 @@ def test_csv_round_trip_and_bom(spark, scratch):
     for part in parts:
         with open(part, "rb") as fh:
             head = fh.read()
-        assert head.startswith("﻿id,note".encode("utf-8"))
+        assert head.startswith("\ufeffid,note".encode("utf-8"))
     text = b"".join(open(p, "rb").read() for p in parts).decode("utf-8")
     assert '"a""b,c"' in text and '1,"a""b,c",≥50' in text
     back = exports.read_csv_export(spark, path, df.schema)

@@ -16,7 +16,7 @@ HEADER = "id,kode_provinsi,nama_provinsi,kode_kabupaten_kota,nama_kabupaten_kota
 
 # Upload files made up for the tests, covering every kind of defect the ingest must handle.
 FILES = {
-    "ok_bom_cr.csv": ["﻿" + HEADER + "\r", '1,32,JAWA,3201,KOTA A,0-4,L,5,KASUS,2022,\r',
+    "ok_bom_cr.csv": ["\ufeff" + HEADER + "\r", '1,32,JAWA,3201,KOTA A,0-4,L,5,KASUS,2022,\r',
                       '2,32,JAWA,3201," KOTA A",25_49,"LAKI-LAKI ",0,KASUS,2022,"catatan, ""cek"""\r', "\r"],
     "reordered.csv": ["TAHUN,jumlah_kasus,ID,nama_kabupaten_kota", "2021,7,3,KOTA B", "2021,-2,4,KOTA B",
                       '"2021",8,5,"KOTA ""B"""', ""],
