@@ -12,7 +12,8 @@ def build_session(master: str | None = None, app_name: str = "casetally", shuffl
     ``master`` and ``shuffle_partitions`` are left to the cluster's defaults when
     not given. Adaptive execution re-plans joins from measured sizes, coalesces
     small shuffle partitions and splits skewed ones. Streaming state uses the
-    RocksDB store, which keeps large state off the JVM heap.
+    RocksDB store, which keeps large state off the JVM heap. Checkpoint files a
+    job wrote are removed by Spark once the session no longer references them.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +24,7 @@ def build_session(master: str | None = None, app_name: str = "casetally", shuffl
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

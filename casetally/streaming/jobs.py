@@ -40,6 +40,7 @@ def start_clean_stream(rows: DataFrame, out: str, checkpoint: str, available_now
 
 
 def current_clean_table(spark: SparkSession, out: str) -> DataFrame:
+    """The cleaned table as committed by the file sink (files of unfinished batches are not listed)."""
     return spark.read.parquet(out)
 
 
