@@ -111,19 +111,20 @@ def kpi_summary(df: DataFrame, measure: str, region: str, by: Sequence[str] = ()
     return headline(df, by, measure, region)
 
 
-def members_label(selected: Column, universe_size: Column) -> Column:
+def members_label(selected: Column, universe_size: Column, max_names: int = 3) -> Column:
     """Describe a selection (an array of names, distinct, in selection order).
 
     'all districts' when its size equals ``universe_size`` (only the counts are
-    compared), the name itself for one, up to three names joined by ', ', or
-    the first three followed by the number of the others; '' when empty.
+    compared), the name itself for one, up to ``max_names`` names joined by
+    ', ', or the first ``max_names`` followed by the number of the others; ''
+    when empty.
     """
     n = F.size(selected)
-    first_three = F.array_join(F.slice(selected, 1, 3), ", ")
-    more = text.fill(text.MORE_REGIONS_LABEL, names=first_three, rest=(n - 3).cast("string"))
+    shown = F.array_join(F.slice(selected, 1, max_names), ", ")
+    more = text.fill(text.MORE_REGIONS_LABEL, names=shown, rest=(n - max_names).cast("string"))
     return (F.when(n == universe_size, F.lit(text.ALL_REGIONS_LABEL))
             .when(n == 0, F.lit(""))
-            .when(n <= 3, F.array_join(selected, ", "))
+            .when(n <= max_names, F.array_join(selected, ", "))
             .otherwise(more))
 
 

@@ -59,6 +59,8 @@ def test_members_label(spark):
                                "names array<string>")
     labels = [r[0] for r in df.select(aggregate.members_label(F.col("names"), F.lit(5))).collect()]
     assert labels == ["Semua Kota/Kabupaten", "A, B, C dan 1 lainnya", "A, B", "A", ""]
+    two = [r[0] for r in df.select(aggregate.members_label(F.col("names"), F.lit(9), max_names=2)).collect()]
+    assert two == ["A, B dan 3 lainnya", "A, B dan 2 lainnya", "A, B", "A", ""]
 
 
 def test_period_change_previous_row_not_previous_year(spark):
