@@ -1,14 +1,20 @@
 """Answer every submitted dashboard selection in one job.
 
 A request names a year (NULL means the latest year of the whole table) and a
-list of district names. Joining each request to the fact rows would copy a
-row once for every request that selects it. Instead the facts are first
-reduced to totals per (year, district[, label or sex]) in one grouping-sets
-pass; that table is bounded by the number of years, districts and labels, not
-by the number of rows. Each request is exploded into its distinct names and
-joined to those totals, then summed per request. Spark's adaptive execution
-turns the join into a broadcast when the measured totals are small and keeps
-a sort-merge join (with skew splitting) otherwise.
+list of district names. Two reductions keep the work independent of how many
+rows and how many requests there are:
+
+* The facts are first reduced to totals per (year, district[, label or sex])
+  in one grouping-sets pass; that table is bounded by the number of years,
+  districts and labels, not by the number of rows.
+* Requests asking for the same year and the same set of districts (about half
+  of them ask for every district) share one *selection*. Each distinct
+  selection is exploded into its districts, joined to those totals and summed
+  once; the answers are then attached to every request holding it.
+
+Spark's adaptive execution turns the joins into broadcasts when the measured
+sides are small and keeps sort-merge joins (splitting skewed partitions, such
+as the one selection most requests share) otherwise.
 """
 
 from __future__ import annotations
@@ -34,16 +40,21 @@ def selections(requests: DataFrame, cases: DataFrame) -> DataFrame:
                            names.alias("names"), "format_pilih")
 
 
+def selection_id(year, names) -> "F.Column":
+    """Identifier of a selection: a SHA-256 of its year and its sorted distinct names."""
+    return F.sha2(F.to_json(F.struct(year.alias("y"), F.array_sort(names).alias("n"))), 256)
+
+
 @dataclass
 class RequestFacts:
-    """A request table prepared once and the totals every request answer is built from."""
+    """Requests prepared once, their distinct selections, and the totals every answer is built from."""
 
-    selected: DataFrame     # request_id, year, names, format_pilih
-    picks: DataFrame        # request_id, year, region: one row per distinct selected name
+    selected: DataFrame     # request_id, year, names, format_pilih, selection
+    picks: DataFrame        # selection, year, region: one row per district of each distinct selection
     by_region: DataFrame    # year, region, n_rows, total   (every year, NULL year included)
     by_band: DataFrame | None   # year, region, band, total (repaired bands); None without breakdowns
     by_sex: DataFrame | None    # year, region, sex, total; None without breakdowns
-    sums: DataFrame         # request_id, n_rows, total, n_regions: requests whose slice has rows
+    sums: DataFrame         # selection, n_rows, total, n_regions: selections whose slice has rows
 
     @classmethod
     def build(cls, requests: DataFrame, cases: DataFrame, breakdowns: bool = True) -> "RequestFacts":
@@ -52,8 +63,11 @@ class RequestFacts:
         Without ``breakdowns`` only the per-(year, district) totals are computed
         (enough for headline figures and trends) and the band and sex frames are None.
         """
-        selected = selections(requests, cases).checkpoint(eager=True)
-        picks = selected.select("request_id", "year", F.explode("names").alias("region"))
+        prepared = selections(requests, cases)
+        selected = prepared.withColumn("selection", selection_id(F.col("year"), F.col("names"))).checkpoint(
+            eager=True)
+        distinct = selected.select("selection", "year", "names").dropDuplicates(["selection"])
+        picks = distinct.select("selection", "year", F.explode("names").alias("region"))
         parts = aggregate.facet_totals(named(cases), [YEAR, REGION], [AGE, SEX] if breakdowns else [], COUNT)
         keys = [F.col(YEAR).alias("year"), F.col(REGION).alias("region")]
         by_region = parts[None].select(*keys, "n_rows", "total")
@@ -63,7 +77,7 @@ class RequestFacts:
             by_sex = parts[SEX].select(*keys, F.col(SEX).alias("sex"), "total")
         else:
             by_band = by_sex = None
-        sums = picks.join(by_region, ["year", "region"]).groupBy("request_id").agg(
+        sums = picks.join(by_region, ["year", "region"]).groupBy("selection").agg(
             F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"), F.count(F.lit(1)).alias("n_regions"))
         return cls(selected, picks, by_region, by_band, by_sex, sums)
 
@@ -71,6 +85,10 @@ class RequestFacts:
         """Number of distinct non-NULL district names of the whole table, as a scalar subquery."""
         return cases.select(F.count_distinct(REGION)).scalar()
 
+    def per_request(self, per_selection: DataFrame) -> DataFrame:
+        """Attach per-selection rows to every request holding that selection."""
+        return self.selected.select("request_id", "selection").join(per_selection, "selection").drop("selection")
+
 
 def region_labels_of(selected: DataFrame, universe_size) -> DataFrame:
     """Per request: the number of distinct names selected and the label describing them."""
@@ -83,7 +101,7 @@ def kpis_of(facts: RequestFacts, cases: DataFrame) -> DataFrame:
     """Per request: year used, rows, total cases, districts with rows, and the district label."""
     names = F.col("names")
     label = aggregate.members_label(names, facts.universe_size(cases)).alias("region_label")
-    out = facts.selected.select("request_id", "year", label).join(facts.sums, "request_id", "left")
+    out = facts.selected.select("request_id", "year", "selection", label).join(facts.sums, "selection", "left")
     return out.select("request_id", "year",
                       F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                       F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
@@ -91,64 +109,75 @@ def kpis_of(facts: RequestFacts, cases: DataFrame) -> DataFrame:
                       "region_label")
 
 
-def _answered(facts: RequestFacts) -> DataFrame:
-    """request_id of the requests whose slice has at least one row."""
-    return facts.sums.select("request_id")
+def _selection_age_breakdowns(facts: RequestFacts) -> DataFrame:
+    hits = facts.picks.join(facts.by_band, ["year", "region"])
+    totals = hits.groupBy("selection", "band").agg(F.sum("total").alias("total"))
+    shared = rank.share_of_total(totals, ["selection"])
+    return rank.with_display_position(shared, ["selection"]).select("selection", "band", "position", "total", "pct")
+
+
+def _selection_sex_breakdowns(facts: RequestFacts) -> DataFrame:
+    hits = facts.picks.join(facts.by_sex, ["year", "region"])
+    totals = hits.groupBy("selection", "sex").agg(F.sum("total").alias("total"))
+    return rank.share_of_total(totals, ["selection"]).select("selection", "sex", "total", "pct")
+
+
+def _selection_trends(facts: RequestFacts) -> DataFrame:
+    names = facts.picks.select("selection", "region")
+    series = facts.by_region.select(F.col("year").alias("any_year"), "region", "total")
+    totals = names.join(series, "region").groupBy("selection", F.col("any_year").alias("year")).agg(
+        F.sum("total").alias("total"))
+    return totals.join(facts.sums.select("selection"), "selection", "left_semi")
 
 
 def age_breakdowns_of(facts: RequestFacts) -> DataFrame:
     """Per request with rows: total per band in display order, with its share of the slice."""
-    hits = facts.picks.join(facts.by_band, ["year", "region"])
-    totals = hits.groupBy("request_id", "band").agg(F.sum("total").alias("total"))
-    shared = rank.share_of_total(totals, ["request_id"])
-    ordered = rank.with_display_position(shared, ["request_id"])
-    return ordered.select("request_id", "band", "position", "total", "pct")
+    return facts.per_request(_selection_age_breakdowns(facts))
 
 
 def sex_breakdowns_of(facts: RequestFacts) -> DataFrame:
     """Per request with rows: total per sex value exactly as stored, with its share of the slice."""
-    hits = facts.picks.join(facts.by_sex, ["year", "region"])
-    totals = hits.groupBy("request_id", "sex").agg(F.sum("total").alias("total"))
-    return rank.share_of_total(totals, ["request_id"]).select("request_id", "sex", "total", "pct")
+    return facts.per_request(_selection_sex_breakdowns(facts))
 
 
 def trends_of(facts: RequestFacts) -> DataFrame:
     """Per request with rows: total per year over its districts; the selected year does not filter."""
-    names = facts.picks.select("request_id", "region")
-    series = facts.by_region.select(F.col("year").alias("any_year"), "region", "total")
-    hits = names.join(series, "region")
-    totals = hits.groupBy("request_id", F.col("any_year").alias("year")).agg(F.sum("total").alias("total"))
-    return totals.join(_answered(facts), "request_id", "left_semi")
+    return facts.per_request(_selection_trends(facts))
 
 
-def insights_of(facts: RequestFacts) -> DataFrame:
-    """Per request with rows: dominant band and sex with totals and shares, and the peak year."""
-    age = rank.dominant_band(age_breakdowns_of(facts), ["request_id"]).select(
-        "request_id", F.col("band").alias("dominant_age"), F.col("total").alias("age_total"),
+def _selection_insights(facts: RequestFacts) -> DataFrame:
+    age = rank.dominant_band(_selection_age_breakdowns(facts), ["selection"]).select(
+        "selection", F.col("band").alias("dominant_age"), F.col("total").alias("age_total"),
         F.col("pct").alias("age_pct"))
-    sex = rank.dominant_value(sex_breakdowns_of(facts), ["request_id"], "sex").select(
-        "request_id", F.col("sex").alias("dominant_sex"), F.col("total").alias("sex_total"),
+    sex = rank.dominant_value(_selection_sex_breakdowns(facts), ["selection"], "sex").select(
+        "selection", F.col("sex").alias("dominant_sex"), F.col("total").alias("sex_total"),
         F.col("pct").alias("sex_pct"))
-    peak = rank.peak_period(trends_of(facts), "year", ["request_id"]).select(
-        "request_id", F.col("year").alias("peak_year"), F.col("total").alias("peak_total"),
+    peak = rank.peak_period(_selection_trends(facts), "year", ["selection"]).select(
+        "selection", F.col("year").alias("peak_year"), F.col("total").alias("peak_total"),
         "prev_year", "prev_total", "change_pct")
-    out = _answered(facts).join(age, "request_id", "left").join(sex, "request_id", "left").join(
-        peak, "request_id", "left")
-    return out.select("request_id", "dominant_age", "age_total", "age_pct", "dominant_sex", "sex_total",
-                      "sex_pct", "peak_year", "peak_total", "prev_year", "prev_total", "change_pct")
+    return facts.sums.select("selection").join(age, "selection", "left").join(sex, "selection", "left").join(
+        peak, "selection", "left")
+
+
+def insights_of(facts: RequestFacts) -> DataFrame:
+    """Per request with rows: dominant band and sex with totals and shares, and the peak year."""
+    return facts.per_request(_selection_insights(facts)).select(
+        "request_id", "dominant_age", "age_total", "age_pct", "dominant_sex", "sex_total", "sex_pct",
+        "peak_year", "peak_total", "prev_year", "prev_total", "change_pct")
 
 
 def answers_of(facts: RequestFacts, cases: DataFrame) -> DataFrame:
     """Per request: headline figures, district label and the three captions the dashboard shows."""
-    insight = insights_of(facts)
+    insight = _selection_insights(facts)
     captions = insight.select(
-        "request_id", "dominant_age",
+        "selection", "dominant_age",
         text.winner_caption(F.col("age_total"), F.col("age_pct")).alias("age_caption"),
         "dominant_sex",
         text.winner_caption(F.col("sex_total"), F.col("sex_pct")).alias("sex_caption"),
         "peak_year",
         text.peak_caption(F.col("peak_total"), F.col("change_pct"), F.col("prev_total")).alias("peak_caption"))
-    out = kpis_of(facts, cases).join(captions, "request_id", "left")
+    kpis = kpis_of(facts, cases).join(facts.selected.select("request_id", "selection"), "request_id")
+    out = kpis.join(captions, "selection", "left")
     return out.select("request_id", "year", "n_rows", "total", "n_regions", "region_label", "dominant_age",
                       "age_caption", "dominant_sex", "sex_caption", "peak_year", "peak_caption")
 
