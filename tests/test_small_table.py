@@ -106,6 +106,7 @@ REQUESTS = [
     (4, 2019, ["KOTA B"]),
     (5, 2022, []),
     (6, 2020, ["KOTA D", None, "KOTA D", "NOWHERE"]),
+    (7, 2022, ["KOTA B", "KOTA A", "KOTA B"]),
 ]
 
 
@@ -146,3 +147,13 @@ def test_request_answers(facts, cases):
     assert answers[2].peak_caption == "80 kasus — 100.0% naik dari 40"
     assert answers[4].dominant_age is None and answers[4].peak_caption is None
     assert answers[6].dominant_age == "0-4" and answers[6].age_caption == "0 kasus (0.0% dari total)"
+
+
+def test_identical_selections_share_answers(facts, cases):
+    selection = {r.request_id: r.selection for r in facts.selected.collect()}
+    assert selection[3] == selection[7] != selection[2]
+    answers = {r.request_id: tuple(r)[1:] for r in requests.answers_of(facts, cases).collect()}
+    assert answers[3][:4] == answers[7][:4] and answers[3][5:] == answers[7][5:]
+    assert answers[3][4] == "KOTA A, KOTA B" and answers[7][4] == "KOTA B, KOTA A"
+    ages = sorted((r.band, r.total) for r in requests.age_breakdowns_of(facts).collect() if r.request_id == 7)
+    assert ages == sorted((r.band, r.total) for r in requests.age_breakdowns_of(facts).collect() if r.request_id == 3)
