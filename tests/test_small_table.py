@@ -130,7 +130,7 @@ def test_request_labels_and_kpis(facts, cases):
 
 def test_request_breakdowns_only_for_non_empty_slices(facts):
     ages = requests.age_breakdowns_of(facts)
-    assert {r.request_id for r in ages.collect()} == {1, 2, 3, 6}
+    assert {r.request_id for r in ages.collect()} == {1, 2, 3, 6, 7}
     r2 = {r.band: (r.position, r.total) for r in ages.collect() if r.request_id == 2}
     assert r2 == {"5-14": (1, 35), "15-19": (2, 35), "≥50": (3, 5), "UNKNOWN": (4, 4), None: (5, 1)}
 
