@@ -115,7 +115,7 @@ def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefi
 
     The manifest has ``request_id, format, selection, download, n_rows``:
     where each request's file is and how many rows it holds, counted from the
-    files read back.
+    files read back. A request whose slice is empty gets no download (NULL).
     """
     date = run_date_text(run_date)
     fmt = F.when(F.upper("format_pilih") == "JSON", F.lit("json")).otherwise(F.lit("csv"))
@@ -150,7 +150,8 @@ def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefi
         counts.append(files.groupBy(folder.alias("selection")).agg(F.count(F.lit(1)).alias("n_rows")))
     written = counts[0].unionByName(counts[1])
     manifest = chosen.join(written, "selection", "left")
-    return manifest.select("request_id", "format", "selection", download("year").alias("download"),
+    return manifest.select("request_id", "format", "selection",
+                           F.when(F.col("n_rows") > 0, download("year")).alias("download"),
                            F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
 
 

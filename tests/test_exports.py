@@ -105,13 +105,14 @@ def test_request_downloads(spark, scratch):
         [(1, "KOTA A", "0-4", "L", 1, 2022), (2, "KOTA B", "5-14", "P", 2, 2022), (3, "KOTA A", "0-4", "L", 3, 2021)],
         "id long, nama_kabupaten_kota string, kelompok_umur string, jenis_kelamin string, jumlah_kasus int, tahun int")
     reqs = spark.createDataFrame(
-        [(10, 2022, ["KOTA A", "KOTA B"], "JSON"), (11, None, ["KOTA B"], "Excel"), (12, 2021, ["KOTA A"], "CSV")],
+        [(10, 2022, ["KOTA A", "KOTA B"], "JSON"), (11, None, ["KOTA B"], "Excel"), (12, 2021, ["KOTA A"], "CSV"),
+         (13, 2021, ["KOTA B"], "CSV")],
         "request_id long, tahun int, kota_pilih array<string>, format_pilih string")
     path = os.path.join(scratch, "dl")
     manifest = export_jobs.request_downloads_of(reqs, cases, path, run_date="20250102")
     got = sorted((r.request_id, r.format, r.download, r.n_rows) for r in manifest.collect())
     assert got == [(10, "json", "kasus_2022_filtered_20250102", 2), (11, "csv", "kasus_2022_filtered_20250102", 1),
-                   (12, "csv", "kasus_2021_filtered_20250102", 1)]
+                   (12, "csv", "kasus_2021_filtered_20250102", 1), (13, "csv", None, 0)]
     selection = {r.request_id: r.selection for r in manifest.collect()}
     written = spark.read.json(os.path.join(path, "json", "kasus_2022_filtered_20250102", f"selection={selection[10]}"))
     assert sorted(r.id for r in written.collect()) == [1, 2]
