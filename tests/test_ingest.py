@@ -9,6 +9,7 @@ import pytest
 
 from casetally.plans import ingest
 from tests.brute_csv import ingest as brute_ingest
+from tests.folders import table_folder
 
 T0, T1 = dt.datetime(2024, 2, 1, 8), dt.datetime(2024, 3, 1, 8)
 HEADER = "id,kode_provinsi,nama_provinsi,kode_kabupaten_kota,nama_kabupaten_kota,kelompok_umur,jenis_kelamin," \
@@ -83,7 +84,7 @@ def test_every_line_lands_once(spark, scratch):
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_ingest_tables_match_brute_force(spark, data_dir, scratch, folder):
-    root = os.path.join(data_dir, folder)
+    root = table_folder(data_dir, folder)
     rows = duckdb.connect().execute(
         f"SELECT file_name, line_no, line, received_at FROM read_parquet('{root}/case_files.parquet')").fetchall()
     accepted, rejected = _run(spark, scratch, spark.read.parquet(f"{root}/case_files.parquet"))

@@ -1,6 +1,5 @@
 """Laws the jobs must obey on the real tables: totals add up, shares sum to 100, layout does not matter."""
 
-import os
 from collections import defaultdict
 
 import pytest
@@ -9,11 +8,12 @@ from pyspark.sql import functions as F
 from casetally.operators import aggregate
 from casetally.plans import quality, regional, requests, yearly
 from casetally.sources.tables import read_case_counts, read_table
+from tests.folders import table_folder
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def root(request, data_dir):
-    return os.path.join(data_dir, request.param)
+    return table_folder(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
