@@ -132,7 +132,7 @@ def peak_year_overall_of(cases: DataFrame) -> DataFrame:
     return peak.select("year", "total", "prev_year", "prev_total", "change_pct")
 
 
-def year_insights_of(cases: DataFrame) -> DataFrame:
+def insight_report_by_year_of(cases: DataFrame) -> DataFrame:
     """Per year: headline figures, dominant band and sex with captions, and the overall peak.
 
     The facts are scanned once: one grouping-sets aggregate yields the
@@ -159,14 +159,10 @@ def year_insights_of(cases: DataFrame) -> DataFrame:
                        "dominant_sex", "sex_caption", "peak_year", "peak_caption")
 
 
-def insight_report_by_year_of(cases: DataFrame) -> DataFrame:
-    return year_insights_of(cases)
-
-
 def default_view_report_of(cases: DataFrame) -> DataFrame:
     """The opening page: the latest year's insight row with the all-districts label."""
     latest = slicing.latest_value(cases, YEAR)
-    rows = year_insights_of(cases).filter(F.col("year") == latest)
+    rows = insight_report_by_year_of(cases).filter(F.col("year") == latest)
     return rows.select("year", "n_rows", "total", "n_regions",
                        F.lit(text.ALL_REGIONS_LABEL).alias("region_label"),
                        "dominant_age", "age_caption", "dominant_sex", "sex_caption", "peak_year", "peak_caption")
