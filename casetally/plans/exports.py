@@ -34,15 +34,25 @@ def run_date_text(run_date: dt.date | str | None = None) -> str:
 
 
 def write_clean_table(cases: DataFrame, path: str) -> None:
-    """Write the cleaned case table as Parquet: every row, repaired bands, display names."""
-    clean_cases(cases).write.mode("errorifexists").parquet(path)
+    """Write the cleaned case table as Parquet partitioned by year: every row, repaired bands, display names.
+
+    Year folders let a year slice read only its folder and let the latest
+    year be found from the folder names alone.
+    """
+    clean_cases(cases).write.mode("errorifexists").partitionBy(YEAR_NAME).parquet(path)
+
+
+def read_clean_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A cleaned table written by ``write_clean_table``, with the columns in table order and their types."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def clean_case_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Repair, rename and write the case table; return the written table."""
     path = out or fresh_folder(spark, "clean_case_table")
-    write_clean_table(read_case_counts(spark, root), path)
-    return spark.read.parquet(path)
+    cases = read_case_counts(spark, root)
+    write_clean_table(cases, path)
+    return read_clean_table(spark, path, clean_cases(cases).schema)
 
 
 def default_slice(cases: DataFrame) -> DataFrame:

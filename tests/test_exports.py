@@ -1,13 +1,17 @@
 """Export round trips: byte-order mark in every CSV part, quoting, NULL versus empty text, JSON nulls."""
 
+import contextlib
 import datetime as dt
 import glob
+import io
 import json
 import os
 
 
+from casetally.operators.clean import clean_cases
 from casetally.plans import exports as export_jobs
 from casetally.sinks import exports
+from tests.small_tables import cases_small
 
 SCHEMA = "id long, note string, label string, n int, at timestamp"
 # Values made up for the tests: quotes, commas, outer spaces, empty text, NULL and non-ASCII text.
@@ -132,3 +136,19 @@ def test_identical_requests_share_one_download(spark, scratch):
     assert (manifest[1].n_rows, manifest[3].n_rows) == (2, 1)
     [year_folder] = [n for n in os.listdir(os.path.join(path, "csv")) if n.startswith("kasus_2022_filtered_")]
     assert len([n for n in os.listdir(os.path.join(path, "csv", year_folder)) if n.startswith("selection=")]) == 2
+
+
+def test_clean_table_is_partitioned_by_year(spark, scratch):
+    cases = cases_small(spark).union(spark.createDataFrame([(17, "KOTA F", "0-4", "P", 2, None)], cases_small(spark).schema))
+    path = os.path.join(scratch, "clean")
+    export_jobs.write_clean_table(cases, path)
+    assert sorted(n for n in os.listdir(path) if n.startswith("Tahun=")) == [
+        "Tahun=2019", "Tahun=2020", "Tahun=2022", "Tahun=2023", "Tahun=__HIVE_DEFAULT_PARTITION__"]
+    schema = clean_cases(cases).schema
+    back = export_jobs.read_clean_table(spark, path, schema)
+    assert back.columns == schema.fieldNames()
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, clean_cases(cases).collect()), key=repr)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        back.filter("Tahun = 2022").explain()
+    assert "PartitionFilters: [isnotnull(Tahun" in plan.getvalue()
