@@ -7,7 +7,6 @@ import io
 import json
 import os
 
-
 from casetally.operators.clean import clean_cases
 from casetally.plans import exports as export_jobs
 from casetally.sinks import exports
