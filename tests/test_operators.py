@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casetally.operators import aggregate, rank, slicing
 from casetally.operators.clean import clean_cases, rename_columns
+from casetally.plans.quality import reporting_delay_triangle_of
 from tests.small_tables import cases_small
 
 REGION, YEAR, COUNT = "nama_kabupaten_kota", "tahun", "jumlah_kasus"
@@ -89,3 +90,15 @@ def test_number_rows_is_a_global_order(spark):
     got = [r.v for r in numbered.orderBy("position").collect()]
     assert got == [None] + sorted(v for v in values if v is not None)
     assert sorted(r.position for r in numbered.collect()) == list(range(1, len(values) + 1))
+
+
+def test_upload_year_is_utc_whatever_the_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
+    try:
+        # 20:00 UTC on 31 December is already 1 January in Jakarta.
+        cases = spark.sql("SELECT 2020 AS tahun, TIMESTAMP '2020-12-31 20:00:00Z' AS diunggah_pada, 5 AS jumlah_kasus")
+        row = reporting_delay_triangle_of(cases, "Asia/Jakarta").first()
+        assert (row.year, row.upload_year, row.total, row.cum_total) == (2020, 2020, 5, 5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
