@@ -224,3 +224,27 @@ def answer_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every request answered in one job: figures, label and captions."""
     facts, cases = _inputs(spark, root)
     return answers_of(facts, cases)
+
+
+def session_summary_of(requests: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per browser session: requests, first and last request time, requests for every district,
+    distinct years used (a NULL year counts as the latest), and the most used download format
+    (ties to the alphabetically first)."""
+    selected = selections(requests, cases).join(requests.select("request_id", "session_id", "requested_at"),
+                                                "request_id")
+    universe = cases.select(F.count_distinct(REGION)).scalar()
+    every = F.when(F.size("names") == universe, F.lit(1)).otherwise(F.lit(0))
+    sessions = selected.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.min("requested_at").alias("first_request"),
+        F.max("requested_at").alias("last_request"),
+        F.sum(every).cast("bigint").alias("n_all_districts"),
+        F.count_distinct("year").alias("n_years"))
+    formats = selected.groupBy("session_id", "format_pilih").agg(F.count(F.lit(1)).alias("uses"))
+    top = rank.dominant(formats.withColumnRenamed("uses", "total"), ["session_id"], [F.col("format_pilih").asc()])
+    return sessions.join(top.select("session_id", F.col("format_pilih").alias("top_format")), "session_id", "left")
+
+
+def request_session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per browser session: how many selections it submitted, when, how broad, and in which format."""
+    return session_summary_of(read_table(spark, root, "dashboard_requests"), read_case_counts(spark, root))

@@ -92,3 +92,17 @@ SELECT k.request_id, k.year, k.n_rows, k.total, k.n_regions, k.region_label,
             ELSE {_DIGITS.format(x="i.peak_total")} || ' kasus — ' || {_PCT1.format(x="i.change_pct")}
                  || '% naik dari ' || {_DIGITS.format(x="i.prev_total")} END AS peak_caption
 FROM k LEFT JOIN i USING (request_id)"""
+
+REQUEST_SESSION_SUMMARY_SQL = f"""
+WITH {_PICKS},
+n AS (SELECT request_id, count(*) AS n FROM picks GROUP BY request_id),
+r AS (SELECT d.request_id, d.session_id, d.requested_at, d.format_pilih, s.year, coalesce(n.n, 0) AS n_selected
+      FROM dashboard_requests d JOIN sel s USING (request_id) LEFT JOIN n USING (request_id)),
+u AS (SELECT count(DISTINCT nama_kabupaten_kota) AS n FROM case_counts),
+f AS (SELECT session_id, format_pilih, count(*) AS uses FROM r GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY uses DESC, format_pilih) = 1)
+SELECT r.session_id, count(*) AS n_requests, min(r.requested_at) AS first_request, max(r.requested_at) AS last_request,
+       CAST(sum(CASE WHEN r.n_selected = (SELECT n FROM u) THEN 1 ELSE 0 END) AS BIGINT) AS n_all_districts,
+       count(DISTINCT r.year) AS n_years, any_value(f.format_pilih) AS top_format
+FROM r LEFT JOIN f USING (session_id)
+GROUP BY r.session_id"""
