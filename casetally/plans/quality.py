@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.labels import AGE_ORDER, repair_label
+from casetally.operators.rank import percent
 from casetally.sources.tables import AGE, COUNT, REGION, SEX, UPLOADED, YEAR, read_case_counts
 
 # The sex values the dashboard expects, exactly as stored.
@@ -88,3 +89,30 @@ def case_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def reporting_delay_triangle(spark: SparkSession, root: str) -> DataFrame:
     """Cases per reporting year and upload year with running totals, late uploads included."""
     return reporting_delay_triangle_of(read_case_counts(spark, root), spark.conf.get("spark.sql.session.timeZone"))
+
+
+def late_upload_share_by_year_of(cases: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
+    """Per reporting year: rows and cases uploaded more than a year after the year ended, and their shares.
+
+    A row is late when its upload year (UTC) is two or more after its
+    reporting year, so the report published early in the following year
+    missed it. Rows without an upload time are counted apart. All rows count,
+    repeats included; shares are 0.0 when the year has no rows or no cases.
+    """
+    upload_year = utc_year(F.col(UPLOADED), session_time_zone)
+    late = upload_year >= F.col(YEAR) + 2
+    per_year = cases.filter(F.col(YEAR).isNotNull()).groupBy(F.col(YEAR).alias("year")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.coalesce(F.sum(COUNT), F.lit(0)).cast("bigint").alias("total"),
+        F.sum(_flag(late)).cast("bigint").alias("late_rows"),
+        F.coalesce(F.sum(F.when(late, F.col(COUNT))), F.lit(0)).cast("bigint").alias("late_total"),
+        F.sum(_flag(F.col(UPLOADED).isNull())).cast("bigint").alias("unknown_upload_rows"))
+    return per_year.select(
+        "year", "n_rows", "total", "late_rows", "late_total", "unknown_upload_rows",
+        percent(F.col("late_rows"), F.col("n_rows")).alias("late_row_pct"),
+        percent(F.col("late_total"), F.col("total")).alias("late_case_pct"))
+
+
+def late_upload_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per reporting year, the part of rows and cases that arrived more than a year late."""
+    return late_upload_share_by_year_of(read_case_counts(spark, root), spark.conf.get("spark.sql.session.timeZone"))

@@ -24,3 +24,19 @@ SELECT year, upload_year, n_rows, total,
        CAST(sum(coalesce(total, 0)) OVER (PARTITION BY year ORDER BY upload_year ASC NULLS LAST
                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cum_total
 FROM g"""
+
+LATE_UPLOAD_SHARE_BY_YEAR_SQL = """
+WITH c AS (SELECT tahun, jumlah_kasus, diunggah_pada,
+                  year(diunggah_pada AT TIME ZONE 'UTC') >= tahun + 2 AS late
+           FROM case_counts WHERE tahun IS NOT NULL),
+g AS (SELECT tahun AS year, count(*) AS n_rows, CAST(coalesce(sum(jumlah_kasus), 0) AS BIGINT) AS total,
+             CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_rows,
+             CAST(coalesce(sum(jumlah_kasus) FILTER (WHERE late), 0) AS BIGINT) AS late_total,
+             CAST(count(*) FILTER (WHERE diunggah_pada IS NULL) AS BIGINT) AS unknown_upload_rows
+      FROM c GROUP BY tahun)
+SELECT year, n_rows, total, late_rows, late_total, unknown_upload_rows,
+       CASE WHEN n_rows = 0 THEN 0.0 ELSE CAST(late_rows AS DOUBLE) / CAST(n_rows AS DOUBLE) * 100.0 END
+         AS late_row_pct,
+       CASE WHEN total = 0 THEN 0.0 ELSE CAST(late_total AS DOUBLE) / CAST(total AS DOUBLE) * 100.0 END
+         AS late_case_pct
+FROM g"""
