@@ -88,3 +88,28 @@ def province_year_totals_of(cases: DataFrame, districts: DataFrame) -> DataFrame
 def province_year_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per province and year: rows, total cases and reporting districts."""
     return province_year_totals_of(read_case_counts(spark, root), read_table(spark, root, "districts"))
+
+
+def missing_district_reports_of(cases: DataFrame, districts: DataFrame) -> DataFrame:
+    """Per year of the case table, the canonical districts that sent no rows that year.
+
+    Stored names are folded into canonical districts by name key, as in
+    ``canonical_region_year_totals``. Each district's reported years are
+    gathered into an array (at most one entry per year), the table's years
+    come from a scalar subquery, and the missing years are their difference,
+    exploded: no district-by-year product is ever formed.
+    """
+    all_years = cases.filter(F.col(YEAR).isNotNull()).select(F.array_sort(F.collect_set(YEAR))).scalar()
+    reported = named_dated(cases).groupBy(name_key(F.col(REGION)).alias("_key"), F.col(YEAR).alias("year")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    reported_years = reported.groupBy("_key").agg(F.collect_set("year").alias("_years"))
+    canonical = districts.select(F.col(REGION).alias("region"), "kode_kabupaten_kota",
+                                 name_key(F.col(REGION)).alias("_key"))
+    joined = canonical.join(reported_years, "_key", "left")
+    missing = F.array_except(all_years, F.coalesce(F.col("_years"), F.array().cast("array<int>")))
+    return joined.select(F.explode(missing).alias("year"), "region", "kode_kabupaten_kota")
+
+
+def missing_district_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, the canonical districts with no case rows that year (spelling variants folded in)."""
+    return missing_district_reports_of(read_case_counts(spark, root), read_table(spark, root, "districts"))

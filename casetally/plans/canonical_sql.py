@@ -28,3 +28,13 @@ f AS (SELECT kode_provinsi, tahun, count(*) AS n_rows, CAST(coalesce(sum(jumlah_
       FROM case_counts WHERE nama_kabupaten_kota IS NOT NULL AND tahun IS NOT NULL GROUP BY 1, 2)
 SELECT f.kode_provinsi AS province_code, p.province, f.tahun AS year, f.n_rows, f.total, f.n_regions
 FROM f LEFT JOIN p ON p.kode_provinsi = f.kode_provinsi"""
+
+MISSING_DISTRICT_REPORTS_SQL = f"""
+WITH d AS (SELECT nama_kabupaten_kota AS region, kode_kabupaten_kota, {_KEY.format(x="nama_kabupaten_kota")} AS k
+           FROM districts),
+y AS (SELECT DISTINCT tahun AS year FROM case_counts WHERE tahun IS NOT NULL),
+p AS (SELECT DISTINCT {_KEY.format(x="nama_kabupaten_kota")} AS k, tahun AS year FROM case_counts
+      WHERE nama_kabupaten_kota IS NOT NULL AND tahun IS NOT NULL)
+SELECT y.year, d.region, d.kode_kabupaten_kota
+FROM d CROSS JOIN y
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.k = d.k AND p.year = y.year)"""

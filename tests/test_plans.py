@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from casetally.plans import quality, regional, requests, yearly
+from casetally.plans import canonical, quality, regional, requests, yearly
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -42,7 +42,8 @@ def test_partial_aggregation_before_shuffle(spark, root):
 
 @pytest.mark.parametrize("job", [yearly.insight_report_by_year, regional.insight_report_by_region_year,
                                  requests.answer_requests, quality.case_quality_report,
-                                 regional.unknown_region_names, yearly.distinct_regions])
+                                 regional.unknown_region_names, yearly.distinct_regions,
+                                 canonical.missing_district_reports])
 def test_no_python_in_plans(spark, root, job):
     text = plan_text(job(spark, root))
     assert not any(node in text for node in PYTHON_NODES)
