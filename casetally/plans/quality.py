@@ -26,30 +26,29 @@ def case_quality_report_of(cases: DataFrame, key: str = "id") -> DataFrame:
     """Per year (NULL included): rows, and rows with each kind of defect, and repeated rows.
 
     Repeated rows are copies that share ``key`` (the export's row id), so the
-    number of distinct rows is the number of distinct keys per year. The first
-    aggregation groups by year, key and the two labels, which merges the copies
-    and leaves the label repair to run once per distinct label afterwards.
+    number of distinct rows is the number of distinct keys per year. Two
+    narrow aggregations do the work: the defect counts per year and label
+    pair (a small result, on which the label repair runs once per distinct
+    label), and the distinct keys per year, the only shuffle that grows with
+    the table, carrying just the year and the key.
     """
-    per_key = cases.groupBy(YEAR, key, AGE, SEX).agg(
+    per_label = cases.groupBy(YEAR, AGE, SEX).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(_flag(F.col(REGION).isNull())).alias("null_region"),
         F.sum(_flag(F.col(COUNT).isNull())).alias("null_count"),
         F.sum(_flag(F.col(COUNT) < 0)).alias("negative_count"))
-    per_label = per_key.groupBy(YEAR, AGE, SEX).agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("null_region").alias("null_region"),
-        F.sum("null_count").alias("null_count"), F.sum("negative_count").alias("negative_count"),
-        F.count(F.lit(1)).alias("distinct_rows"))
     band = repair_label(F.col(AGE))
     unknown_band = F.coalesce(~band.isin(*AGE_ORDER), F.lit(True))
     other_sex = F.coalesce(~F.col(SEX).isin(*KNOWN_SEXES), F.lit(True))
-    per_year = per_label.groupBy(YEAR).agg(
+    defects = per_label.groupBy(YEAR).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("null_region").alias("null_region"),
         F.sum("null_count").alias("null_count"),
         F.sum("negative_count").alias("negative_count"),
         F.sum(F.when(unknown_band, F.col("n_rows")).otherwise(0)).alias("unknown_band"),
-        F.sum(F.when(other_sex, F.col("n_rows")).otherwise(0)).alias("other_sex"),
-        F.sum("distinct_rows").alias("distinct_rows"))
+        F.sum(F.when(other_sex, F.col("n_rows")).otherwise(0)).alias("other_sex"))
+    distinct_rows = cases.select(YEAR, key).distinct().groupBy(YEAR).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    per_year = defects.join(distinct_rows, defects[YEAR].eqNullSafe(distinct_rows[YEAR])).drop(distinct_rows[YEAR])
     return per_year.select(
         F.col(YEAR).alias("year"),
         *[F.col(c).cast("bigint").alias(c) for c in
