@@ -77,29 +77,37 @@ def export_latest_json(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def export_slices(df: DataFrame, path: str, prefix: str = "kasus", period: str = YEAR_NAME,
-                  district: str = DISTRICT, fmt: str = "csv", run_date: dt.date | str | None = None) -> list[str]:
+                  district: str = DISTRICT, fmt: str = "csv", run_date: dt.date | str | None = None,
+                  rename_folders: bool = True) -> list[str]:
     """Write every period's named rows in one job, one folder per period named prefix_period_filtered_date.
 
     Rows without a period or a district are not exported; the period stays a
-    column of the files. Returns the folder names.
+    column of the files. The partitioned write names folders
+    ``slice=<name>``; they are then renamed to ``<name>``, a metadata
+    operation on HDFS-like file systems. On object stores, where a rename
+    copies every file, pass ``rename_folders=False`` to keep the written names.
+    Returns the folder names.
     """
     date = run_date_text(run_date)
     rows = df.filter(F.col(period).isNotNull() & F.col(district).isNotNull())
     name = F.concat(F.lit(prefix + "_"), F.col(period).cast("string"), F.lit(f"_filtered_{date}"))
-    tagged = rows.withColumn("_slice", name)
+    tagged = rows.withColumn("slice", name)
     if fmt.lower() == "json":
-        exports.export_json(tagged, path, partition_by=["_slice"])
+        exports.export_json(tagged, path, partition_by=["slice"])
     else:
-        exports.export_csv(tagged, path, partition_by=["_slice"])
-    return exports.name_partition_folders(tagged.sparkSession, path, "_slice")
+        exports.export_csv(tagged, path, partition_by=["slice"])
+    if not rename_folders:
+        return exports.list_partition_values(tagged.sparkSession, path, "slice")
+    return exports.name_partition_folders(tagged.sparkSession, path, "slice")
 
 
 def read_slices(spark: SparkSession, path: str, schema, fmt: str = "csv") -> DataFrame:
-    """Read every slice folder back, with ``slice`` holding the folder name."""
+    """Read every slice folder back, with ``slice`` holding the slice name (renamed or ``slice=`` folders)."""
     files = f"{path.rstrip('/')}/*"
-    frame = (exports.read_json_export(spark, files, schema) if fmt.lower() == "json"
-             else exports.read_csv_export(spark, files, schema))
-    return frame.select(exports.folder_of_file().alias("slice"), *schema.fieldNames())
+    frame = (exports.read_json_export(spark, files, schema, recursive=True) if fmt.lower() == "json"
+             else exports.read_csv_export(spark, files, schema, recursive=True))
+    name = F.regexp_replace(exports.folder_of_file(), "^slice=", "")
+    return frame.select(name.alias("slice"), *schema.fieldNames())
 
 
 def export_slices_by_year(spark: SparkSession, root: str, out: str | None = None, prefix: str = "kasus",

@@ -15,12 +15,19 @@ from casetally.sources.tables import read_table
 from casetally.sources.workspace import fresh_folder
 
 
-def write_ingest(lines: DataFrame, path: str) -> tuple[str, str]:
-    """Classify the raw lines and write both outputs under ``path``; return (cases, quarantine) paths."""
+def write_ingest(lines: DataFrame, path: str, rename_folders: bool = True) -> tuple[str, str]:
+    """Classify the raw lines and write both outputs under ``path``; return (cases, quarantine) paths.
+
+    The partitioned write makes ``table=cases`` and ``table=quarantine``;
+    they are renamed to ``cases`` and ``quarantine`` unless ``rename_folders``
+    is false (on object stores, where a rename copies the files).
+    """
     classified = case_files.classify_lines(lines)
     table = F.when(F.col("reason").isNull(), F.lit("cases")).otherwise(F.lit("quarantine"))
-    classified.withColumn("_table", table).write.mode("errorifexists").partitionBy("_table").parquet(path)
-    name_partition_folders(lines.sparkSession, path, "_table")
+    classified.withColumn("table", table).write.mode("errorifexists").partitionBy("table").parquet(path)
+    if not rename_folders:
+        return f"{path}/table=cases", f"{path}/table=quarantine"
+    name_partition_folders(lines.sparkSession, path, "table")
     return f"{path}/cases", f"{path}/quarantine"
 
 

@@ -95,6 +95,16 @@ def name_partition_folders(spark: SparkSession, path: str, column: str) -> list[
     return named
 
 
+def list_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of the ``column=value`` folders directly under ``path``."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = column + "="
+    return [unquote(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(base)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+
+
 def folder_of_file() -> "F.Column":
     """Name of the folder holding the file a row was read from."""
     return F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)

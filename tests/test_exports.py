@@ -151,3 +151,15 @@ def test_clean_table_is_partitioned_by_year(spark, scratch):
     with contextlib.redirect_stdout(plan):
         back.filter("Tahun = 2022").explain()
     assert "PartitionFilters: [isnotnull(Tahun" in plan.getvalue()
+
+
+def test_slices_can_keep_partition_folder_names(spark, scratch):
+    cleaned = spark.createDataFrame([(1, "KOTA A", 2022), (5, "KOTA C", 2023)], "id long, Kabupaten_Kota string, Tahun int")
+    path = os.path.join(scratch, "unrenamed")
+    folders = export_jobs.export_slices(cleaned, path, run_date="20250102", rename_folders=False)
+    assert sorted(folders) == ["kasus_2022_filtered_20250102", "kasus_2023_filtered_20250102"]
+    assert sorted(n for n in os.listdir(path) if n.startswith("slice=")) == [
+        "slice=kasus_2022_filtered_20250102", "slice=kasus_2023_filtered_20250102"]
+    back = export_jobs.read_slices(spark, path, cleaned.schema)
+    assert sorted((r.slice, r.id) for r in back.collect()) == [
+        ("kasus_2022_filtered_20250102", 1), ("kasus_2023_filtered_20250102", 5)]
