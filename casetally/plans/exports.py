@@ -120,7 +120,7 @@ def export_slices_by_year(spark: SparkSession, root: str, out: str | None = None
 
 
 def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefix: str = "kasus",
-                         run_date: dt.date | str | None = None) -> DataFrame:
+                         run_date: dt.date | str | None = None, rename_folders: bool = True) -> DataFrame:
     """Write every requested slice as a download in its chosen format; return one manifest row per request.
 
     A request's slice is its year's cleaned rows of the districts it lists.
@@ -129,7 +129,9 @@ def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefi
     distinct selection is joined to the facts and written once, under
     ``path/<format>/<prefix>_<year>_filtered_<date>/selection=<id>/``. Excel
     requests get the CSV form (with a byte-order mark, which spreadsheets open
-    directly), as no spreadsheet writer runs on the executors.
+    directly), as no spreadsheet writer runs on the executors. With
+    ``rename_folders`` false the year folders keep their written names
+    (``download=<name>``), for object stores where a rename copies the files.
 
     The manifest has ``request_id, format, selection, download, n_rows``:
     where each request's file is and how many rows it holds, counted from the
@@ -160,7 +162,8 @@ def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefi
     for name, writer in (("json", exports.export_json), ("csv", exports.export_csv)):
         writer(tagged.filter(F.col("format") == name).select("download", "selection", *columns), f"{path}/{name}",
                partition_by=["download", "selection"])
-        exports.name_partition_folders(spark, f"{path}/{name}", "download")
+        if rename_folders:
+            exports.name_partition_folders(spark, f"{path}/{name}", "download")
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/selection=([^/]+)/[^/]+$", 1)
     counts = []
     for name, reader in (("json", exports.read_json_export), ("csv", exports.read_csv_export)):

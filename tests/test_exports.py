@@ -163,3 +163,16 @@ def test_slices_can_keep_partition_folder_names(spark, scratch):
     back = export_jobs.read_slices(spark, path, cleaned.schema)
     assert sorted((r.slice, r.id) for r in back.collect()) == [
         ("kasus_2022_filtered_20250102", 1), ("kasus_2023_filtered_20250102", 5)]
+
+
+def test_request_downloads_without_renames(spark, scratch):
+    cases = spark.createDataFrame([(1, "KOTA A", "0-4", "L", 1, 2022)],
+                                  "id long, nama_kabupaten_kota string, kelompok_umur string, jenis_kelamin string, "
+                                  "jumlah_kasus int, tahun int")
+    reqs = spark.createDataFrame([(10, 2022, ["KOTA A"], "CSV")],
+                                 "request_id long, tahun int, kota_pilih array<string>, format_pilih string")
+    path = os.path.join(scratch, "dl")
+    manifest = export_jobs.request_downloads_of(reqs, cases, path, run_date="20250102", rename_folders=False)
+    assert [(r.request_id, r.download, r.n_rows) for r in manifest.collect()] == [
+        (10, "kasus_2022_filtered_20250102", 1)]
+    assert os.listdir(os.path.join(path, "csv")).count("download=kasus_2022_filtered_20250102") == 1
