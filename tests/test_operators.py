@@ -102,3 +102,9 @@ def test_upload_year_is_utc_whatever_the_session_zone(spark):
         assert (row.year, row.upload_year, row.total, row.cum_total) == (2020, 2020, 5, 5)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_number_rows_of_empty_frame(spark):
+    empty = spark.createDataFrame([], "v string")
+    numbered = aggregate.number_rows(empty, [F.col("v").asc_nulls_first()])
+    assert numbered.columns == ["v", "position"] and numbered.count() == 0
