@@ -37,6 +37,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write its result; returns the exit status."""
     parser = argparse.ArgumentParser(prog="casetally", description="Run a case-table job and write its result.")
     parser.add_argument("job", nargs="?")
     parser.add_argument("root", nargs="?", help="folder holding the tables, one Parquet file or folder each")

@@ -25,6 +25,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_case_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The case-count table under ``root``."""
     return read_table(spark, root, "case_counts")
 
 
