@@ -13,12 +13,13 @@ from casetally.sinks import exports
 from tests.small_tables import cases_small
 
 SCHEMA = "id long, note string, label string, n int, at timestamp"
-# Values made up for the tests: quotes, commas, outer spaces, empty text, NULL and non-ASCII text.
+# Values made up for the tests: quotes, commas, outer spaces, empty text, NULL, non-ASCII text, a line break.
 ROWS = [
     (1, 'a"b,c', "≥50", 3, dt.datetime(2024, 3, 1, 12, 30, 15, 123456)),
     (2, " p ", "0-4", None, None),
     (3, "", "5-14", 0, dt.datetime(2023, 1, 1)),
     (4, None, None, -7, dt.datetime(2022, 12, 31, 23, 59, 59)),
+    (5, "first line\nsecond, line", "UNKNOWN", 1, None),
 ]
 
 
