@@ -119,19 +119,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     by_name = F.when(shaped, F.map_from_arrays(F.col("header"), fields))
     parsed = joined.select("file_name", "line_no", "line", F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
                            shaped.alias("shaped"), by_name.alias("by_name"))
-    values, integers_ok = [], F.lit(True)
-    for name, kind in CASE_FILE_COLUMNS:
-        raw = F.col("by_name")[name]
-        if kind == "string":
-            values.append(raw.alias(name))
-        else:
-            typed = raw.try_cast(kind)
-            integers_ok = integers_ok & (raw.isNull() | (raw.rlike(_INTEGER) & typed.isNotNull()))
-            values.append(typed.alias(name))
+    # Each column's text, then its typed value, as columns of their own: the integer check and the
+    # output both read them instead of repeating the lookup and the cast.
+    raw = parsed.select("file_name", "line_no", "line", "header_ok", "shaped",
+                        *[F.col("by_name")[name].alias(name) for name, _ in CASE_FILE_COLUMNS])
+    integers = [name for name, kind in CASE_FILE_COLUMNS if kind != "string"]
+    typed = raw.select("*", *[F.col(name).try_cast(kind).alias("_typed_" + name)
+                             for name, kind in CASE_FILE_COLUMNS if kind != "string"])
+    integers_ok = F.lit(True)
+    for name in integers:
+        integers_ok = integers_ok & (F.col(name).isNull() | (F.col(name).rlike(_INTEGER)
+                                                             & F.col("_typed_" + name).isNotNull()))
+    values = [(F.col("_typed_" + name) if kind != "string" else F.col(name)).alias(name)
+              for name, kind in CASE_FILE_COLUMNS]
     reason = (F.when(~F.col("header_ok"), F.lit("bad_header"))
               .when(~F.coalesce(F.col("shaped"), F.lit(False)), F.lit("field_count"))
               .when(~integers_ok, F.lit("bad_integer")))
-    classified = parsed.select("file_name", "line_no", reason.alias("reason"), "line", *values)
+    classified = typed.select("file_name", "line_no", reason.alias("reason"), "line", *values)
     return classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
