@@ -48,3 +48,10 @@ def test_no_python_in_plans(spark, root, job):
     text = plan_text(job(spark, root))
     assert not any(node in text for node in PYTHON_NODES)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_aggregation_runs_in_generated_code(spark, root):
+    df = yearly.year_kpis(spark, root)
+    df.collect()
+    text = plan_text(df)
+    assert "[codegen id : " in text and "* HashAggregate" in text
