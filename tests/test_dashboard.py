@@ -1,5 +1,6 @@
 """One selection's page data on the small made-up table."""
 
+from casetally.plans import requests
 from casetally.plans.dashboard import dashboard_view_of
 from tests.small_tables import cases_small
 
@@ -28,3 +29,13 @@ def test_empty_selection_has_zeros_and_no_breakdowns(spark):
     summary = view.summary.first()
     assert (summary.n_rows, summary.total, summary.n_regions, summary.dominant_age) == (0, 0, 0, None)
     assert view.age_breakdown.count() == 0 and view.trend.count() == 0
+
+
+def test_single_view_equals_bulk_answer(spark):
+    cases = cases_small(spark)
+    # A made-up submitted selection, answered in bulk and as a single view.
+    reqs = spark.createDataFrame([(1, 2022, ["KOTA C", "KOTA A"], "JSON")],
+                                 "request_id long, tahun int, kota_pilih array<string>, format_pilih string")
+    bulk = requests.answers_of(requests.RequestFacts.build(reqs, cases), cases).drop("request_id").first()
+    single = dashboard_view_of(cases, 2022, ["KOTA C", "KOTA A"]).summary.first()
+    assert tuple(bulk) == tuple(single)
