@@ -70,9 +70,12 @@ def test_as_of_after_last_upload_equals_current(cases):
 
 
 def test_approximate_district_counts_within_five_percent(cases):
-    exact = {r.year: r.n_regions for r in yearly.year_kpis_of(cases).collect()}
-    for r in yearly.approx_regions_by_year_of(cases).collect():
-        assert abs(r.n_regions_est - exact[r.year]) <= 0.05 * exact[r.year]
+    exact = {r.year: r for r in yearly.year_kpis_of(cases).collect()}
+    estimated = yearly.approx_regions_by_year_of(cases).collect()
+    assert sorted(r.year for r in estimated) == sorted(exact)
+    for r in estimated:
+        assert (r.n_rows, r.total) == (exact[r.year].n_rows, exact[r.year].total)
+        assert abs(r.n_regions_est - exact[r.year].n_regions) <= 0.05 * exact[r.year].n_regions
 
 
 def test_request_answers_equal_single_slices(spark, root, cases):
