@@ -31,13 +31,13 @@ from casetally.plans.yearly import named
 from casetally.sources.tables import AGE, COUNT, REGION, SEX, YEAR, read_case_counts, read_table
 
 
-def selections(requests: DataFrame, cases: DataFrame) -> DataFrame:
-    """Per request: the year used and the distinct non-NULL names in selection order."""
+def selections(requests: DataFrame, cases: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per request: the year used and the distinct non-NULL names in selection order (plus ``keep`` columns)."""
     latest = slicing.latest_value(cases, YEAR)
     listed = F.coalesce(F.col("kota_pilih"), F.array().cast("array<string>"))
     names = F.array_distinct(F.filter(listed, lambda name: name.isNotNull()))
     return requests.select("request_id", F.coalesce(F.col("tahun"), latest).alias("year"),
-                           names.alias("names"), "format_pilih")
+                           names.alias("names"), "format_pilih", *keep)
 
 
 def selection_id(year, names) -> "F.Column":
@@ -230,8 +230,7 @@ def session_summary_of(requests: DataFrame, cases: DataFrame) -> DataFrame:
     """Per browser session: requests, first and last request time, requests for every district,
     distinct years used (a NULL year counts as the latest), and the most used download format
     (ties to the alphabetically first)."""
-    selected = selections(requests, cases).join(requests.select("request_id", "session_id", "requested_at"),
-                                                "request_id")
+    selected = selections(requests, cases, keep=("session_id", "requested_at"))
     universe = cases.select(F.count_distinct(REGION)).scalar()
     every = F.when(F.size("names") == universe, F.lit(1)).otherwise(F.lit(0))
     sessions = selected.groupBy("session_id").agg(
