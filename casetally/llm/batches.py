@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from casetally.sources.workspace import checkpoint_root
+from casetally.sources.workspace import checkpoint_root, fresh_folder
 
 #: Text bytes that one step of an Arrow task holds as words or hashes at a time.
 SLICE_BYTES = 4 << 20
@@ -23,6 +23,13 @@ def settled(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def fresh_table(frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame`` written as Parquet to a new folder beside the checkpoints and read again: compact for wide results."""
+    folder = fresh_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def bounded_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most ``limit`` bytes of ``column``; a longer row stands alone."""
     sizes = np.cumsum(byte_lengths(batch.column(column)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.llm import credentials, lengths, main_text, packing, rules, simhash, tokens, urls
+from casetally.llm import credentials, lengths, main_text, packing, repeats, rules, simhash, tokens, urls
 from casetally.sources.tables import read_table
 
 
@@ -63,3 +63,9 @@ def credential_spans(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(F.array_join(F.transform(base, name), ","), 256).alias("base_sha256"),
                         F.array_join(F.transform("spans", name), ",").alias("spans"),
                         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document once strings of 200 bytes that occur elsewhere are removed."""
+    return repeats.remove_repeats(read_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
