@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.llm import credentials, lengths, main_text, packing, repeats, rules, simhash, tokens, urls
+from casetally.llm import credentials, lengths, main_text, neural_lm, packing, repeats, rules, simhash, tokens, urls
 from casetally.sources.tables import read_table
 
 
@@ -69,3 +69,11 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document once strings of 200 bytes that occur elsewhere are removed."""
     return repeats.remove_repeats(read_table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under word frequencies and under the neural model; a seventh is held out."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 7 == 2
+    return neural_lm.score_texts(docs, ~held_out).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
