@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.llm.batches import bounded_slices, settled
@@ -85,3 +85,20 @@ def scan_credentials(docs: DataFrame, owner: str = "source", repository: str = "
     kind = spans.schema["spans"].dataType.simpleString()
     return rows.select("doc_id", "_row").join(spans, "_row", "left").select(
         "doc_id", F.coalesce("spans", F.array().cast(kind)).alias("spans"))
+
+
+def mask_values(text: Column, spans: Column, mask: str = "[secret]") -> Column:
+    """``text`` with the values of ``spans`` (of ``scan_credentials``) replaced; a null list leaves it as it is.
+
+    Spans may overlap, as when a hexadecimal key stands behind ``token=``: what they cover together is masked once.
+    """
+    ranges = F.array_sort(F.transform(spans, lambda s: F.struct(s["value_from"].alias("start"), s["end"].alias("end"))))
+    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("end"))
+
+    def add(so_far: Column, span: Column) -> Column:
+        gap = F.substring(text, (so_far["end"] + 1).cast("int"), (span["start"] - so_far["end"]).cast("int"))
+        return F.when(span["start"] >= so_far["end"], F.struct(F.concat(so_far["done"], gap, F.lit(mask)).alias("done"), span["end"].alias("end"))).otherwise(
+            F.struct(so_far["done"].alias("done"), F.greatest(so_far["end"], span["end"]).alias("end")))
+
+    rest = lambda done: F.concat(done["done"], F.substring(text, (done["end"] + 1).cast("int"), F.length(text)))
+    return F.when(spans.isNull(), text).otherwise(F.aggregate(ranges, start, add, rest))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.llm import credentials, lengths, main_text, neural_lm, packing, repeats, rules, simhash, tokens, urls
+from casetally.llm import credentials, leaks, lengths, main_text, neural_lm, packing, repeats, rules, simhash, tokens, urls
 from casetally.sources.tables import read_table
 
 
@@ -77,3 +77,8 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 7 == 2
     return neural_lm.score_texts(docs, ~held_out).select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents, verbatim or reworded, one row per document and item."""
+    return leaks.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

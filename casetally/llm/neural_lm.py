@@ -32,7 +32,9 @@ END = ""
 
 def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts with A-Z lower-cased, each text's followed by ``END``, and the tokens per text."""
-    lowered = pc.ascii_lower(texts.cast(pa.large_string()).fill_null(""))
+    # A copy of its own first: Arrow's lower-casing misplaces the texts of a slice of a longer array.
+    own = texts.take(pa.array(np.arange(len(texts)))).cast(pa.large_string()).fill_null("")
+    lowered = pc.ascii_lower(own)
     # White space around a text gives empty parts; one more space makes sure that the last part is one.
     nothing, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
     parts = pc.ascii_split_whitespace(pc.binary_join_element_wise(lowered, nothing, space))

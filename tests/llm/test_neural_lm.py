@@ -52,3 +52,9 @@ def test_trained_table_is_normalised_and_learns_pairs():
 def test_words_of_texts():
     words, lengths = neural_lm.lower_words(pa.array(["  Ab c ", None, "x"]))
     assert words.to_pylist() == ["ab", "c", "", "", "x", ""] and lengths.tolist() == [3, 1, 2]
+
+
+def test_words_of_a_slice():
+    texts = pa.array([f"Text {'É' * (i % 9)} {i}" for i in range(500)])
+    words, _ = neural_lm.lower_words(texts.slice(300, 100))
+    assert words.to_pylist() == [w for i in range(300, 400) for w in [*f"text {'É' * (i % 9)} {i}".split(), ""]]
