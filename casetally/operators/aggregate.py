@@ -92,10 +92,10 @@ def trend(df: DataFrame, period: str, measure: str, by: Sequence[str] = ()) -> D
     return df.groupBy(*by, period).agg(F.sum(measure).alias("total"))
 
 
-def headline(df: DataFrame, keys: Sequence[str], measure: str, region: str) -> DataFrame:
-    """Headline figures per group: rows, total (0 when no count), its text, distinct districts."""
+def headline(df: DataFrame, keys: Sequence[str], measure: str, region: str, rows: Column | None = None) -> DataFrame:
+    """Headline figures per group: rows (or the aggregate ``rows``), total (0 when no count), its text, distinct districts."""
     figures = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"),
+        (F.count(F.lit(1)) if rows is None else rows).alias("n_rows"),
         F.coalesce(F.sum(measure), F.lit(0)).cast("bigint").alias("total"),
         F.count_distinct(region).alias("n_regions"),
     )

@@ -16,6 +16,8 @@ from casetally.operators import aggregate
 from casetally.plans.yearly import named, named_dated
 from casetally.sources.tables import COUNT, REGION, SEX, YEAR, read_case_counts, read_table
 
+CODE = "kode_kabupaten_kota"
+
 # Ways of writing a sex value, after upper-casing and trimming, and the canonical value each means.
 SEX_ALIASES: dict[str, str] = {
     "L": "LAKI-LAKI",
@@ -39,12 +41,11 @@ def canonical_region_year_totals_of(cases: DataFrame, districts: DataFrame) -> D
     A stored name belongs to the canonical district whose name has the same
     key (upper case, white-space runs as one space, trimmed); a name with no
     such district stays as stored, with ``matched`` false. The stored names
-    are aggregated first, so the join sees one row per name and year; the
-    canonical list is a fixed reference table and is broadcast.
+    are aggregated first, so the join sees one row per name and year.
     """
     stored = aggregate.summarize(named(cases), [REGION, YEAR], COUNT)
     keyed = districts.groupBy(name_key(F.col(REGION)).alias("_key")).agg(F.min(REGION).alias("_canonical"))
-    mapped = stored.withColumn("_key", name_key(F.col(REGION))).join(F.broadcast(keyed), "_key", "left")
+    mapped = stored.withColumn("_key", name_key(F.col(REGION))).join(keyed, "_key", "left")
     region = F.coalesce(F.col("_canonical"), F.col(REGION))
     folded = mapped.groupBy(region.alias("region"), F.col(YEAR).alias("year"),
                             F.col("_canonical").isNotNull().alias("matched")).agg(
@@ -76,11 +77,12 @@ def province_year_totals_of(cases: DataFrame, districts: DataFrame) -> DataFrame
 
     Provinces are identified by their code; the name comes from the canonical
     district list (NULL for a code it lacks, and for rows without a code).
-    District names are counted exactly as stored, as in the yearly figures.
+    Spellings of a district name that have one name key count as one district.
     """
-    figures = aggregate.headline(named_dated(cases), ["kode_provinsi", YEAR], COUNT, REGION)
+    keyed = named_dated(cases).withColumn("_key", name_key(F.col(REGION)))
+    figures = aggregate.headline(keyed, ["kode_provinsi", YEAR], COUNT, "_key")
     names = districts.groupBy("kode_provinsi").agg(F.min("nama_provinsi").alias("province"))
-    joined = figures.join(F.broadcast(names), "kode_provinsi", "left")
+    joined = figures.join(names, "kode_provinsi", "left")
     return joined.select(F.col("kode_provinsi").alias("province_code"), "province", F.col(YEAR).alias("year"),
                          "n_rows", "total", "n_regions")
 
@@ -93,21 +95,23 @@ def province_year_totals(spark: SparkSession, root: str) -> DataFrame:
 def missing_district_reports_of(cases: DataFrame, districts: DataFrame) -> DataFrame:
     """Per year of the case table, the canonical districts that sent no rows that year.
 
-    Stored names are folded into canonical districts by name key, as in
-    ``canonical_region_year_totals``. Each district's reported years are
+    A row reports for the district that its name means (by name key, as in
+    ``canonical_region_year_totals``) and for the one whose code it carries. Each district's reported years are
     gathered into an array (at most one entry per year), the table's years
     come from a scalar subquery, and the missing years are their difference,
     exploded: no district-by-year product is ever formed.
     """
     all_years = cases.filter(F.col(YEAR).isNotNull()).select(F.array_sort(F.collect_set(YEAR))).scalar()
-    reported = named_dated(cases).groupBy(name_key(F.col(REGION)).alias("_key"), F.col(YEAR).alias("year")).agg(
-        F.count(F.lit(1)).alias("_rows"))
-    reported_years = reported.groupBy("_key").agg(F.collect_set("year").alias("_years"))
-    canonical = districts.select(F.col(REGION).alias("region"), "kode_kabupaten_kota",
+    reported = cases.filter(F.col(YEAR).isNotNull()).select(REGION, CODE, F.col(YEAR).alias("year")).distinct()
+    by_name = reported.filter(F.col(REGION).isNotNull()).groupBy(name_key(F.col(REGION)).alias("_key")).agg(
+        F.collect_set("year").alias("_name_years"))
+    by_code = reported.filter(F.col(CODE).isNotNull()).groupBy(CODE).agg(F.collect_set("year").alias("_code_years"))
+    canonical = districts.select(F.col(REGION).alias("region"), CODE,
                                  name_key(F.col(REGION)).alias("_key"))
-    joined = canonical.join(reported_years, "_key", "left")
-    missing = F.array_except(all_years, F.coalesce(F.col("_years"), F.array().cast("array<int>")))
-    return joined.select(F.explode(missing).alias("year"), "region", "kode_kabupaten_kota")
+    joined = canonical.join(by_name, "_key", "left").join(by_code, CODE, "left")
+    none = F.array().cast("array<int>")
+    missing = F.array_except(all_years, F.concat(F.coalesce("_name_years", none), F.coalesce("_code_years", none)))
+    return joined.select(F.explode(missing).alias("year"), "region", CODE)
 
 
 def missing_district_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -21,10 +21,10 @@ SELECT tahun AS year,
        count(*) AS n_rows, CAST(sum(jumlah_kasus) AS BIGINT) AS total
 FROM c GROUP BY 1, 2"""
 
-PROVINCE_YEAR_TOTALS_SQL = """
+PROVINCE_YEAR_TOTALS_SQL = f"""
 WITH p AS (SELECT kode_provinsi, min(nama_provinsi) AS province FROM districts GROUP BY 1),
 f AS (SELECT kode_provinsi, tahun, count(*) AS n_rows, CAST(coalesce(sum(jumlah_kasus), 0) AS BIGINT) AS total,
-             count(DISTINCT nama_kabupaten_kota) AS n_regions
+             count(DISTINCT {_KEY.format(x="nama_kabupaten_kota")}) AS n_regions
       FROM case_counts WHERE nama_kabupaten_kota IS NOT NULL AND tahun IS NOT NULL GROUP BY 1, 2)
 SELECT f.kode_provinsi AS province_code, p.province, f.tahun AS year, f.n_rows, f.total, f.n_regions
 FROM f LEFT JOIN p ON p.kode_provinsi = f.kode_provinsi"""
@@ -37,4 +37,5 @@ p AS (SELECT DISTINCT {_KEY.format(x="nama_kabupaten_kota")} AS k, tahun AS year
       WHERE nama_kabupaten_kota IS NOT NULL AND tahun IS NOT NULL)
 SELECT y.year, d.region, d.kode_kabupaten_kota
 FROM d CROSS JOIN y
-WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.k = d.k AND p.year = y.year)"""
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.k = d.k AND p.year = y.year)
+  AND NOT EXISTS (SELECT 1 FROM case_counts c WHERE c.kode_kabupaten_kota = d.kode_kabupaten_kota AND c.tahun = y.year)"""

@@ -37,9 +37,11 @@ def write_clean_table(cases: DataFrame, path: str) -> None:
     """Write the cleaned case table as Parquet partitioned by year: every row, repaired bands, display names.
 
     Year folders let a year slice read only its folder and let the latest
-    year be found from the folder names alone.
+    year be found from the folder names alone. Rows are rebalanced on the
+    year first, so a year has files of the advisory size, not one from every
+    input task.
     """
-    clean_cases(cases).write.mode("errorifexists").partitionBy(YEAR_NAME).parquet(path)
+    clean_cases(cases).hint("rebalance", YEAR_NAME).write.mode("errorifexists").partitionBy(YEAR_NAME).parquet(path)
 
 
 def read_clean_table(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -91,7 +93,8 @@ def export_slices(df: DataFrame, path: str, prefix: str = "kasus", period: str =
     date = run_date_text(run_date)
     rows = df.filter(F.col(period).isNotNull() & F.col(district).isNotNull())
     name = F.concat(F.lit(prefix + "_"), F.col(period).cast("string"), F.lit(f"_filtered_{date}"))
-    tagged = rows.withColumn("slice", name)
+    # Without the rebalancing every input task would write a file into every folder.
+    tagged = rows.withColumn("slice", name).hint("rebalance", "slice")
     if fmt.lower() == "json":
         exports.export_json(tagged, path, partition_by=["slice"])
     else:
@@ -124,56 +127,51 @@ def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefi
     """Write every requested slice as a download in its chosen format; return one manifest row per request.
 
     A request's slice is its year's cleaned rows of the districts it lists.
-    Requests that ask for the same year, format and set of districts (most
-    often every district of the latest year) get the same file, so each
-    distinct selection is joined to the facts and written once, under
-    ``path/<format>/<prefix>_<year>_filtered_<date>/selection=<id>/``. Excel
-    requests get the CSV form (with a byte-order mark, which spreadsheets open
-    directly), as no spreadsheet writer runs on the executors. With
+    Slices overlap a great deal (many ask for every district of the latest
+    year), so the rows of each requested format, year and district are written
+    once, under ``path/<format>/<prefix>_<year>_filtered_<date>/district=<id>/``,
+    and the manifest lists the folders that make up a request's download.
+    Excel requests get the CSV form (with a byte-order mark, which spreadsheets
+    open directly), as no spreadsheet writer runs on the executors. With
     ``rename_folders`` false the year folders keep their written names
     (``download=<name>``), for object stores where a rename copies the files.
 
-    The manifest has ``request_id, format, selection, download, n_rows``:
-    where each request's file is and how many rows it holds, counted from the
-    files read back. A request whose slice is empty gets no download (NULL).
+    The manifest has ``request_id, format, download, folders, n_rows``: the
+    year folder's name, the ``district=<id>`` folders in it, and the number of
+    rows they hold. A request whose slice is empty gets no download (NULL).
     """
     date = run_date_text(run_date)
     fmt = F.when(F.upper("format_pilih") == "JSON", F.lit("json")).otherwise(F.lit("csv"))
     chosen = selections(requests, cases).select(
         "request_id", "year", fmt.alias("format"), F.array_sort("names").alias("names"))
-    selection = F.sha2(F.to_json(F.struct("year", "format", "names")), 256).substr(1, 16)
-    chosen = chosen.withColumn("selection", selection)
+    chosen = chosen.withColumn("_selection", F.sha2(F.to_json(F.struct("year", "format", "names")), 256))
 
     def download(year: str):
         return F.concat(F.lit(prefix + "_"), F.col(year).cast("string"), F.lit(f"_filtered_{date}"))
 
-    distinct = chosen.select("selection", "year", "format", "names").dropDuplicates(["selection"])
-    picks = distinct.select("selection", F.col("year").alias("_year"), "format",
-                            F.explode("names").alias("_district"))
+    picks = chosen.dropDuplicates(["_selection"]).select(
+        "_selection", F.col("year").alias("_year"), "format", F.explode("names").alias("_district"))
     cleaned = clean_cases(cases)
-    rows = cleaned.join(picks, (cleaned[YEAR_NAME] == picks["_year"]) & (cleaned[DISTRICT] == picks["_district"]))
-    # Rebalance on the output folders: adaptive execution packs small selections into one file each and
-    # splits a large one (every district of a year) into files of the advisory size, instead of every
-    # input task writing a small file into every folder.
-    tagged = rows.withColumn("download", download("_year")).drop("_year", "_district").hint(
-        "rebalance", "download", "selection")
-    columns = cleaned.columns
-    spark = requests.sparkSession
+    rows = cleaned.join(picks.drop("_selection").distinct(),
+                        (cleaned[YEAR_NAME] == F.col("_year")) & (cleaned[DISTRICT] == F.col("_district")))
+    # A district's folder is named by the digest of its name, which may hold characters that paths can't.
+    # Rebalancing on the folders packs small ones into one file each and splits a large one.
+    tagged = rows.withColumn("download", download("_year")).withColumn("district", F.sha2("_district", 256)).hint(
+        "rebalance", "download", "district")
     for name, writer in (("json", exports.export_json), ("csv", exports.export_csv)):
-        writer(tagged.filter(F.col("format") == name).select("download", "selection", *columns), f"{path}/{name}",
-               partition_by=["download", "selection"])
+        writer(tagged.filter(F.col("format") == name).select("download", "district", *cleaned.columns),
+               f"{path}/{name}", partition_by=["download", "district"])
         if rename_folders:
-            exports.name_partition_folders(spark, f"{path}/{name}", "download")
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/selection=([^/]+)/[^/]+$", 1)
-    counts = []
-    for name, reader in (("json", exports.read_json_export), ("csv", exports.read_csv_export)):
-        files = reader(spark, f"{path}/{name}", cleaned.schema, recursive=True)
-        counts.append(files.groupBy(folder.alias("selection")).agg(F.count(F.lit(1)).alias("n_rows")))
-    written = counts[0].unionByName(counts[1])
-    manifest = chosen.join(written, "selection", "left")
-    return manifest.select("request_id", "format", "selection",
-                           F.when(F.col("n_rows") > 0, download("year")).alias("download"),
-                           F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
+            exports.name_partition_folders(requests.sparkSession, f"{path}/{name}", "download")
+    held = cases.groupBy(F.col("tahun").alias("_year"), F.col("nama_kabupaten_kota").alias("_district")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    written = picks.join(held, ["_year", "_district"]).groupBy("_selection").agg(
+        F.array_sort(F.collect_list(F.concat(F.lit("district="), F.sha2("_district", 256)))).alias("folders"),
+        F.sum("_rows").alias("n_rows"))
+    return chosen.join(written, "_selection", "left").select(
+        "request_id", "format", F.when(F.col("n_rows") > 0, download("year")).alias("download"),
+        F.coalesce("folders", F.array().cast("array<string>")).alias("folders"),
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
 
 
 def export_request_downloads(spark: SparkSession, root: str, out: str | None = None,

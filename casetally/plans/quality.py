@@ -115,3 +115,62 @@ def late_upload_share_by_year_of(cases: DataFrame, session_time_zone: str = "UTC
 def late_upload_share_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Per reporting year, the part of rows and cases that arrived more than a year late."""
     return late_upload_share_by_year_of(read_case_counts(spark, root), spark.conf.get("spark.sql.session.timeZone"))
+
+
+def implausible_counts_of(cases: DataFrame, times: int = 10) -> DataFrame:
+    """Cases whose count is negative or more than ``times`` what their age band normally reports.
+
+    Rows equal in id are copies of one case. A band's ``typical_max`` is the smallest of its counts that at least
+    99% of them don't exceed; ``contribution`` is what a case adds to totals that count its copies. The limits come
+    from a histogram of the counts, and only rows that could exceed one have their label repaired.
+    """
+    columns = ["id", REGION, YEAR, AGE, SEX, COUNT]
+    once = cases.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_copies")).filter(F.col(COUNT).isNotNull())
+    raw = once.groupBy(AGE, COUNT).agg(F.count(F.lit(1)).alias("n"))
+    histogram = raw.groupBy(repair_label(F.col(AGE)).alias("band"), COUNT).agg(F.sum("n").alias("n"))
+    of_band = Window.partitionBy("band")
+    reached = histogram.select("band", COUNT, F.sum("n").over(of_band.orderBy(COUNT)).alias("upto"), F.sum("n").over(of_band).alias("all"))
+    limits = reached.filter(100 * F.col("upto") >= 99 * F.col("all")).groupBy(F.col("band").alias("_band")).agg(F.min(COUNT).alias("typical_max"))
+    possible = once.filter((F.col(COUNT) < 0) | (F.col(COUNT) > times)).withColumn("band", repair_label(F.col(AGE)))
+    judged = possible.join(limits, F.col("band").eqNullSafe(F.col("_band")))
+    beyond = F.col(COUNT).cast("long") > times * F.greatest(F.col("typical_max"), F.lit(1)).cast("long")
+    return judged.filter((F.col(COUNT) < 0) | beyond).select(
+        "id", F.col(REGION).alias("region"), F.col(YEAR).alias("year"), "band", F.col(SEX).alias("sex"), F.col(COUNT).alias("cases"),
+        "typical_max", "n_copies", (F.col(COUNT) * F.col("n_copies")).alias("contribution"))
+
+
+def implausible_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Case rows to check for entry errors: negative counts and counts far above their age band's usual ones."""
+    return implausible_counts_of(read_case_counts(spark, root))
+
+
+def final_year_estimates_of(cases: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
+    """Each reporting year's total so far and an estimate of its final one, from how late uploads completed earlier years.
+
+    Rows count by their delay, the upload year (UTC) less the reporting year. The growth from one delay to the next
+    is taken over all years old enough to show both; a year's ``factor`` is the product of the growths still
+    ahead of it. Everything after the first aggregate has one row for each pair of years.
+    """
+    known = cases.filter(F.col(YEAR).isNotNull() & F.col(REGION).isNotNull() & F.col(UPLOADED).isNotNull())
+    cells = known.groupBy(F.col(YEAR).alias("year"), utc_year(F.col(UPLOADED), session_time_zone).alias("uploaded")).agg(
+        F.coalesce(F.sum(COUNT), F.lit(0)).alias("total"))
+    delays = F.collect_list(F.struct(F.greatest(F.col("uploaded") - F.col("year"), F.lit(0)).alias("delay"), "total"))
+    years = cells.groupBy("year").agg(F.sum("total").alias("reported"), delays.alias("delays"))
+    age = F.greatest(cells.select(F.max("uploaded")).scalar() - F.col("year"), F.lit(0))
+    years = years.withColumn("age", age)
+
+    def upto(delay: Column) -> Column:
+        return F.aggregate("delays", F.lit(0).cast("long"), lambda sum_, cell: sum_ + F.when(cell["delay"] <= delay, cell["total"]).otherwise(0))
+
+    steps = years.filter("age > 0").select("delays", F.explode(F.sequence(F.lit(0), F.col("age") - 1)).alias("delay"))
+    growth = steps.groupBy("delay").agg(F.sum(upto(F.col("delay"))).alias("before"), F.sum(upto(F.col("delay") + 1)).alias("after"))
+    ratio = F.when(F.col("before") == 0, F.lit(1.0)).otherwise(F.col("after") / F.col("before"))
+    growths = growth.select(F.sort_array(F.collect_list(F.struct("delay", ratio.alias("ratio"))))).scalar()
+    years = years.withColumn("growths", growths)
+    factor = F.aggregate(F.filter("growths", lambda g: g["delay"] >= F.col("age")), F.lit(1.0), lambda product, g: product * g["ratio"])
+    return years.withColumn("factor", factor).select("year", "reported", "factor", (F.col("reported") * F.col("factor")).alias("estimate"))
+
+
+def final_year_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Expected final case totals per year, so that years still being reported aren't misread as a decline."""
+    return final_year_estimates_of(read_case_counts(spark, root), spark.conf.get("spark.sql.session.timeZone"))

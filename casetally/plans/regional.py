@@ -99,14 +99,13 @@ def unknown_region_names_of(cases: DataFrame, districts: DataFrame) -> DataFrame
     """District names that match no canonical name exactly, with their size and likely match.
 
     The names are aggregated first, so the joins see one row per distinct
-    name. The canonical list is a fixed reference table (a few hundred rows),
-    so it is broadcast to the aggregated names.
+    name.
     """
     canonical = districts.select(F.col(REGION).alias("region"))
     sizes = aggregate.summarize(named(cases), [REGION], COUNT).withColumnRenamed(REGION, "region")
-    unknown = sizes.join(F.broadcast(canonical), "region", "left_anti")
+    unknown = sizes.join(canonical, "region", "left_anti")
     keyed = districts.groupBy(name_key(F.col(REGION)).alias("_key")).agg(F.min(REGION).alias("match"))
-    matched = unknown.withColumn("_key", name_key(F.col("region"))).join(F.broadcast(keyed), "_key", "left")
+    matched = unknown.withColumn("_key", name_key(F.col("region"))).join(keyed, "_key", "left")
     return matched.select("region", "n_rows", "total", "match")
 
 

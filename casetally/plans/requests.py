@@ -226,13 +226,13 @@ def answer_requests(spark: SparkSession, root: str) -> DataFrame:
     return answers_of(facts, cases)
 
 
-def session_summary_of(requests: DataFrame, cases: DataFrame) -> DataFrame:
-    """Per browser session: requests, first and last request time, requests for every district,
+def session_summary_of(requests: DataFrame, cases: DataFrame, districts: DataFrame) -> DataFrame:
+    """Per browser session: requests, first and last request time, requests for every district of the reference list,
     distinct years used (a NULL year counts as the latest), and the most used download format
     (ties to the alphabetically first)."""
     selected = selections(requests, cases, keep=("session_id", "requested_at"))
-    universe = cases.select(F.count_distinct(REGION)).scalar()
-    every = F.when(F.size("names") == universe, F.lit(1)).otherwise(F.lit(0))
+    universe = districts.select(F.collect_set(REGION)).scalar()
+    every = F.when(F.size(F.array_except(universe, "names")) == 0, F.lit(1)).otherwise(F.lit(0))
     sessions = selected.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.min("requested_at").alias("first_request"),
@@ -246,4 +246,5 @@ def session_summary_of(requests: DataFrame, cases: DataFrame) -> DataFrame:
 
 def request_session_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per browser session: how many selections it submitted, when, how broad, and in which format."""
-    return session_summary_of(read_table(spark, root, "dashboard_requests"), read_case_counts(spark, root))
+    return session_summary_of(read_table(spark, root, "dashboard_requests"), read_case_counts(spark, root),
+                              read_table(spark, root, "districts"))

@@ -95,10 +95,11 @@ FROM k LEFT JOIN i USING (request_id)"""
 
 REQUEST_SESSION_SUMMARY_SQL = f"""
 WITH {_PICKS},
-n AS (SELECT request_id, count(*) AS n FROM picks GROUP BY request_id),
+n AS (SELECT request_id, count(DISTINCT k.nama_kabupaten_kota) AS n FROM dashboard_requests q, districts k
+      WHERE list_contains(q.kota_pilih, k.nama_kabupaten_kota) GROUP BY request_id),
 r AS (SELECT d.request_id, d.session_id, d.requested_at, d.format_pilih, s.year, coalesce(n.n, 0) AS n_selected
       FROM dashboard_requests d JOIN sel s USING (request_id) LEFT JOIN n USING (request_id)),
-u AS (SELECT count(DISTINCT nama_kabupaten_kota) AS n FROM case_counts),
+u AS (SELECT count(DISTINCT nama_kabupaten_kota) AS n FROM districts),
 f AS (SELECT session_id, format_pilih, count(*) AS uses FROM r GROUP BY 1, 2
       QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY uses DESC, format_pilih) = 1)
 SELECT r.session_id, count(*) AS n_requests, min(r.requested_at) AS first_request, max(r.requested_at) AS last_request,

@@ -22,6 +22,15 @@ def named(cases: DataFrame) -> DataFrame:
     return cases.filter(F.col(REGION).isNotNull())
 
 
+def dated_with_named_figures(cases: DataFrame) -> DataFrame:
+    """Rows with a year; ``_named_count`` is the count of those with a district name.
+
+    Yearly figures keep a year in which no row names a district: it has 0 rows, cases and districts.
+    """
+    return cases.filter(F.col(YEAR).isNotNull()).withColumn(
+        "_named_count", F.when(F.col(REGION).isNotNull(), F.col(COUNT)))
+
+
 def named_dated(cases: DataFrame) -> DataFrame:
     """Rows with a district name and a year."""
     return cases.filter(F.col(REGION).isNotNull() & F.col(YEAR).isNotNull())
@@ -48,8 +57,11 @@ def distinct_regions_of(cases: DataFrame) -> DataFrame:
 # --- totals ----------------------------------------------------------------------------------
 
 def year_kpis_of(cases: DataFrame) -> DataFrame:
-    """Per year: rows, total cases (0 when none), its comma-grouped text, districts reporting."""
-    figures = aggregate.headline(named_dated(cases), [YEAR], COUNT, REGION)
+    """Per year: rows, total cases (0 when none), its comma-grouped text, districts reporting.
+
+    Only rows with a district name count, but every year of the table has a row.
+    """
+    figures = aggregate.headline(dated_with_named_figures(cases), [YEAR], "_named_count", REGION, rows=F.count(REGION))
     return figures.withColumnRenamed(YEAR, "year")
 
 
@@ -89,9 +101,9 @@ def approx_regions_by_year_of(cases: DataFrame, rsd: float = 0.01) -> DataFrame:
     ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps the
     error well inside 5% while the sketch stays a few kilobytes per year.
     """
-    figures = named_dated(cases).groupBy(YEAR).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.coalesce(F.sum(COUNT), F.lit(0)).cast("bigint").alias("total"),
+    figures = dated_with_named_figures(cases).groupBy(YEAR).agg(
+        F.count(REGION).alias("n_rows"),
+        F.coalesce(F.sum("_named_count"), F.lit(0)).cast("bigint").alias("total"),
         F.approx_count_distinct(REGION, rsd).alias("n_regions_est"))
     return figures.withColumnRenamed(YEAR, "year")
 
@@ -137,16 +149,18 @@ def insight_report_by_year_of(cases: DataFrame) -> DataFrame:
 
     The facts are scanned once: one grouping-sets aggregate yields the
     per-district, per-label and per-sex totals of every year, and all parts
-    of the report are derived from that small result.
+    of the report are derived from that small result. A year without any
+    named district has zero figures and no winners.
     """
-    parts = aggregate.facet_totals(named(cases), [YEAR], [REGION, AGE, SEX], COUNT)
-    by_region = parts[REGION].withColumnRenamed(YEAR, "year")
+    flagged = cases.withColumn("_named", F.col(REGION).isNotNull())
+    facets = aggregate.facet_totals(flagged, [YEAR, "_named"], [REGION, AGE, SEX], COUNT)
+    parts = {facet: totals.filter("_named").drop("_named") for facet, totals in facets.items()}
     trend = parts[None].select(F.col(YEAR).alias("year"), "total")
-    dated = by_region.filter(F.col("year").isNotNull())
+    dated = facets[REGION].withColumnRenamed(YEAR, "year").filter(F.col("year").isNotNull())
     figures = dated.groupBy("year").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"),
-        F.count(F.lit(1)).alias("n_regions"))
+        F.coalesce(F.sum(F.when(F.col("_named"), F.col("n_rows"))), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("_named"), F.col("total"))), F.lit(0)).cast("bigint").alias("total"),
+        F.count(REGION).alias("n_regions"))
     ages = parts[AGE].filter(F.col(YEAR).isNotNull()).withColumn("band", repair_label(F.col(AGE)))
     ages = ages.groupBy(F.col(YEAR).alias("year"), "band").agg(F.sum("total").alias("total"))
     sexes = parts[SEX].filter(F.col(YEAR).isNotNull()).select(

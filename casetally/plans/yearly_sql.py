@@ -42,12 +42,13 @@ SELECT CAST(row_number() OVER (ORDER BY nama_kabupaten_kota ASC NULLS FIRST) AS
        nama_kabupaten_kota AS region
 FROM (SELECT DISTINCT nama_kabupaten_kota FROM case_counts)"""
 
+# Only rows with a district name count, but every year of the table has a row.
+_NAMED_SUM = "coalesce(sum(jumlah_kasus) FILTER (nama_kabupaten_kota IS NOT NULL), 0)"
+
 YEAR_KPIS_SQL = f"""
-WITH {_CASES}
-SELECT tahun AS year, count(*) AS n_rows, CAST(coalesce(sum(jumlah_kasus), 0) AS BIGINT) AS total,
-       {_DIGITS.format(x="coalesce(sum(jumlah_kasus), 0)")} AS total_text,
-       count(DISTINCT nama_kabupaten_kota) AS n_regions
-FROM cases GROUP BY tahun"""
+SELECT tahun AS year, count(nama_kabupaten_kota) AS n_rows, CAST({_NAMED_SUM} AS BIGINT) AS total,
+       {_DIGITS.format(x=_NAMED_SUM)} AS total_text, count(DISTINCT nama_kabupaten_kota) AS n_regions
+FROM case_counts WHERE tahun IS NOT NULL GROUP BY tahun"""
 
 AGE_TOTALS_BY_YEAR_SQL = f"""
 WITH {_CASES}
@@ -70,10 +71,9 @@ SELECT tahun AS year, CAST(sum(jumlah_kasus) AS BIGINT) AS total
 FROM case_counts WHERE nama_kabupaten_kota IS NOT NULL GROUP BY tahun"""
 
 YEAR_KPIS_AS_OF_SQL = f"""
-WITH {_CASES}
-SELECT tahun AS year, count(*) AS n_rows, CAST(coalesce(sum(jumlah_kasus), 0) AS BIGINT) AS total,
+SELECT tahun AS year, count(nama_kabupaten_kota) AS n_rows, CAST({_NAMED_SUM} AS BIGINT) AS total,
        count(DISTINCT nama_kabupaten_kota) AS n_regions
-FROM cases WHERE diunggah_pada <= TIMESTAMPTZ '2023-01-01 00:00:00+00' GROUP BY tahun"""
+FROM case_counts WHERE tahun IS NOT NULL AND diunggah_pada <= TIMESTAMPTZ '2023-01-01 00:00:00+00' GROUP BY tahun"""
 
 _PCT = """CASE WHEN total IS NULL THEN NULL WHEN t = 0 THEN 0.0
     ELSE CAST(total AS DOUBLE) / CAST(t AS DOUBLE) * 100.0 END"""

@@ -39,9 +39,10 @@ CASE_FILE_COLUMNS: tuple[tuple[str, str], ...] = (
 # Possessive quantifiers keep the matcher linear and its stack flat on long values.
 _QUOTED = '"(?:[^"]++|"")*+"'
 _FIELD = f'(?:{_QUOTED}|[^,"][^,]*+|)'
-_WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*+$"
+# The end is \\z: $ would also match before a line terminator that ends the text.
+_WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 _TOKEN = f',({_QUOTED}|[^,]*+)'
-_INTEGER = "^-?[0-9]+$"
+_INTEGER = "^-?[0-9]+\\z"
 
 
 def strip_cr(line: Column) -> Column:
@@ -82,16 +83,15 @@ def well_formed(line: Column) -> Column:
 def headers(lines: DataFrame) -> DataFrame:
     """Per file name: its earliest delivery time, its header names lower-cased, and whether they are valid.
 
-    One aggregation finds both the earliest delivery and line 1 (the line with
-    the smallest line number, earliest delivery first); a file without a line
-    1 has no header. The header is valid when it is well formed and names
+    The earliest delivery is found without the lines' text, and only lines
+    numbered 1 are read for the header; a file without a line 1 has no header. The header is valid when it is well formed and names
     known columns, each once.
     """
     known = F.array(*[F.lit(name) for name, _ in CASE_FILE_COLUMNS])
-    files = lines.groupBy("file_name").agg(
-        F.min("received_at").alias("received_at"),
-        F.min_by(F.struct("line_no", "line"), F.struct("line_no", "received_at")).alias("_first"))
-    text = F.when(F.col("_first.line_no") == 1, strip_line(F.col("_first.line"), F.lit(1)))
+    deliveries = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    first_lines = lines.filter(F.col("line_no") == 1).groupBy("file_name").agg(F.min_by("line", "received_at").alias("_first"))
+    files = deliveries.join(first_lines, "file_name", "left")
+    text = strip_line(F.col("_first"), F.lit(1))
     names = F.transform(split_fields(text), lambda n: F.lower(n))
     valid = (well_formed(text) & (F.size(F.array_distinct(names)) == F.size(names))
              & F.forall(names, lambda n: n.isNotNull() & F.array_contains(known, n)))

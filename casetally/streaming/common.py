@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH = "batch_id"
 
 
-def read_deliveries(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def read_deliveries(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 100) -> DataFrame:
     """A stream of the Parquet files landing in ``landing``, oldest first, a few files per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false").parquet(landing))
@@ -41,6 +41,15 @@ def read_batches(spark: SparkSession, root: str, schema: StructType, before: int
     return frame if before is None else frame.filter(F.col(BATCH) < before)
 
 
+def read_batch_range(spark: SparkSession, root: str, schema: StructType, first: int, last: int) -> DataFrame:
+    """The outputs of batches ``first`` to ``last`` under ``root``, opened by their paths."""
+    folders = [f for f in (batch_folder(root, i) for i in range(first, last + 1)) if exists(spark, f)]
+    full = StructType([*schema.fields, StructField(BATCH, LongType())])
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", root).parquet(*folders)
+
+
 def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The newest version of each key's values across micro-batch outputs (an upsert log).
 
@@ -88,13 +97,15 @@ class UpsertLog:
     def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The newest version of every key, as of batch ``upto`` (all batches when None)."""
         snapshots = [i for i in self._snapshot_ids(spark) if upto is None or i <= upto]
-        log = read_batches(spark, f"{self.root}/log", self.schema)
-        if upto is not None:
-            log = log.filter(F.col(BATCH) <= upto)
+        if upto is None:
+            log = read_batches(spark, f"{self.root}/log", self.schema)
+            log = log.filter(F.col(BATCH) > snapshots[-1]) if snapshots else log
+        else:
+            # By path: what was written before the snapshot isn't even listed.
+            log = read_batch_range(spark, f"{self.root}/log", self.schema, snapshots[-1] + 1 if snapshots else 0, upto)
         if snapshots:
             base = spark.read.schema(self.schema).parquet(batch_folder(f"{self.root}/snapshot", snapshots[-1]))
-            log = log.filter(F.col(BATCH) > snapshots[-1]).unionByName(
-                base.withColumn(BATCH, F.lit(snapshots[-1]).cast("long")))
+            log = log.unionByName(base.withColumn(BATCH, F.lit(snapshots[-1]).cast("long")))
         return latest_per_key(log, self.keys, self.values)
 
     def write(self, changed: DataFrame, batch_id: int) -> None:

@@ -52,8 +52,7 @@ _TOTAL_VALUES = ["n_rows", "total"]
 
 def _region_year_state(rows: DataFrame) -> DataFrame:
     """Running rows and totals per (district, year) in the state store; no watermark, so nothing is late."""
-    named = rows.filter(F.col(REGION).isNotNull())
-    return named.groupBy(F.col(REGION).alias("region"), F.col(YEAR).alias("year")).agg(
+    return rows.groupBy(F.col(REGION).alias("region"), F.col(YEAR).alias("year")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(COUNT).cast("bigint").alias("total"))
 
 
@@ -88,7 +87,7 @@ def start_region_year_totals(rows: DataFrame, out: str, checkpoint: str, availab
     def upsert(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
 
-    writer = _region_year_state(rows).writeStream.outputMode("update").foreachBatch(upsert)
+    writer = _region_year_state(rows.filter(F.col(REGION).isNotNull())).writeStream.outputMode("update").foreachBatch(upsert)
     return _start(writer, checkpoint, available_now)
 
 
@@ -114,10 +113,11 @@ def start_year_kpis(rows: DataFrame, out: str, checkpoint: str, available_now: b
         groups.write(batch, batch_id)
         touched = batch.select("year").distinct()
         current = groups.current(spark, upto=batch_id).join(touched, "year", "left_semi")
+        # The group without a district name only keeps its year in the table.
+        of_named = lambda column: F.coalesce(F.sum(F.when(F.col("region").isNotNull(), F.col(column))), F.lit(0))
         figures = current.groupBy("year").agg(
-            F.sum("n_rows").cast("bigint").alias("n_rows"),
-            F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"),
-            F.count(F.lit(1)).alias("n_regions"))
+            of_named("n_rows").cast("bigint").alias("n_rows"), of_named("total").cast("bigint").alias("total"),
+            F.count("region").alias("n_regions"))
         figures_table.write(figures.select("year", "n_rows", "total",
                                            text.grouped_digits(F.col("total")).alias("total_text"), "n_regions"),
                             batch_id)
@@ -146,8 +146,9 @@ def start_case_files_stream(lines: DataFrame, out: str, checkpoint: str, availab
     Each micro-batch drops the file names taken by earlier batches (read from
     the output, compacted every ``compact_every`` batches, so this holds
     across restarts and stays cheap on long streams), keeps each remaining name's
-    earliest delivery, classifies its lines as the batch ingest does and
-    writes accepted and rejected lines, then records the names it took.
+    earliest delivery, classifies its lines as the batch ingest does, appends
+    accepted rows to the case table and rejected lines to the quarantine table,
+    then records the names it took.
     """
     spark = lines.sparkSession
     taken_names = UpsertLog(f"{out}/taken", _lines_schema(), ["file_name"], [], compact_every)
@@ -155,7 +156,10 @@ def start_case_files_stream(lines: DataFrame, out: str, checkpoint: str, availab
     def ingest(batch: DataFrame, batch_id: int) -> None:
         taken = taken_names.current(spark, upto=batch_id - 1)
         fresh = batch.join(taken, "file_name", "left_anti").persist()
-        write_batch(case_files.classify_lines(fresh), f"{out}/classified", batch_id)
+        classified = case_files.classify_lines(fresh).persist()
+        write_batch(case_files.accepted_rows(classified), f"{out}/cases", batch_id)
+        write_batch(case_files.rejected_lines(classified), f"{out}/quarantine", batch_id)
+        classified.unpersist()
         taken_names.write(fresh.select("file_name").distinct(), batch_id)
         fresh.unpersist()
 
@@ -163,17 +167,17 @@ def start_case_files_stream(lines: DataFrame, out: str, checkpoint: str, availab
     return _start(writer, checkpoint, available_now)
 
 
-def _classified(spark: SparkSession, out: str) -> DataFrame:
+def _table_of(spark: SparkSession, out: str, name: str, part) -> DataFrame:
     empty = spark.createDataFrame([], "file_name string, line_no int, line string, received_at timestamp")
-    schema = case_files.classify_lines(empty).schema
-    return read_batches(spark, f"{out}/classified", schema)
+    schema = part(case_files.classify_lines(empty)).schema
+    return read_batches(spark, f"{out}/{name}", schema).select(*schema.fieldNames())
 
 
 def current_case_rows(spark: SparkSession, out: str) -> DataFrame:
-    """Accepted case rows of every file taken so far."""
-    return case_files.accepted_rows(_classified(spark, out))
+    """The case table: accepted rows of every file taken so far."""
+    return _table_of(spark, out, "cases", case_files.accepted_rows)
 
 
 def current_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    """Rejected lines of every file taken so far."""
-    return case_files.rejected_lines(_classified(spark, out))
+    """The quarantine table: rejected lines of every file taken so far."""
+    return _table_of(spark, out, "quarantine", case_files.rejected_lines)

@@ -7,6 +7,10 @@ import io
 import json
 import os
 
+import pytest
+
+from pyspark.errors import AnalysisException
+
 from casetally.operators.clean import clean_cases
 from casetally.plans import exports as export_jobs
 from casetally.sinks import exports
@@ -117,12 +121,13 @@ def test_request_downloads(spark, scratch):
     got = sorted((r.request_id, r.format, r.download, r.n_rows) for r in manifest.collect())
     assert got == [(10, "json", "kasus_2022_filtered_20250102", 2), (11, "csv", "kasus_2022_filtered_20250102", 1),
                    (12, "csv", "kasus_2021_filtered_20250102", 1), (13, "csv", None, 0)]
-    selection = {r.request_id: r.selection for r in manifest.collect()}
-    written = spark.read.json(os.path.join(path, "json", "kasus_2022_filtered_20250102", f"selection={selection[10]}"))
+    folders = {r.request_id: r.folders for r in manifest.collect()}
+    written = spark.read.json([os.path.join(path, "json", "kasus_2022_filtered_20250102", f) for f in folders[10]])
     assert sorted(r.id for r in written.collect()) == [1, 2]
+    assert folders[13] == []
 
 
-def test_identical_requests_share_one_download(spark, scratch):
+def test_overlapping_requests_share_their_files(spark, scratch):
     cases = spark.createDataFrame(
         [(1, "KOTA A", "0-4", "L", 1, 2022), (2, "KOTA B", "5-14", "P", 2, 2022)],
         "id long, nama_kabupaten_kota string, kelompok_umur string, jenis_kelamin string, jumlah_kasus int, tahun int")
@@ -132,10 +137,12 @@ def test_identical_requests_share_one_download(spark, scratch):
         "request_id long, tahun int, kota_pilih array<string>, format_pilih string")
     path = os.path.join(scratch, "shared")
     manifest = {r.request_id: r for r in export_jobs.request_downloads_of(reqs, cases, path).collect()}
-    assert manifest[1].selection == manifest[2].selection != manifest[3].selection
+    assert manifest[1].folders == manifest[2].folders and set(manifest[3].folders) < set(manifest[1].folders)
     assert (manifest[1].n_rows, manifest[3].n_rows) == (2, 1)
     [year_folder] = [n for n in os.listdir(os.path.join(path, "csv")) if n.startswith("kasus_2022_filtered_")]
-    assert len([n for n in os.listdir(os.path.join(path, "csv", year_folder)) if n.startswith("selection=")]) == 2
+    assert len([n for n in os.listdir(os.path.join(path, "csv", year_folder)) if n.startswith("district=")]) == 2
+    files = [f for _, _, names in os.walk(os.path.join(path, "csv")) for f in names if f.startswith("part-")]
+    assert len(files) == 2
 
 
 def test_clean_table_is_partitioned_by_year(spark, scratch):
@@ -177,3 +184,22 @@ def test_request_downloads_without_renames(spark, scratch):
     assert [(r.request_id, r.download, r.n_rows) for r in manifest.collect()] == [
         (10, "kasus_2022_filtered_20250102", 1)]
     assert os.listdir(os.path.join(path, "csv")).count("download=kasus_2022_filtered_20250102") == 1
+
+
+def test_yearly_writes_make_few_files(spark, scratch):
+    """Invented rows over many input partitions."""
+    rows = spark.range(4000, numPartitions=40).selectExpr(
+        "id", "'KOTA A' as nama_kabupaten_kota", "'0-4' as kelompok_umur", "'L' as jenis_kelamin", "1 as jumlah_kasus",
+        "cast(2020 + id % 3 as int) as tahun")
+    export_jobs.write_clean_table(rows, os.path.join(scratch, "clean"))
+    export_jobs.export_slices(clean_cases(rows), os.path.join(scratch, "slices"), run_date="20250102")
+    for folder in ("clean", "slices"):
+        parts = [f for _, _, names in os.walk(os.path.join(scratch, folder)) for f in names if f.startswith("part-")]
+        assert len(parts) <= 6
+
+
+def test_export_of_an_unreadable_table_fails(spark, scratch):
+    with pytest.raises(AnalysisException):
+        export_jobs.export_latest_csv(spark, os.path.join(scratch, "missing"))
+    with pytest.raises(AnalysisException):
+        export_jobs.export_latest_json(spark, os.path.join(scratch, "missing"))

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from casetally.plans import ingest
+from casetally.sources import case_files
 from tests.brute_csv import ingest as brute_ingest
 from tests.folders import table_folder
 
@@ -90,3 +91,12 @@ def test_ingest_tables_match_brute_force(spark, data_dir, scratch, folder):
     accepted, rejected = _run(spark, scratch, spark.read.parquet(f"{root}/case_files.parquet"))
     want_accepted, want_rejected = brute_ingest(rows)
     assert accepted == want_accepted and rejected == want_rejected
+
+
+def test_only_one_carriage_return_is_dropped(spark, scratch):
+    """Made-up lines: a second carriage return belongs to the last field, which is then no integer."""
+    lines = ["id,tahun", "1,2020\r", "2,2020\r\r", '3,"2020"\r\r']
+    frame = spark.createDataFrame([("a.csv", i, line, T0) for i, line in enumerate(lines, 1)],
+                                  "file_name string, line_no int, line string, received_at timestamp")
+    reasons = {r.line_no: r.reason for r in case_files.classify_lines(frame).collect()}
+    assert reasons == {2: None, 3: "bad_integer", 4: "field_count"}
