@@ -36,14 +36,13 @@ def totals_by_limit(histogram: DataFrame) -> DataFrame:
     above = rows.groupBy("_block").agg(F.sum("n_docs").alias("_docs"), F.sum("_tokens").alias("_sum"))
     above = above.select("_block", F.coalesce(F.sum("_docs").over(down), F.lit(0)).alias("_docs_above"),
                          F.coalesce(F.sum("_sum").over(down), F.lit(0)).alias("_tokens_above"))
-    totals = rows.agg(F.sum("n_docs").alias("_all_docs"), F.sum("_tokens").alias("total_tokens"))
+    all_docs, all_tokens = (F.lit(total) for total in rows.agg(F.sum("n_docs"), F.sum("_tokens")).first())
     inside = Window.partitionBy("_block").orderBy(F.desc("n_tokens")).rowsBetween(Window.unboundedPreceding, -1)
     longer = F.coalesce(F.sum("n_docs").over(inside), F.lit(0)) + F.col("_docs_above")
     longer_tokens = F.coalesce(F.sum("_tokens").over(inside), F.lit(0)) + F.col("_tokens_above")
     return (rows.join(above, "_block").withColumn("docs_longer", longer).withColumn("_longer_tokens", longer_tokens)
-            .crossJoin(F.broadcast(totals))
-            .select("n_tokens", "n_docs", (F.col("_all_docs") - F.col("docs_longer")).alias("docs_within"),
-                    (1 - F.col("docs_longer") / F.col("_all_docs")).alias("share_within"), "docs_longer", "total_tokens",
-                    (F.col("total_tokens") - F.col("_longer_tokens") + F.col("n_tokens") * F.col("docs_longer"))
+            .select("n_tokens", "n_docs", (all_docs - F.col("docs_longer")).alias("docs_within"),
+                    (1 - F.col("docs_longer") / all_docs).alias("share_within"), "docs_longer", all_tokens.cast("long").alias("total_tokens"),
+                    (all_tokens - F.col("_longer_tokens") + F.col("n_tokens") * F.col("docs_longer"))
                     .alias("tokens_truncated_to"),
                     (F.col("_longer_tokens") - F.col("n_tokens") * F.col("docs_longer")).alias("tokens_lost")))

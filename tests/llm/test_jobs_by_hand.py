@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from casetally.llm import jobs, simhash
+from casetally.llm import jobs, lengths, simhash
 from casetally.llm.tokens import tokenizer_json
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,6 +55,11 @@ def test_length_totals(spark, root, token_ids):
         assert row.total_tokens == sum(sizes) == row.tokens_truncated_to + row.tokens_lost
 
 
+def test_length_totals_of_nothing(spark):
+    none = lengths.totals_by_limit(lengths.length_histogram(spark.createDataFrame([(None,)], "n_tokens long")))
+    assert none.count() == 0 and none.columns[0] == "n_tokens"
+
+
 def test_packed_sequences(spark, root, token_ids):
     rows = jobs.packed_sequences(spark, root).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
