@@ -24,8 +24,11 @@ def root(data_dir):
 
 
 def test_year_figures_push_filters_and_prune_columns(spark, root):
-    text = plan_text(yearly.year_kpis(spark, root))
+    # Sums over named rows skip the others in the scan; headline figures must see every year.
+    text = plan_text(yearly.sex_totals_by_year(spark, root))
     assert "PushedFilters: [IsNotNull(nama_kabupaten_kota), IsNotNull(tahun)]" in text
+    text = plan_text(yearly.year_kpis(spark, root))
+    assert "PushedFilters: [IsNotNull(tahun)]" in text
     assert "ReadSchema: struct<nama_kabupaten_kota:string,jumlah_kasus:int,tahun:int>" in text
 
 
