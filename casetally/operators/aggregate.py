@@ -132,9 +132,9 @@ def facet_totals(df: DataFrame, keys: Sequence[str], facets: Sequence[str], meas
                  materialize: bool = True) -> dict[str | None, DataFrame]:
     """Row counts and totals for ``keys`` alone and for ``keys`` plus each facet, in one scan.
 
-    The groupings run as one grouping-sets aggregate (Expand, then a partial
-    and a final hash aggregate), so the fact rows are read and shuffled once
-    however many breakdowns a report needs. The small aggregated result is
+    The rows are first grouped by all keys and facets together; the grouping
+    sets are then taken from that small result, so fact rows are read once and
+    never copied however many breakdowns a report needs. The result is
     checkpointed to the shared checkpoint folder, so each breakdown reads it
     back instead of rescanning the facts, and the lineage is cut. Returns a
     frame per facet (key ``None`` for ``keys`` alone) with columns
@@ -142,8 +142,8 @@ def facet_totals(df: DataFrame, keys: Sequence[str], facets: Sequence[str], meas
     """
     flags = [F.grouping(f).alias(f"_rolled_{f}") for f in facets]
     sets = [list(keys)] + [[*keys, f] for f in facets]
-    combined = df.groupingSets(sets, *keys, *facets).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(measure).alias("total"), *flags)
+    combined = summarize(df, [*keys, *facets], measure).groupingSets(sets, *keys, *facets).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"), *flags)
     if materialize:
         combined = combined.checkpoint(eager=True)
     out: dict[str | None, DataFrame] = {}

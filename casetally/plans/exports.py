@@ -142,7 +142,7 @@ def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefi
     """
     date = run_date_text(run_date)
     fmt = F.when(F.upper("format_pilih") == "JSON", F.lit("json")).otherwise(F.lit("csv"))
-    chosen = selections(requests, cases).select(
+    chosen = selections(requests, slicing.latest_value(cases, "tahun")).select(
         "request_id", "year", fmt.alias("format"), F.array_sort("names").alias("names"))
     chosen = chosen.withColumn("_selection", F.sha2(F.to_json(F.struct("year", "format", "names")), 256))
 

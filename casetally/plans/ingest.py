@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casetally.sinks.exports import name_partition_folders
 from casetally.sources import case_files
-from casetally.sources.tables import read_table
+from casetally.sources.tables import UPLOADED, read_case_counts, read_table
 from casetally.sources.workspace import fresh_folder
 
 
@@ -57,3 +57,38 @@ def ingest_case_files(spark: SparkSession, root: str, out: str | None = None) ->
 def case_file_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse the uploaded files under ``root``; return the quarantined lines as written."""
     return ingest(spark, read_table(spark, root, "case_files"), out or fresh_folder(spark, "ingest"))[1]
+
+
+def merge_uploads(cases: DataFrame, lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Bring uploaded files into the case table; return (merged cases, uploaded rows without an id) as written.
+
+    Each id keeps one row, whole: the one uploaded last, where a file's rows count as uploaded when the file first
+    arrived and a row without an upload time as the oldest. Between equals the case table's row stays, then the first
+    file name and line win. Rows of the case table without an id are dropped; uploaded ones can't be matched and are
+    set aside under ``path/quarantine``.
+    """
+    spark = cases.sparkSession
+    accepted = case_files.classify_lines(lines).filter(F.col("reason").isNull()).drop("reason", "line")
+    accepted.write.mode("errorifexists").parquet(f"{path}/accepted")
+    accepted = spark.read.schema(accepted.schema).parquet(f"{path}/accepted")
+    unmatched = accepted.filter(F.col("id").isNull())
+    unmatched.write.mode("errorifexists").parquet(f"{path}/quarantine")
+
+    uploads = accepted.withColumnRenamed("received_at", UPLOADED)
+    shared = [(F.col(f.name) if f.name in uploads.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in cases.schema]
+    candidates = cases.withColumns({"_file": F.lit(None).cast("string"), "_line": F.lit(None).cast("int")}).unionByName(
+        uploads.select(*shared, F.col("file_name").alias("_file"), F.col("line_no").cast("int").alias("_line")))
+    age = F.coalesce(-F.unix_micros(UPLOADED), F.lit((1 << 63) - 1))
+    # NULL sorts first, so a row of the case table goes before those of files. An id repeated many times is one row
+    # per task before the shuffle.
+    winner = F.min_by(F.struct(*cases.columns), F.struct(age, "_file", "_line"))
+    merged = candidates.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("_id")).agg(winner.alias("row")).select("row.*")
+    merged.write.mode("errorifexists").parquet(f"{path}/cases")
+    return (spark.read.schema(cases.schema).parquet(f"{path}/cases"),
+            spark.read.schema(unmatched.schema).parquet(f"{path}/quarantine"))
+
+
+def merge_uploads_into_cases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the uploaded files into the case table, one row per id; return the merged table as written."""
+    return merge_uploads(read_case_counts(spark, root), read_table(spark, root, "case_files"),
+                         out or fresh_folder(spark, "merge-uploads"))[0]

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.functions import text
@@ -31,16 +31,15 @@ from casetally.plans.yearly import named
 from casetally.sources.tables import AGE, COUNT, REGION, SEX, YEAR, read_case_counts, read_table
 
 
-def selections(requests: DataFrame, cases: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per request: the year used and the distinct non-NULL names in selection order (plus ``keep`` columns)."""
-    latest = slicing.latest_value(cases, YEAR)
+def selections(requests: DataFrame, latest: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per request: its year or else ``latest``, and the distinct non-NULL names in selection order (plus ``keep`` columns)."""
     listed = F.coalesce(F.col("kota_pilih"), F.array().cast("array<string>"))
     names = F.array_distinct(F.filter(listed, lambda name: name.isNotNull()))
     return requests.select("request_id", F.coalesce(F.col("tahun"), latest).alias("year"),
                            names.alias("names"), "format_pilih", *keep)
 
 
-def selection_id(year, names) -> "F.Column":
+def selection_id(year: Column, names: Column) -> Column:
     """Identifier of a selection: a SHA-256 of its year and its sorted distinct names."""
     return F.sha2(F.to_json(F.struct(year.alias("y"), F.array_sort(names).alias("n"))), 256)
 
@@ -54,21 +53,22 @@ class RequestFacts:
     by_region: DataFrame    # year, region, n_rows, total   (every year, NULL year included)
     by_band: DataFrame | None   # year, region, band, total (repaired bands); None without breakdowns
     by_sex: DataFrame | None    # year, region, sex, total; None without breakdowns
-    sums: DataFrame         # selection, n_rows, total, n_regions: selections whose slice has rows
 
     @classmethod
     def build(cls, requests: DataFrame, cases: DataFrame, breakdowns: bool = True) -> "RequestFacts":
-        """Prepare the requests and the totals; both are checkpointed, so each is computed once per job.
+        """Prepare the requests and the totals; both are checkpointed, so the cases are read once per job.
 
         Without ``breakdowns`` only the per-(year, district) totals are computed
         (enough for headline figures and trends) and the band and sex frames are None.
         """
-        prepared = selections(requests, cases)
+        # Rows without a district count towards the latest year, so they are left out only afterwards.
+        parts = aggregate.facet_totals(cases, [YEAR, REGION], [AGE, SEX] if breakdowns else [], COUNT)
+        prepared = selections(requests, parts[None].select(F.max(YEAR)).scalar())
+        parts = {facet: named(totals) for facet, totals in parts.items()}
         selected = prepared.withColumn("selection", selection_id(F.col("year"), F.col("names"))).checkpoint(
             eager=True)
         distinct = selected.select("selection", "year", "names").dropDuplicates(["selection"])
         picks = distinct.select("selection", "year", F.explode("names").alias("region"))
-        parts = aggregate.facet_totals(named(cases), [YEAR, REGION], [AGE, SEX] if breakdowns else [], COUNT)
         keys = [F.col(YEAR).alias("year"), F.col(REGION).alias("region")]
         by_region = parts[None].select(*keys, "n_rows", "total")
         if breakdowns:
@@ -77,13 +77,17 @@ class RequestFacts:
             by_sex = parts[SEX].select(*keys, F.col(SEX).alias("sex"), "total")
         else:
             by_band = by_sex = None
-        sums = picks.join(by_region, ["year", "region"]).groupBy("selection").agg(
+        return cls(selected, picks, by_region, by_band, by_sex)
+
+    @property
+    def sums(self) -> DataFrame:
+        """Per selection whose slice has rows: ``n_rows``, ``total``, ``n_regions``."""
+        return self.picks.join(self.by_region, ["year", "region"]).groupBy("selection").agg(
             F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"), F.count(F.lit(1)).alias("n_regions"))
-        return cls(selected, picks, by_region, by_band, by_sex, sums)
 
-    def universe_size(self, cases: DataFrame):
+    def universe_size(self) -> Column:
         """Number of distinct non-NULL district names of the whole table, as a scalar subquery."""
-        return cases.select(F.count_distinct(REGION)).scalar()
+        return self.by_region.select(F.count_distinct("region")).scalar()
 
     def per_request(self, per_selection: DataFrame) -> DataFrame:
         """Attach per-selection rows to every request holding that selection."""
@@ -97,12 +101,15 @@ def region_labels_of(selected: DataFrame, universe_size) -> DataFrame:
                            aggregate.members_label(names, universe_size).alias("label"))
 
 
-def kpis_of(facts: RequestFacts, cases: DataFrame) -> DataFrame:
+def kpis_of(facts: RequestFacts) -> DataFrame:
     """Per request: year used, rows, total cases, districts with rows, and the district label."""
-    names = F.col("names")
-    label = aggregate.members_label(names, facts.universe_size(cases)).alias("region_label")
+    return _kpis_with_selection(facts).drop("selection")
+
+
+def _kpis_with_selection(facts: RequestFacts) -> DataFrame:
+    label = aggregate.members_label(F.col("names"), facts.universe_size()).alias("region_label")
     out = facts.selected.select("request_id", "year", "selection", label).join(facts.sums, "selection", "left")
-    return out.select("request_id", "year",
+    return out.select("selection", "request_id", "year",
                       F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                       F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
                       F.coalesce("n_regions", F.lit(0)).cast("bigint").alias("n_regions"),
@@ -166,7 +173,7 @@ def insights_of(facts: RequestFacts) -> DataFrame:
         "peak_year", "peak_total", "prev_year", "prev_total", "change_pct")
 
 
-def answers_of(facts: RequestFacts, cases: DataFrame) -> DataFrame:
+def answers_of(facts: RequestFacts) -> DataFrame:
     """Per request: headline figures, district label and the three captions the dashboard shows."""
     insight = _selection_insights(facts)
     captions = insight.select(
@@ -176,61 +183,57 @@ def answers_of(facts: RequestFacts, cases: DataFrame) -> DataFrame:
         text.winner_caption(F.col("sex_total"), F.col("sex_pct")).alias("sex_caption"),
         "peak_year",
         text.peak_caption(F.col("peak_total"), F.col("change_pct"), F.col("prev_total")).alias("peak_caption"))
-    kpis = kpis_of(facts, cases).join(facts.selected.select("request_id", "selection"), "request_id")
-    out = kpis.join(captions, "selection", "left")
+    out = _kpis_with_selection(facts).join(captions, "selection", "left")
     return out.select("request_id", "year", "n_rows", "total", "n_regions", "region_label", "dominant_age",
                       "age_caption", "dominant_sex", "sex_caption", "peak_year", "peak_caption")
 
 
-def _inputs(spark: SparkSession, root: str, breakdowns: bool = True) -> tuple[RequestFacts, DataFrame]:
-    cases = read_case_counts(spark, root)
-    return RequestFacts.build(read_table(spark, root, "dashboard_requests"), cases, breakdowns), cases
+def _facts(spark: SparkSession, root: str, breakdowns: bool = True) -> RequestFacts:
+    return RequestFacts.build(read_table(spark, root, "dashboard_requests"), read_case_counts(spark, root), breakdowns)
 
 
 def request_region_labels(spark: SparkSession, root: str) -> DataFrame:
     """Describe each request's district selection: all, up to three names, or three and a count."""
     cases = read_case_counts(spark, root)
-    selected = selections(read_table(spark, root, "dashboard_requests"), cases)
+    selected = selections(read_table(spark, root, "dashboard_requests"), slicing.latest_value(cases, YEAR))
     return region_labels_of(selected, cases.select(F.count_distinct(REGION)).scalar())
 
 
 def request_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures of every request's slice."""
-    facts, cases = _inputs(spark, root, breakdowns=False)
-    return kpis_of(facts, cases)
+    return kpis_of(_facts(spark, root, breakdowns=False))
 
 
 def request_age_breakdowns(spark: SparkSession, root: str) -> DataFrame:
     """Band totals and shares of every non-empty request slice, in display order."""
-    return age_breakdowns_of(_inputs(spark, root)[0])
+    return age_breakdowns_of(_facts(spark, root))
 
 
 def request_sex_breakdowns(spark: SparkSession, root: str) -> DataFrame:
     """Sex totals and shares of every non-empty request slice."""
-    return sex_breakdowns_of(_inputs(spark, root)[0])
+    return sex_breakdowns_of(_facts(spark, root))
 
 
 def request_trends(spark: SparkSession, root: str) -> DataFrame:
     """Yearly totals over each non-empty request's districts."""
-    return trends_of(_inputs(spark, root, breakdowns=False)[0])
+    return trends_of(_facts(spark, root, breakdowns=False))
 
 
 def request_insights(spark: SparkSession, root: str) -> DataFrame:
     """Dominant band, dominant sex and peak year of every non-empty request."""
-    return insights_of(_inputs(spark, root)[0])
+    return insights_of(_facts(spark, root))
 
 
 def answer_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every request answered in one job: figures, label and captions."""
-    facts, cases = _inputs(spark, root)
-    return answers_of(facts, cases)
+    return answers_of(_facts(spark, root))
 
 
 def session_summary_of(requests: DataFrame, cases: DataFrame, districts: DataFrame) -> DataFrame:
     """Per browser session: requests, first and last request time, requests for every district of the reference list,
     distinct years used (a NULL year counts as the latest), and the most used download format
     (ties to the alphabetically first)."""
-    selected = selections(requests, cases, keep=("session_id", "requested_at"))
+    selected = selections(requests, slicing.latest_value(cases, YEAR), keep=("session_id", "requested_at"))
     universe = districts.select(F.collect_set(REGION)).scalar()
     every = F.when(F.size(F.array_except(universe, "names")) == 0, F.lit(1)).otherwise(F.lit(0))
     sessions = selected.groupBy("session_id").agg(

@@ -101,7 +101,7 @@ def headers(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty data line of every file's first delivery, parsed and classified.
 
-    Columns: ``file_name, line_no, reason`` (NULL when accepted), ``line`` (the
+    Columns: ``file_name, line_no, received_at, reason`` (NULL when accepted), ``line`` (the
     text of rejected lines), then the typed case columns. The typed columns
     are only meaningful for accepted lines; ``accepted_rows`` and
     ``rejected_lines`` select the two outputs.
@@ -117,11 +117,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     shaped = F.col("header_ok") & well_formed(F.col("line")) & (F.size(fields) == F.size("header"))
     # Field by column name; only built for lines whose header is valid (names known, each once).
     by_name = F.when(shaped, F.map_from_arrays(F.col("header"), fields))
-    parsed = joined.select("file_name", "line_no", "line", F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
+    parsed = joined.select("file_name", "line_no", "received_at", "line", F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
                            shaped.alias("shaped"), by_name.alias("by_name"))
     # Each column's text, then its typed value, as columns of their own: the integer check and the
     # output both read them instead of repeating the lookup and the cast.
-    raw = parsed.select("file_name", "line_no", "line", "header_ok", "shaped",
+    raw = parsed.select("file_name", "line_no", "received_at", "line", "header_ok", "shaped",
                         *[F.col("by_name")[name].alias(name) for name, _ in CASE_FILE_COLUMNS])
     integers = [name for name, kind in CASE_FILE_COLUMNS if kind != "string"]
     typed = raw.select("*", *[F.col(name).try_cast(kind).alias("_typed_" + name)
@@ -135,7 +135,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(~F.col("header_ok"), F.lit("bad_header"))
               .when(~F.coalesce(F.col("shaped"), F.lit(False)), F.lit("field_count"))
               .when(~integers_ok, F.lit("bad_integer")))
-    classified = typed.select("file_name", "line_no", reason.alias("reason"), "line", *values)
+    classified = typed.select("file_name", "line_no", "received_at", reason.alias("reason"), "line", *values)
     return classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 

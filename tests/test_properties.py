@@ -81,7 +81,7 @@ def test_approximate_district_counts_within_five_percent(cases):
 def test_request_answers_equal_single_slices(spark, root, cases):
     reqs = read_table(spark, root, "dashboard_requests")
     facts = requests.RequestFacts.build(reqs, cases)
-    answers = {r.request_id: r for r in requests.kpis_of(facts, cases).collect()}
+    answers = {r.request_id: r for r in requests.kpis_of(facts).collect()}
     for req in reqs.orderBy("request_id").limit(8).collect():
         year = answers[req.request_id].year
         names = sorted({n for n in req.kota_pilih if n is not None})

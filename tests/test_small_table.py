@@ -119,7 +119,7 @@ def facts(spark, cases):
 
 def test_request_labels_and_kpis(facts, cases):
     kpis = {r.request_id: (r.year, r.n_rows, r.total, r.n_regions, r.region_label)
-            for r in requests.kpis_of(facts, cases).collect()}
+            for r in requests.kpis_of(facts).collect()}
     assert kpis[1] == (2023, 3, 80, 3, "Semua Kota/Kabupaten")
     assert kpis[2] == (2022, 5, 80, 3, "KOTA A, KOTA B, KOTA C dan 1 lainnya")
     assert kpis[3] == (2022, 3, 75, 2, "KOTA A, KOTA B")
@@ -142,7 +142,7 @@ def test_request_trend_ignores_selected_year(facts):
 
 
 def test_request_answers(facts, cases):
-    answers = {r.request_id: r for r in requests.answers_of(facts, cases).collect()}
+    answers = {r.request_id: r for r in requests.answers_of(facts).collect()}
     assert answers[2].dominant_age == "5-14" and answers[2].age_caption == "35 kasus (43.8% dari total)"
     assert answers[2].peak_caption == "80 kasus — 100.0% naik dari 40"
     assert answers[4].dominant_age is None and answers[4].peak_caption is None
@@ -152,7 +152,7 @@ def test_request_answers(facts, cases):
 def test_identical_selections_share_answers(facts, cases):
     selection = {r.request_id: r.selection for r in facts.selected.collect()}
     assert selection[3] == selection[7] != selection[2]
-    answers = {r.request_id: tuple(r)[1:] for r in requests.answers_of(facts, cases).collect()}
+    answers = {r.request_id: tuple(r)[1:] for r in requests.answers_of(facts).collect()}
     assert answers[3][:4] == answers[7][:4] and answers[3][5:] == answers[7][5:]
     assert answers[3][4] == "KOTA A, KOTA B" and answers[7][4] == "KOTA B, KOTA A"
     ages = sorted((r.band, r.total) for r in requests.age_breakdowns_of(facts).collect() if r.request_id == 7)
