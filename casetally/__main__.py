@@ -1,6 +1,7 @@
 """Run one casetally job over a folder of tables and write its result.
 
     python -m casetally JOB TABLES_ROOT OUTPUT [--format parquet|csv|json] [--master local[*]]
+    python -m casetally dashboard_for_selection TABLES_ROOT OUTPUT [--year YEAR] [--district NAME ...]
     python -m casetally --list
 
 The job's result is written by the executors to OUTPUT (nothing is collected
@@ -21,17 +22,18 @@ JOB_MODULES = (yearly, regional, requests, dashboard, quality, canonical, export
 
 
 def jobs() -> dict:
-    """Every job of the plan modules: public functions taking (spark, root)."""
+    """Every job of the plan modules: public functions taking (spark, root) and returning a DataFrame."""
     found = {}
     for module in JOB_MODULES:
         for name, fn in vars(module).items():
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", None) is None:
                 continue
             try:
-                params = list(inspect.signature(fn).parameters)
+                signature = inspect.signature(fn)
             except (TypeError, ValueError):
                 continue
-            if params[:2] == ["spark", "root"] and fn.__module__ == module.__name__:
+            takes_root = list(signature.parameters)[:2] == ["spark", "root"]
+            if takes_root and signature.return_annotation == "DataFrame" and fn.__module__ == module.__name__:
                 found[name] = fn
     return found
 
@@ -44,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     parser.add_argument("--master", default=None)
+    parser.add_argument("--year", type=int, help="year of a single selection")
+    parser.add_argument("--district", action="append", dest="regions", help="district of a single selection; may be repeated")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -54,8 +58,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.root or not args.output:
         parser.error(f"unknown job {args.job!r} or missing paths; see --list")
+    selection = {name: value for name in ("year", "regions") if (value := getattr(args, name)) is not None}
+    if selection.keys() - inspect.signature(available[args.job]).parameters.keys():
+        parser.error(f"{args.job} doesn't take a year or districts")
     spark = build_session(master=args.master)
-    result = available[args.job](spark, args.root)
+    result = available[args.job](spark, args.root, **selection)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", "true").csv(args.output)
