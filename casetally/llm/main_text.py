@@ -4,7 +4,9 @@ A page's text nodes are grouped by their path of block elements from the root. A
 punctuated runs of text; menus and notices hold many short ones. Each path's text per node is raised by
 its punctuation, smoothed over the paths close to it in the tree (so that headings and short list items
 profit from the paragraphs beside them), and the paths that reach a share of the page's best are kept.
-Elements that never hold an article, by tag or by the words of their class, id or role, are left out first.
+Elements that never hold an article are left out first, by tag or by the words of their class, id or role. Those
+words count only for elements without an article and most of the page's text, as layouts name wrappers after what
+stands beside the text.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +28,8 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|textarea|template|noscript|iframe|svg|title)\b.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^"'>])*+)(?:>|\Z)
     |<[!?/][^>]*(?:>|\Z)""", re.IGNORECASE | re.DOTALL | re.VERBOSE)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
+#: Any attribute with its whole value, so that names are never looked for inside values.
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|[^\s"'>]+))?""")
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？]")
 #: Elements that break text into blocks and make up the path.
@@ -35,43 +39,116 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 #: Elements that have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: A new one of these ends an open one that nothing but inline elements separates from it.
-SELF_ENDING = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+SELF_ENDING = {"head": BLOCKS, "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 #: Elements that hold no article text.
-BOILERPLATE = frozenset("head nav aside footer form menu dialog button select fieldset".split())
-#: Words of a class, id or role that mark what surrounds an article.
+BOILERPLATE = frozenset("head nav aside footer menu dialog button select".split())
+#: Elements that usually hold none, though some sites put the whole page into one.
+FORMS = frozenset({"form", "fieldset"})
+#: Words of a class, id or role that mark what surrounds an article. "widget" isn't one: page builders call every part so.
 SURROUNDINGS = frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation
     newsletter notice notices pager pagination popup promo promotion related reply replies search share sharing sidebar signup
-    skip social sponsor sponsored subscribe subscription toolbar widget""".split())
+    skip social sponsor sponsored subscribe subscription toolbar""".split())
 
 
-def _is_surrounding(tag: str, attributes: str, inside_article: bool) -> bool:
+#: Characters that an advert or a notice hardly ever has.
+LONG_TEXT = 500
+#: A class that starts with one of these tells what is beside the element, as in has-sidebar.
+BESIDE = frozenset("has no with without".split())
+
+
+class Block(NamedTuple):
+    """A run of text, its path of tags, and the number of the element that it stands in."""
+
+    path: tuple[str, ...]
+    text: str
+    element: int
+
+
+class Elements:
+    """The block elements of a page in order of their start; number 0 is the page itself."""
+
+    def __init__(self) -> None:
+        self.tags, self.parents, self.named = [""], [0], [False]
+
+    def add(self, tag: str, parent: int, named: bool) -> int:
+        self.tags.append(tag)
+        self.parents.append(parent)
+        self.named.append(named)
+        return len(self.tags) - 1
+
+    def surroundings(self, blocks: list[Block]) -> list[bool]:
+        """Which elements are named as surroundings, or lie in one that is, and hold neither an article nor most of the text.
+
+        An article counts if it has half the text of the page's longest: teasers and comments are often marked as articles too.
+        Most of the text counts beside an article only if that is a mere teaser to it, as an advert can be longer than a short article.
+        """
+        sizes, marked = [0] * len(self.tags), [0] * len(self.tags)  # characters, and those of them in an article or main element
+        in_article = [False] * len(self.tags)
+        for i, tag in enumerate(self.tags):
+            in_article[i] = in_article[self.parents[i]] or tag in ("article", "main")
+        for block in blocks:
+            sizes[block.element] += len(block.text)
+            marked[block.element] += len(block.text) * in_article[block.element]
+        for i in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[i]] += sizes[i]
+            marked[self.parents[i]] += marked[i]
+        longest = max((size for tag, size in zip(self.tags, sizes) if tag == "article"), default=0)
+
+        def is_spared(i: int) -> bool:
+            if sizes[i] and (self.tags[i] == "main" or self.tags[i] == "article" and 2 * sizes[i] >= longest):
+                return True
+            beside = marked[0] - marked[i]
+            return 2 * sizes[i] > sizes[0] and (not beside or sizes[i] >= max(LONG_TEXT, 5 * beside))
+
+        spared = [is_spared(i) for i in range(len(sizes))]
+        for i in range(len(sizes) - 1, 0, -1):
+            spared[self.parents[i]] |= spared[i]
+        out = [False] * len(sizes)
+        for i in range(1, len(sizes)):
+            out[i] = out[self.parents[i]] or self.named[i] and not spared[i]
+        return out
+
+
+def _is_hidden(tag: str, attributes: dict[str, str], inside_article: bool) -> bool:
     if tag in BOILERPLATE or tag == "header" and not inside_article:
         return True
-    for name, value in ATTRIBUTE.findall(attributes):
-        if name.lower() == "hidden" or name.lower() == "aria-hidden" and "true" in value.lower():
-            return True
-        if tag not in ("html", "body", "article", "main") and any(w.lower() in SURROUNDINGS for w in WORDS.findall(value)):
+    return tag not in ("html", "body") and ("hidden" in attributes or "true" in attributes.get("aria-hidden", "").lower())
+
+
+def _is_named_surrounding(tag: str, attributes: dict[str, str]) -> bool:
+    if tag in FORMS:
+        return True
+    if tag in ("html", "body", "article", "main"):
+        return False
+    for name in " ".join(attributes.get(a, "").strip("\"'") for a in ("class", "id", "role")).split():
+        words = [w.lower() for w in WORDS.findall(name)]
+        if words and words[0] not in BESIDE and not SURROUNDINGS.isdisjoint(words):
             return True
     return False
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """The page's blocks of text in order, each with its path; surroundings are left out."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
+def text_blocks(page: str) -> tuple[list[Block], Elements]:
+    """The page's blocks of text in order, without surroundings, and its elements.
+
+    If nothing but named surroundings has text, theirs is returned.
+    """
+    blocks: list[Block] = []
+    elements = Elements()
     path: list[str] = []
-    hidden_from: int | None = None  # depth of the outermost surrounding element that is open
+    numbers = [0]  # of the page and the elements in path
+    hidden_from: int | None = None  # depth of the outermost hidden element that is open
     pieces: list[str] = []
 
     def finish() -> None:
         if text := " ".join(html.unescape("".join(pieces)).split()):
-            blocks.append((tuple(path), text))
+            blocks.append(Block(tuple(path), text, numbers[-1]))
         pieces.clear()
 
     def leave(depth: int) -> None:
         nonlocal hidden_from
         finish()
-        del path[depth:]
+        del path[depth:], numbers[depth + 1:]
         if hidden_from is not None and hidden_from >= depth:
             hidden_from = None
 
@@ -93,13 +170,20 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             leave(len(path) - 1)
         finish()
         if tag not in VOID:
-            if hidden_from is None and _is_surrounding(tag, found["attributes"], "article" in path or "main" in path):
-                hidden_from = len(path)
+            named = False
+            if hidden_from is None:
+                # Of an attribute given twice, browsers take the first.
+                attributes = {name.lower(): value for name, value in reversed(ATTRIBUTE.findall(found["attributes"]))}
+                if _is_hidden(tag, attributes, "article" in path or "main" in path):
+                    hidden_from = len(path)
+                named = _is_named_surrounding(tag, attributes)
             path.append(tag)
+            numbers.append(elements.add(tag, numbers[-1], named))
     if hidden_from is None:
         pieces.append(page[end:])
     finish()
-    return blocks
+    left_out = elements.surroundings(blocks)
+    return [b for b in blocks if not left_out[b.element]] or blocks, elements
 
 
 def _steps_between(a: tuple[str, ...], b: tuple[str, ...]) -> int:
@@ -117,9 +201,9 @@ def main_text(page: str | None, share: float = 0.2, spread: float = 2.0) -> str:
     ``share`` of the best path's value is what a path must reach; ``spread`` is how far, in steps through the tree,
     a path's value reaches others.
     """
-    blocks = text_blocks(page or "")
+    blocks, _ = text_blocks(page or "")
     totals: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text in blocks:
+    for path, text, _ in blocks:
         total = totals[path]
         total[0] += len(text)
         total[1] += len(PUNCTUATION.findall(text))
@@ -130,7 +214,7 @@ def main_text(page: str | None, share: float = 0.2, spread: float = 2.0) -> str:
         near = {other: math.exp(-_steps_between(path, other) ** 2 / (2 * spread ** 2)) for other in values}
         smooth[path] = max(values[path], sum(w * values[other] for other, w in near.items()) / sum(near.values()))
     least = share * max(smooth.values(), default=0)
-    return " ".join(text for path, text in blocks if smooth[path] >= least)
+    return " ".join(text for path, text, _ in blocks if smooth[path] >= least)
 
 
 def extract_main_text(pages: DataFrame, keep: list[str], page: str = "html") -> DataFrame:

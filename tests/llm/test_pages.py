@@ -1,5 +1,7 @@
 """URL decisions over links, and main text of differently built pages; all pages are made up for the tests."""
 
+import pytest
+
 from casetally.llm import main_text, urls
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"}
@@ -36,6 +38,31 @@ def test_surroundings_are_left_out():
     assert main_text.main_text(page) == " ".join(f"Head & line First bold text, {LONG} Second. One, two".split())
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="content has-sidebar"', 'div class="layout sidebar-right"', 'div class="elementor-widget elementor-widget-text-editor"',
+    'div style="overflow:hidden"', "div data-state='hidden' title=\"class=ad\"", 'form id="page"'])
+def test_wrappers_named_after_what_is_beside_the_text(wrapper):
+    text = " ".join(f"{LONG} {LONG}".split())
+    end = wrapper.split()[0]
+    for inner in (f"<article><p>{LONG}<p>{LONG}</article>", f"<div><p>{LONG}<p>{LONG}</div>"):
+        page = f"<html><head><title>Title</title><body style='overflow:hidden'><{wrapper}>{inner}<div class=sidebar><p>{LONG}</div></{end}><div hidden><p>{LONG}</div>"
+        assert main_text.main_text(page) == text
+
+
+def test_parts_that_are_all_named_as_surroundings_are_kept_if_nothing_else_has_text():
+    assert main_text.main_text(f"<div class=promo>{LONG}</div><div class=social>{LONG}</div>") == " ".join(f"{LONG} {LONG}".split())
+
+
+def test_comments_marked_as_articles_are_left_out():
+    comments = f"<ol class=comment-list><li><article><p>{LONG}</p></article></li></ol>"
+    assert main_text.main_text(f"<article><p>{LONG * 3}</p></article>{comments}") == " ".join((LONG * 3).split())
+
+
+def test_most_of_the_text_beside_an_article():
+    assert main_text.main_text(f"<div class=ad>{LONG}</div><article><p>Short, but whole.</article>") == "Short, but whole."
+    assert main_text.main_text(f"<div class=social-story><p>{LONG * 3}</div><article>Next story</article>").startswith(" ".join((LONG * 3).split()))
+
+
 def test_menus_without_a_name_lose_to_the_text():
     links = "".join(f"<tr><td><a href=/{i}>Link {i}</a></td></tr>" for i in range(40))
     assert main_text.main_text(f"<body><div><div><table>{links}</table></div></div><div><p>{LONG}</p><p>{LONG}</p></div>") == " ".join(f"{LONG} {LONG}".split())
