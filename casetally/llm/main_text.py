@@ -3,7 +3,8 @@
 A page's text nodes are grouped by their path of block elements from the root. Article paths hold long,
 punctuated runs of text; menus and notices hold many short ones. Each path's text per node is raised by
 its punctuation, smoothed over the paths close to it in the tree (so that headings and short list items
-profit from the paragraphs beside them), and the paths that reach a share of the page's best are kept.
+profit from the paragraphs beside them), and the paths that reach a share of the page's best are kept. So is all
+else in the containers that hold most of their text: an article's lists and tables are short, but part of it.
 Elements that never hold an article are left out first, by tag or by the words of their class, id or role. Those
 words count only for elements without an article and most of the page's text, as layouts name wrappers after what
 stands beside the text.
@@ -44,6 +45,9 @@ SELF_ENDING = {"head": BLOCKS, "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "d
 BOILERPLATE = frozenset("head nav aside footer menu dialog button select".split())
 #: Elements that usually hold none, though some sites put the whole page into one.
 FORMS = frozenset({"form", "fieldset"})
+#: Elements that are parts of a text; what holds them is its container. A table's cell may be one, as in pages laid out by tables.
+PARTS = frozenset("""address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary table tbody
+    tfoot thead tr ul""".split())
 #: Words of a class, id or role that mark what surrounds an article. "widget" isn't one: page builders call every part so.
 SURROUNDINGS = frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation
@@ -109,6 +113,28 @@ class Elements:
             out[i] = out[self.parents[i]] or self.named[i] and not spared[i]
         return out
 
+    def in_containers(self, kept: list[Block], share: float) -> list[bool]:
+        """Which elements lie in a container of the text: one with ``share`` of the ``kept`` text that the fullest one has.
+
+        A container in an article or main element stands for that whole element.
+        """
+        held: dict[int, int] = defaultdict(int)
+        for block in kept:
+            at = block.element
+            while self.tags[at] in PARTS:
+                at = self.parents[at]
+            held[at] += len(block.text)
+        around = [0] * len(self.tags)  # the outermost article around each element, or else the outermost main element
+        for i, tag in enumerate(self.tags):
+            above = around[self.parents[i]]
+            around[i] = i if tag == "article" and self.tags[above] != "article" or tag == "main" and not above else above
+        least = share * max(held.values(), default=0)
+        containers = {around[i] or i for i, chars in held.items() if chars >= least}
+        inside = [False] * len(self.tags)
+        for i in range(len(inside)):
+            inside[i] = i in containers or inside[self.parents[i]]
+        return inside
+
 
 def _is_hidden(tag: str, attributes: dict[str, str], inside_article: bool) -> bool:
     if tag in BOILERPLATE or tag == "header" and not inside_article:
@@ -198,10 +224,10 @@ def _steps_between(a: tuple[str, ...], b: tuple[str, ...]) -> int:
 def main_text(page: str | None, share: float = 0.2, spread: float = 2.0) -> str:
     """The page's main text: kept blocks in page order, joined by one space; empty for null or textless pages.
 
-    ``share`` of the best path's value is what a path must reach; ``spread`` is how far, in steps through the tree,
+    ``share`` of the best path's value is what a path must reach, and of the fullest container's text a container; ``spread`` is how far, in steps through the tree,
     a path's value reaches others.
     """
-    blocks, _ = text_blocks(page or "")
+    blocks, elements = text_blocks(page or "")
     totals: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for path, text, _ in blocks:
         total = totals[path]
@@ -214,7 +240,8 @@ def main_text(page: str | None, share: float = 0.2, spread: float = 2.0) -> str:
         near = {other: math.exp(-_steps_between(path, other) ** 2 / (2 * spread ** 2)) for other in values}
         smooth[path] = max(values[path], sum(w * values[other] for other, w in near.items()) / sum(near.values()))
     least = share * max(smooth.values(), default=0)
-    return " ".join(text for path, text, _ in blocks if smooth[path] >= least)
+    inside = elements.in_containers([b for b in blocks if smooth[b.path] >= least], share)
+    return " ".join(b.text for b in blocks if smooth[b.path] >= least or inside[b.element])
 
 
 def extract_main_text(pages: DataFrame, keep: list[str], page: str = "html") -> DataFrame:

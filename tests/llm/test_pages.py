@@ -1,5 +1,7 @@
 """URL decisions over links, and main text of differently built pages; all pages are made up for the tests."""
 
+import re
+
 import pytest
 
 from casetally.llm import main_text, urls
@@ -63,6 +65,18 @@ def test_most_of_the_text_beside_an_article():
     assert main_text.main_text(f"<div class=social-story><p>{LONG * 3}</div><article>Next story</article>").startswith(" ".join((LONG * 3).split()))
 
 
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<div>", "</div>"), ("<main><div>", "</div></main>"), ("<table><tr><td>", "</table>")])
+def test_lists_tables_and_headings_of_an_article_are_kept(start, end):
+    items = "".join(f"<li>Item {i}" for i in range(10))
+    rows = "".join(f"<tr><th>Row {i}<td>{i}" for i in range(5))
+    paragraphs = f"<p>{LONG}" * 4
+    article = f"""<h1>Title</h1>{paragraphs}<h2>Part</h2>{paragraphs}<ul>{items}</ul><h3>Smaller part</h3>{paragraphs}
+      <figure><table><caption>Counts</caption>{rows}</table></figure><dl><dt>Term<dd>Meaning</dl><pre>x = 1</pre>"""
+    menu = "".join(f"<div><a href=/{i}>Link {i}</a></div>" for i in range(40))
+    whole = " ".join(re.sub("<[^>]*>", " ", article).split())
+    assert main_text.main_text(f"<body><div><div><div>{menu}</div></div></div>{start}{article}{end}<footer>End</footer>") == whole
+
+
 def test_menus_without_a_name_lose_to_the_text():
     links = "".join(f"<tr><td><a href=/{i}>Link {i}</a></td></tr>" for i in range(40))
     assert main_text.main_text(f"<body><div><div><table>{links}</table></div></div><div><p>{LONG}</p><p>{LONG}</p></div>") == " ".join(f"{LONG} {LONG}".split())
