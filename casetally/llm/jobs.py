@@ -31,7 +31,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of every document and whether it is fit for training, by fixed limits and learned rules."""
     judged = rules.judge_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = rules.is_short() | rules.mostly_repeats()
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.col("rule").isNull()).alias("kept"), "rule")
 

@@ -179,6 +179,16 @@ def first_rule(rules: list[Rule]) -> Column:
     return found
 
 
+def is_short() -> Column:
+    """Whether a text has fewer than 50 words, by the counts of ``with_measures``."""
+    return F.col("n_words") < 50
+
+
+def mostly_repeats() -> Column:
+    """Whether over half of a text's words lie in repeats, by the counts of ``with_measures``."""
+    return 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality") -> DataFrame:
     """Learn rules from ``labels`` (``label`` 0: bad) and judge every row of ``docs``.
 
