@@ -189,12 +189,13 @@ def mostly_repeats() -> Column:
     return 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality") -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "quality",
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Learn rules from ``labels`` (``label`` 0: bad) and judge every row of ``docs``.
 
-    Returns ``key``, the counts of ``with_measures``, and ``rule``, the rule that rejects the row (null: none does).
+    Returns ``key``, the columns ``keep``, the counts of ``with_measures``, and ``rule``, the rule that rejects the row (null: none does).
     """
-    measured = settled(with_measures(docs.select(key, F.col(text).alias("_text")), "_text").drop("_text"))
+    measured = settled(with_measures(docs.select(key, *keep, F.col(text).alias("_text")), "_text").drop("_text"))
     bad = labels.select(F.col(key), (F.col(label) == 0).alias("_label")).where("_label is not null").dropDuplicates([key])
     rules = learn_rules(measured.join(bad, key), "_label", key=key)
     return measured.withColumn("rule", first_rule(rules)).drop(*MEASURES)
