@@ -14,10 +14,11 @@ from casetally.llm.components import connected_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-#: The address in a canonical link (either order of attributes) and in an immediate redirect.
+#: The address in a canonical link and in a redirect, each in either order of attributes.
 LINKS = (r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""",
          r"""(?i)<link\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)["']?[^>]*\brel\s*=\s*["']?canonical\b""",
-         r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*\burl\s*=\s*["']?([^"'\s>]+)""")
+         r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*\burl\s*=\s*["']?([^"'\s>]+)""",
+         r"""(?i)<meta\b[^>]*\burl\s*=\s*["']?([^"'\s>]+)[^>]*\bhttp-equiv\s*=\s*["']?refresh\b""")
 
 
 def host_of(url: Column) -> Column:
@@ -49,15 +50,28 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def resolved(target: Column, source: Column) -> Column:
+    """The URL that a link's ``target`` means on the page ``source``; null for a relative one on a page without a host."""
+    site = F.regexp_extract(source, r"(?s)^(.*?://[^/?#]*)", 1)
+    own, path = path_of(source), F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    folder = F.when(own == "", F.lit("/")).otherwise(F.regexp_extract(own, r"(?s)^(.*/)", 1))
+    full = F.when(path == "", own).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    # A last . or .. names a folder.
+    parts = F.split(F.regexp_replace(full, r"(/\.\.?)$", "$1/"), "/")
+    step = lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(
+        part == ".", done).otherwise(F.concat(done, F.array(part)))
+    plain = F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")
+    return F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target).when(
+        site != "", F.concat(site, plain, F.regexp_extract(target, r"(?s)^[^?#]*(.*)", 1)))
+
+
 def links_in_pages(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """``source`` and ``target`` URLs of the canonical links and redirects in the pages' markup."""
     targets = F.array(*[F.regexp_extract(F.col(page), pattern, 1) for pattern in LINKS])
     found = pages.select(F.col(url).alias("source"), F.explode(F.array_distinct(targets)).alias("target"))
-    target = F.regexp_replace("target", "&amp;", "&")
-    site = F.regexp_extract("source", r"(?s)^(.*?://[^/?#]*)", 1)
-    target = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(
-        target.startswith("/"), F.concat(site, target)).otherwise(target)
-    return found.where("target <> ''").select("source", target.alias("target"))
+    found = found.where("target <> '' and not startswith(target, '#')")
+    # Resolved after the filter, as few pages hold a link.
+    return found.select("source", resolved(F.regexp_replace("target", "&amp;", "&"), F.col("source")).alias("target"))
 
 
 def judge_urls(urls: DataFrame, links: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:

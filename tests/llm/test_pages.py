@@ -23,6 +23,16 @@ def test_decisions_follow_redirects_and_canonical_links(spark):
                    (6, None, "allow"), (7, None, "allow"), (8, None, "allow"), (9, None, "allow")]
 
 
+def test_relative_links_and_redirects_in_either_order(spark):
+    links = [("http://a.org/x/y/1?q=2", '<meta content="0; url=http://x.net/1" http-equiv="refresh">', "http://x.net/1"),
+             ("http://a.org/x/y/1?q=2", "<link rel=canonical href=page.html?a=1&amp;b=2>", "http://a.org/x/y/page.html?a=1&b=2"),
+             ("http://a.org/x/y/1", "<link rel=canonical href=../z>", "http://a.org/x/z"), ("http://a.org/x/y/1", "<link rel=canonical href=./../../../..>", "http://a.org/"),
+             ("http://a.org", "<link rel=canonical href=z>", "http://a.org/z"), ("http://a.org/x?q=1", "<link rel=canonical href='?q=2'>", "http://a.org/x?q=2"),
+             ("http://a.org/x", "<link rel=canonical href=/y/>", "http://a.org/y/"), ("no address", "<link rel=canonical href=z?http://x.net>", None)]
+    found = urls.links_in_pages(spark.createDataFrame([(s, h) for s, h, _ in links], "url string, html string")).collect()
+    assert sorted(map(str, found)) == sorted(str(type(found[0])(source=s, target=t)) for s, _, t in links)
+
+
 def test_long_chains_and_large_stars_are_one_component(spark):
     edges = [(i, i + 1) for i in range(60)] + [(1000, 1000 + i) for i in range(300)] + [(7, 7), (5000, 5000), (None, 3)]
     found = {r.node: r.component for r in urls.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
