@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.batches import bounded_slices, settled
+from casetally.llm.batches import bounded_slices, fresh_table, settled
 from casetally.llm.tokens import encoder_for, tokenizer_json
 
 #: Pieces packed together in one task.
@@ -183,9 +183,10 @@ def pack(pieces: DataFrame, size: int = 2048, block_rows: int = BLOCK_ROWS, loos
 
     Blocks hold about ``block_rows`` rows whatever the input's size. Sequences with more than the share ``loose`` of
     their tokens free are packed again with those of other blocks until one block holds them all or a round
-    saves nothing. Rows may repeat; an empty table gives an empty result.
+    saves nothing. Rows may repeat; an empty table gives an empty result. The rows are written once, as Parquet; only
+    their numbers and lengths take part in the packing.
     """
-    rows = settled(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    rows = fresh_table(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     todo = rows.select("_row", F.col("length").cast("int").alias("_length"))
     done: list[DataFrame] = []
     count, level = todo.count(), 0

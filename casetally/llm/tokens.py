@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 
 from casetally.llm.batches import bounded_slices, ragged_positions
 
-#: Distinct pieces of text whose ids a task remembers at a time.
-REMEMBERED = 1_000_000
+#: Memory that a worker spends on pieces whose ids it remembers, and what each takes beside its letters and ids.
+REMEMBERED_BYTES, ENTRY_BYTES = 64 << 20, 180
 #: A Latin-1 word, then symbols other than the apostrophe, which starts contractions; either may be missing.
 WORD_AND_SYMBOLS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
@@ -44,7 +44,7 @@ def tokenizer_json(path: str | None = None) -> str:
 class PieceEncoder:
     """Token ids of many texts at once, remembering those of the pieces it has met."""
 
-    def __init__(self, content: str):
+    def __init__(self, content: str, most_bytes: int = REMEMBERED_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -53,49 +53,46 @@ class PieceEncoder:
         # How the model writes each letter's bytes, as the tokenizer itself states it.
         self.spelling = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))[0][0]
                          for c in range(0xDF, 0x100) if chr(c).isalpha()}
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {"": []}
-        self.sizes, self.flat = array("i"), array("I")
+        self.most_bytes, self.held = most_bytes, 0
+        # Pieces met again move from the older half to the newer one; the others are forgotten with their half.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _encode(self, piece: str) -> bytes:
+        """The piece's ids as 32-bit numbers."""
+        plain = WORD_AND_SYMBOLS.fullmatch(piece)
+        if plain is None:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        elif (word := plain[1].lower()) != piece and plain[2] != piece:
+            return self._ids(word) + self._ids(plain[2])
+        else:
+            # The model alone splits one lower-case word or run of symbols as the whole tokenizer does, much sooner.
+            ids = [t.id for t in self.model.tokenize(piece if piece.isascii() else piece.translate(self.spelling))]
+        return array("I", ids).tobytes()
 
-    def _part_ids(self, part: str) -> list[int]:
-        ids = self.parts.get(part)
+    def _ids(self, piece: str) -> bytes:
+        ids = self.known.get(piece)
         if ids is None:
-            # The model alone splits one lower-case word or run of symbols as the whole tokenizer does, much sooner.
-            ids = [t.id for t in self.model.tokenize(part if part.isascii() else part.translate(self.spelling))]
-            self.parts[part] = ids
+            ids = self.older.get(piece) or self._encode(piece)
+            self.held += ENTRY_BYTES + len(piece) + len(ids)
+            if self.held > self.most_bytes / 2:
+                self.older, self.known, self.held = self.known, {}, 0
+            self.known[piece] = ids
         return ids
 
-    def _learn(self, pieces: list[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        for piece in pieces:
-            if piece not in self.known:
-                if plain := WORD_AND_SYMBOLS.fullmatch(piece):
-                    ids = self._part_ids(plain[1].lower()) + self._part_ids(plain[2])
-                else:
-                    ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-                self.known[piece] = len(self.sizes)
-                self.sizes.append(len(ids))
-                self.flat.extend(ids)
-
     def lengths_and_ids(self, texts: pa.Array, with_ids: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
         """Tokens per text, and all ids one text after another; a null text has none."""
         pieces = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), " ")
         coded = pc.dictionary_encode(pieces.values)
-        distinct = coded.dictionary.to_pylist()
-        self._learn(distinct)
-        known = np.fromiter(map(self.known.__getitem__, distinct), dtype=np.int32, count=len(distinct))
-        known = known[coded.indices.to_numpy(zero_copy_only=False)]
-        sizes = np.array(self.sizes)
-        of_piece = sizes[known]
+        distinct = [*map(self._ids, coded.dictionary.to_pylist())]
+        codes = coded.indices.to_numpy(zero_copy_only=False)
+        sizes = np.fromiter(map(len, distinct), np.int32, len(distinct)) // 4
+        of_piece = sizes[codes]
         lengths = np.diff(np.concatenate([[0], np.cumsum(of_piece, dtype=np.int64)])[pieces.offsets.to_numpy()])
         if not with_ids:
             return lengths, None
         starts = (np.cumsum(sizes) - sizes).astype(np.int32)
-        return lengths, np.array(self.flat)[ragged_positions(starts[known], of_piece)]
+        return lengths, np.frombuffer(b"".join(distinct), np.uint32)[ragged_positions(starts[codes], of_piece)]
 
 
 @lru_cache(maxsize=1)
