@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.llm import credentials, leaks, lengths, main_text, neural_lm, packing, repeats, rules, simhash, tokens, urls
+from casetally.llm import (credentials, filter_audit, leaks, lengths, licenses, main_text, neural_lm, packing, repeats, rules, simhash,
+                           tokens, urls)
 from casetally.sources.tables import read_table
 
 
@@ -82,3 +83,24 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in documents, verbatim or reworded, one row per document and item."""
     return leaks.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in every document: plain mentions with their places, all labels, and how sure the best notice is."""
+    scanned = licenses.scan_licenses(read_table(spark, root, "documents").select("doc_id", "text"))
+    mentions = F.filter("notices", lambda n: n["form"] == "mention")
+    starts = F.transform(mentions, lambda n: n["start"].cast("long"))
+    shown = F.filter("notices", lambda n: ~n["covered"])
+    labels = lambda notices: F.transform(notices, lambda n: n["label"])
+    joined = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    certainty = F.create_map(*[F.lit(x) for pair in licenses.CERTAINTY.items() for x in pair])
+    return scanned.select("doc_id", "n_words", F.size(mentions).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                          F.array_max(starts).alias("last_word"), joined(labels(mentions)).alias("base_labels"),
+                          joined(F.concat(labels(mentions), labels(shown))).alias("labels"),
+                          F.coalesce(F.array_max(F.transform(shown, lambda n: F.element_at(certainty, n["form"]))), F.lit(0.0)).alias("score"))
+
+
+def filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five document filters removes, per language, in every order of applying them."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels")).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
