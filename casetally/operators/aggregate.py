@@ -16,27 +16,9 @@ from pyspark.sql import functions as F
 from casetally.functions import text
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
-                partitions: int | None = None) -> DataFrame:
-    """Number the rows from 1 in ``order`` without gathering them into one task.
-
-    The rows are range-partitioned on ``order`` (a distributed sort), each
-    partition's id is materialized with ``checkpoint()`` so every later use
-    sees the same split, rows are numbered within their partition, and each
-    partition's offset is the running count of the partitions before it (a
-    table with one row per partition). Ties in ``order`` are numbered in an
-    arbitrary but fixed order.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_part", "_local", "_offset")
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number the rows of a small domain (years, district names) from 1 in ``order``; one task sorts them all."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
 def distinct_values(df: DataFrame, column: str, descending: bool = False,
@@ -51,7 +33,7 @@ def distinct_values(df: DataFrame, column: str, descending: bool = False,
 
 def summarize(df: DataFrame, keys: Sequence[str], measure: str, total: str = "total") -> DataFrame:
     """Row count and total of ``measure`` per group (NULL total when every count is NULL)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(measure).alias(total))
+    return df.groupBy(*keys).agg(row_count(), F.sum(measure).alias(total))
 
 
 def category_totals(df: DataFrame, keys: Sequence[str], category: str, measure: str,
@@ -71,20 +53,19 @@ def category_totals(df: DataFrame, keys: Sequence[str], category: str, measure:
     return repaired.groupBy(*keys, name).agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
 
 
-def row_count(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rows per group and whether the group is empty; without ``by``, one row even for an empty frame."""
-    counted = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"))
-    return counted.withColumn("is_empty", F.col("n_rows") == 0)
+def row_count() -> Column:
+    """Aggregate: the number of rows."""
+    return F.count(F.lit(1)).alias("n_rows")
 
 
-def grand_total(df: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
-    """Sum of ``measure`` per group, NULL counts ignored and 0 when there is none."""
-    return df.groupBy(*by).agg(F.coalesce(F.sum(measure), F.lit(0)).cast("bigint").alias("total"))
+def grand_total(measure: str) -> Column:
+    """Aggregate: the sum of ``measure``, NULL counts ignored and 0 when there is none."""
+    return F.coalesce(F.sum(measure), F.lit(0)).cast("bigint").alias("total")
 
 
-def distinct_count(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Exact number of distinct non-NULL values of ``column`` per group."""
-    return df.groupBy(*by).agg(F.count_distinct(column).alias("n_distinct"))
+def distinct_count(column: str, name: str = "n_regions") -> Column:
+    """Aggregate: the exact number of distinct non-NULL values of ``column``."""
+    return F.count_distinct(column).alias(name)
 
 
 def trend(df: DataFrame, period: str, measure: str, by: Sequence[str] = ()) -> DataFrame:
@@ -93,22 +74,13 @@ def trend(df: DataFrame, period: str, measure: str, by: Sequence[str] = ()) -> D
 
 
 def headline(df: DataFrame, keys: Sequence[str], measure: str, region: str, rows: Column | None = None) -> DataFrame:
-    """Headline figures per group: rows (or the aggregate ``rows``), total (0 when no count), its text, distinct districts."""
-    figures = df.groupBy(*keys).agg(
-        (F.count(F.lit(1)) if rows is None else rows).alias("n_rows"),
-        F.coalesce(F.sum(measure), F.lit(0)).cast("bigint").alias("total"),
-        F.count_distinct(region).alias("n_regions"),
-    )
-    return figures.select(*keys, "n_rows", "total", text.grouped_digits(F.col("total")).alias("total_text"),
-                          "n_regions")
-
+    """Headline figures per group: rows (or the aggregate ``rows``), total (0 when no count), its text, distinct districts.
 
-def kpi_summary(df: DataFrame, measure: str, region: str, by: Sequence[str] = ()) -> DataFrame:
-    """Headline figures in one aggregate: rows, total and its text, districts with rows.
-
-    Without ``by`` an empty slice gives one row of zeros rather than no row.
+    Without ``keys`` an empty slice gives one row of zeros rather than no row.
     """
-    return headline(df, by, measure, region)
+    figures = df.groupBy(*keys).agg((row_count() if rows is None else rows).alias("n_rows"), grand_total(measure), distinct_count(region))
+    return figures.select(*keys, "n_rows", "total", text.grouped_digits(F.col("total")).alias("total_text"),
+                          "n_regions")
 
 
 def members_label(selected: Column, universe_size: Column, max_names: int = 3) -> Column:

@@ -79,8 +79,10 @@ def province_year_totals_of(cases: DataFrame, districts: DataFrame) -> DataFrame
     district list (NULL for a code it lacks, and for rows without a code).
     Spellings of a district name that have one name key count as one district.
     """
-    keyed = named_dated(cases).withColumn("_key", name_key(F.col(REGION)))
-    figures = aggregate.headline(keyed, ["kode_provinsi", YEAR], COUNT, "_key")
+    # One row per stored name first, so that names are cleaned once each.
+    stored = aggregate.summarize(named_dated(cases), ["kode_provinsi", YEAR, REGION], COUNT)
+    figures = aggregate.headline(stored.withColumn("_key", name_key(F.col(REGION))), ["kode_provinsi", YEAR], "total", "_key",
+                                 rows=F.sum("n_rows"))
     names = districts.groupBy("kode_provinsi").agg(F.min("nama_provinsi").alias("province"))
     joined = figures.join(names, "kode_provinsi", "left")
     return joined.select(F.col("kode_provinsi").alias("province_code"), "province", F.col(YEAR).alias("year"),

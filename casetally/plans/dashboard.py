@@ -89,7 +89,7 @@ def selection_page_of(cases: DataFrame, year: int | None, regions: Sequence[str]
     """
     view = dashboard_view_of(cases, year, regions)
     wanted = slicing.latest_value(cases, YEAR) if year is None else F.lit(year)
-    rows = cases.filter((F.col(YEAR) == wanted) & F.col(REGION).isin(list(regions)))
+    rows = slicing.select_slice(cases, YEAR, wanted, REGION, regions)
     export_slices(clean_cases(rows), path, run_date=run_date)
     return view.summary.select(
         _names(regions).alias("selection"), "*",

@@ -127,51 +127,45 @@ def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefi
     """Write every requested slice as a download in its chosen format; return one manifest row per request.
 
     A request's slice is its year's cleaned rows of the districts it lists.
-    Slices overlap a great deal (many ask for every district of the latest
-    year), so the rows of each requested format, year and district are written
-    once, under ``path/<format>/<prefix>_<year>_filtered_<date>/district=<id>/``,
-    and the manifest lists the folders that make up a request's download.
-    Excel requests get the CSV form (with a byte-order mark, which spreadsheets
-    open directly), as no spreadsheet writer runs on the executors. With
-    ``rename_folders`` false the year folders keep their written names
-    (``download=<name>``), for object stores where a rename copies the files.
-
-    The manifest has ``request_id, format, download, folders, n_rows``: the
-    year folder's name, the ``district=<id>`` folders in it, and the number of
-    rows they hold. A request whose slice is empty gets no download (NULL).
+    It is one folder with exactly those rows,
+    ``path/<format>/<prefix>_<year>_filtered_<date>/selection=<id>/``, which
+    requests for the same year, districts and format share. Excel requests get
+    the CSV form (with a byte-order mark, which spreadsheets open directly), as
+    no spreadsheet writer runs on the executors. With ``rename_folders`` false
+    the year folders keep their written names (``download=<name>``), for object
+    stores where a rename copies the files.
+
+    The manifest has ``request_id, format, download, folder, n_rows``: the
+    download's name, its folder below ``path``, and the number of rows in it. A
+    request whose slice is empty gets no download (NULL).
     """
     date = run_date_text(run_date)
     fmt = F.when(F.upper("format_pilih") == "JSON", F.lit("json")).otherwise(F.lit("csv"))
     chosen = selections(requests, slicing.latest_value(cases, "tahun")).select(
         "request_id", "year", fmt.alias("format"), F.array_sort("names").alias("names"))
-    chosen = chosen.withColumn("_selection", F.sha2(F.to_json(F.struct("year", "format", "names")), 256))
+    chosen = chosen.withColumn("selection", F.sha2(F.to_json(F.struct("year", "names")), 256))
 
     def download(year: str):
         return F.concat(F.lit(prefix + "_"), F.col(year).cast("string"), F.lit(f"_filtered_{date}"))
 
-    picks = chosen.dropDuplicates(["_selection"]).select(
-        "_selection", F.col("year").alias("_year"), "format", F.explode("names").alias("_district"))
+    picks = chosen.dropDuplicates(["selection", "format"]).select(
+        "selection", F.col("year").alias("_year"), "format", F.explode("names").alias("_district"))
     cleaned = clean_cases(cases)
-    rows = cleaned.join(picks.drop("_selection").distinct(),
-                        (cleaned[YEAR_NAME] == F.col("_year")) & (cleaned[DISTRICT] == F.col("_district")))
-    # A district's folder is named by the digest of its name, which may hold characters that paths can't.
+    rows = cleaned.join(picks, (cleaned[YEAR_NAME] == F.col("_year")) & (cleaned[DISTRICT] == F.col("_district")))
     # Rebalancing on the folders packs small ones into one file each and splits a large one.
-    tagged = rows.withColumn("download", download("_year")).withColumn("district", F.sha2("_district", 256)).hint(
-        "rebalance", "download", "district")
+    tagged = rows.withColumn("download", download("_year")).hint("rebalance", "download", "selection")
     for name, writer in (("json", exports.export_json), ("csv", exports.export_csv)):
-        writer(tagged.filter(F.col("format") == name).select("download", "district", *cleaned.columns),
-               f"{path}/{name}", partition_by=["download", "district"])
+        writer(tagged.filter(F.col("format") == name).select("download", "selection", *cleaned.columns),
+               f"{path}/{name}", partition_by=["download", "selection"])
         if rename_folders:
             exports.name_partition_folders(requests.sparkSession, f"{path}/{name}", "download")
     held = cases.groupBy(F.col("tahun").alias("_year"), F.col("nama_kabupaten_kota").alias("_district")).agg(
         F.count(F.lit(1)).alias("_rows"))
-    written = picks.join(held, ["_year", "_district"]).groupBy("_selection").agg(
-        F.array_sort(F.collect_list(F.concat(F.lit("district="), F.sha2("_district", 256)))).alias("folders"),
-        F.sum("_rows").alias("n_rows"))
-    return chosen.join(written, "_selection", "left").select(
+    written = picks.join(held, ["_year", "_district"]).groupBy("selection", "format").agg(F.sum("_rows").alias("n_rows"))
+    folder = F.concat("format", F.lit("/" if rename_folders else "/download="), download("year"), F.lit("/selection="), "selection")
+    return chosen.join(written, ["selection", "format"], "left").select(
         "request_id", "format", F.when(F.col("n_rows") > 0, download("year")).alias("download"),
-        F.coalesce("folders", F.array().cast("array<string>")).alias("folders"),
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
+        F.when(F.col("n_rows") > 0, folder).alias("folder"), F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
 
 
 def export_request_downloads(spark: SparkSession, root: str, out: str | None = None,

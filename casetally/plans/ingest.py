@@ -68,9 +68,10 @@ def merge_uploads(cases: DataFrame, lines: DataFrame, path: str) -> tuple[DataFr
     set aside under ``path/quarantine``.
     """
     spark = cases.sparkSession
-    accepted = case_files.classify_lines(lines).filter(F.col("reason").isNull()).drop("reason", "line")
-    accepted.write.mode("errorifexists").parquet(f"{path}/accepted")
-    accepted = spark.read.schema(accepted.schema).parquet(f"{path}/accepted")
+    # Written before it is filtered: a filter on the reason would make Spark parse each line several times over.
+    classified = case_files.classify_lines(lines)
+    classified.write.mode("errorifexists").parquet(f"{path}/lines")
+    accepted = spark.read.schema(classified.schema).parquet(f"{path}/lines").filter(F.col("reason").isNull()).drop("reason", "line")
     unmatched = accepted.filter(F.col("id").isNull())
     unmatched.write.mode("errorifexists").parquet(f"{path}/quarantine")
 
@@ -78,11 +79,16 @@ def merge_uploads(cases: DataFrame, lines: DataFrame, path: str) -> tuple[DataFr
     shared = [(F.col(f.name) if f.name in uploads.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in cases.schema]
     candidates = cases.withColumns({"_file": F.lit(None).cast("string"), "_line": F.lit(None).cast("int")}).unionByName(
         uploads.select(*shared, F.col("file_name").alias("_file"), F.col("line_no").cast("int").alias("_line")))
+    candidates = candidates.filter(F.col("id").isNotNull())
+    # Most ids have one candidate, which passes as it is. Only the others are compared; the hash join needs no sorted rows.
+    contested = candidates.groupBy("id").agg(F.count(F.lit(1)).alias("_candidates")).filter("_candidates > 1")
+    candidates = candidates.join(contested.hint("shuffle_hash"), "id", "left")
     age = F.coalesce(-F.unix_micros(UPLOADED), F.lit((1 << 63) - 1))
     # NULL sorts first, so a row of the case table goes before those of files. An id repeated many times is one row
     # per task before the shuffle.
     winner = F.min_by(F.struct(*cases.columns), F.struct(age, "_file", "_line"))
-    merged = candidates.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("_id")).agg(winner.alias("row")).select("row.*")
+    several = candidates.filter(F.col("_candidates").isNotNull()).groupBy(F.col("id").alias("_id")).agg(winner.alias("row"))
+    merged = candidates.filter(F.col("_candidates").isNull()).select(*cases.columns).unionByName(several.select("row.*"))
     merged.write.mode("errorifexists").parquet(f"{path}/cases")
     return (spark.read.schema(cases.schema).parquet(f"{path}/cases"),
             spark.read.schema(unmatched.schema).parquet(f"{path}/quarantine"))

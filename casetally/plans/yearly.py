@@ -85,8 +85,7 @@ def age_sex_totals_by_year_of(cases: DataFrame) -> DataFrame:
 
 def yearly_trend_of(cases: DataFrame) -> DataFrame:
     """Total cases per year over named districts, the NULL year included as its own row."""
-    totals = aggregate.summarize(named(cases), [YEAR], COUNT)
-    return totals.select(F.col(YEAR).alias("year"), "total")
+    return aggregate.trend(named(cases), YEAR, COUNT).withColumnRenamed(YEAR, "year")
 
 
 def year_kpis_as_of_of(cases: DataFrame, cutoff) -> DataFrame:
@@ -102,8 +101,7 @@ def approx_regions_by_year_of(cases: DataFrame, rsd: float = 0.01) -> DataFrame:
     error well inside 5% while the sketch stays a few kilobytes per year.
     """
     figures = dated_with_named_figures(cases).groupBy(YEAR).agg(
-        F.count(REGION).alias("n_rows"),
-        F.coalesce(F.sum("_named_count"), F.lit(0)).cast("bigint").alias("total"),
+        F.count(REGION).alias("n_rows"), aggregate.grand_total("_named_count"),
         F.approx_count_distinct(REGION, rsd).alias("n_regions_est"))
     return figures.withColumnRenamed(YEAR, "year")
 

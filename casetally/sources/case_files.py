@@ -121,8 +121,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                            shaped.alias("shaped"), by_name.alias("by_name"))
     # Each column's text, then its typed value, as columns of their own: the integer check and the
     # output both read them instead of repeating the lookup and the cast.
+    # An empty field is NULL in an integer column, quoted or not.
+    value_of = lambda name, kind: F.col("by_name")[name] if kind == "string" else F.nullif(F.col("by_name")[name], F.lit(""))
     raw = parsed.select("file_name", "line_no", "received_at", "line", "header_ok", "shaped",
-                        *[F.col("by_name")[name].alias(name) for name, _ in CASE_FILE_COLUMNS])
+                        *[value_of(name, kind).alias(name) for name, kind in CASE_FILE_COLUMNS])
     integers = [name for name, kind in CASE_FILE_COLUMNS if kind != "string"]
     typed = raw.select("*", *[F.col(name).try_cast(kind).alias("_typed_" + name)
                              for name, kind in CASE_FILE_COLUMNS if kind != "string"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
 
@@ -32,85 +32,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
-def read_batches(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """All micro-batch outputs under ``root`` (those with a smaller batch id when ``before`` is given)."""
-    full = StructType([*schema.fields, StructField(BATCH, LongType())])
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All micro-batch outputs under ``root``."""
     if not exists(spark, root):
-        return spark.createDataFrame([], full)
-    frame = spark.read.schema(full).parquet(root)
-    return frame if before is None else frame.filter(F.col(BATCH) < before)
-
-
-def read_batch_range(spark: SparkSession, root: str, schema: StructType, first: int, last: int) -> DataFrame:
-    """The outputs of batches ``first`` to ``last`` under ``root``, opened by their paths."""
-    folders = [f for f in (batch_folder(root, i) for i in range(first, last + 1)) if exists(spark, f)]
-    full = StructType([*schema.fields, StructField(BATCH, LongType())])
-    if not folders:
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", root).parquet(*folders)
-
-
-def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest version of each key's values across micro-batch outputs (an upsert log).
-
-    With no ``values`` this is the set of keys ever written.
-    """
-    if not values:
-        return updates.select(*keys).distinct()
-    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return newest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
-
-
-class UpsertLog:
-    """A keyed table kept as a log of per-batch upserts plus periodic compacted snapshots.
-
-    ``write`` stores the rows a micro-batch changed under ``log/batch_id=N``
-    (replacing an earlier attempt of the same batch). Every ``compact_every``
-    batches the newest version of every key is written to
-    ``snapshot/batch_id=N``. Reading the table as of batch N takes the latest
-    snapshot at or before N plus the log entries after it, so the cost stays
-    bounded by the number of keys and ``compact_every``, however long the
-    stream runs. Nothing is deleted.
-    """
-
-    def __init__(self, root: str, schema: StructType, keys: list[str], values: list[str], compact_every: int = 20):
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.keys = keys
-        self.values = values
-        self.compact_every = compact_every
-
-    def _snapshot_ids(self, spark: SparkSession) -> list[int]:
-        jvm = spark.sparkContext._jvm
-        base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/snapshot")
-        fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(base):
-            return []
-        ids = []
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(BATCH + "=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
-
-    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """The newest version of every key, as of batch ``upto`` (all batches when None)."""
-        snapshots = [i for i in self._snapshot_ids(spark) if upto is None or i <= upto]
-        if upto is None:
-            log = read_batches(spark, f"{self.root}/log", self.schema)
-            log = log.filter(F.col(BATCH) > snapshots[-1]) if snapshots else log
-        else:
-            # By path: what was written before the snapshot isn't even listed.
-            log = read_batch_range(spark, f"{self.root}/log", self.schema, snapshots[-1] + 1 if snapshots else 0, upto)
-        if snapshots:
-            base = spark.read.schema(self.schema).parquet(batch_folder(f"{self.root}/snapshot", snapshots[-1]))
-            log = log.unionByName(base.withColumn(BATCH, F.lit(snapshots[-1]).cast("long")))
-        return latest_per_key(log, self.keys, self.values)
-
-    def write(self, changed: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch's changed rows, and compact when the batch id calls for it."""
-        write_batch(changed.select(*self.schema.fieldNames()), f"{self.root}/log", batch_id)
-        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
-            snapshot = self.current(changed.sparkSession, upto=batch_id)
-            write_batch(snapshot, f"{self.root}/snapshot", batch_id)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
+
+
+def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write a whole table as of a micro-batch; two folders take turns, so that readers always find a finished one."""
+    df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{root.rstrip('/')}/version_{batch_id % 2}")
+
+
+def read_version(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The newest table written by ``write_version``, with its ``schema`` as DDL text; empty before the first."""
+    if not exists(spark, root):
+        return spark.createDataFrame([], schema)
+    versions = spark.read.schema(f"{schema}, {BATCH} bigint").option("recursiveFileLookup", "true").parquet(root)
+    return versions.filter(F.col(BATCH) == versions.select(F.max(BATCH)).scalar()).drop(BATCH)

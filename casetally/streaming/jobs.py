@@ -8,16 +8,20 @@ output as it stands.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from casetally.functions import text
+from casetally.operators import aggregate
 from casetally.operators.clean import clean_cases
 from casetally.sources import case_files
 from casetally.sources.tables import COUNT, REGION, YEAR
-from casetally.streaming.common import UpsertLog, read_batches, write_batch
+from casetally.streaming.common import read_batches, read_version, write_batch, write_version
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -46,131 +50,90 @@ def current_clean_table(spark: SparkSession, out: str) -> DataFrame:
 
 # --- district-by-year totals -----------------------------------------------------------------
 
-_TOTAL_KEYS = ["region", "year"]
-_TOTAL_VALUES = ["n_rows", "total"]
+TOTALS = "region string, year int, n_rows bigint, total bigint"
+FIGURES = "year int, n_rows bigint, total bigint, total_text string, n_regions bigint"
 
 
 def _region_year_state(rows: DataFrame) -> DataFrame:
     """Running rows and totals per (district, year) in the state store; no watermark, so nothing is late."""
-    return rows.groupBy(F.col(REGION).alias("region"), F.col(YEAR).alias("year")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(COUNT).cast("bigint").alias("total"))
-
-
-def _totals_schema() -> StructType:
-    return StructType.fromDDL("region string, year int, n_rows bigint, total bigint")
-
-
-def _figures_schema() -> StructType:
-    return StructType.fromDDL("year int, n_rows bigint, total bigint, total_text string, n_regions bigint")
-
-
-def totals_log(out: str, compact_every: int = 20) -> UpsertLog:
-    """The per-(district, year) totals table of a totals stream writing to ``out``."""
-    return UpsertLog(f"{out}/totals", _totals_schema(), _TOTAL_KEYS, _TOTAL_VALUES, compact_every)
+    return aggregate.summarize(rows, [REGION, YEAR], COUNT).select(
+        F.col(REGION).alias("region"), F.col(YEAR).alias("year"), "n_rows", F.col("total").cast("bigint").alias("total"))
 
 
-def figures_log(out: str, compact_every: int = 20) -> UpsertLog:
-    """The per-year figures table of a figures stream writing to ``out``."""
-    return UpsertLog(f"{out}/figures", _figures_schema(), ["year"], ["n_rows", "total", "total_text", "n_regions"],
-                     compact_every)
-
-
-def start_region_year_totals(rows: DataFrame, out: str, checkpoint: str, available_now: bool = False,
-                             compact_every: int = 20) -> StreamingQuery:
+def start_region_year_totals(rows: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep per-district, per-year totals current while rows arrive, earlier years included.
 
-    Each micro-batch upserts the (district, year) groups it changed; a
-    replayed batch overwrites its own entry, so nothing is counted twice.
+    Spark's state holds the totals, one row per district and year; each
+    micro-batch writes them all. A replayed batch writes the same again.
     """
-    log = totals_log(out, compact_every)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        write_version(totals, f"{out}/totals", batch_id)
 
-    writer = _region_year_state(rows.filter(F.col(REGION).isNotNull())).writeStream.outputMode("update").foreachBatch(upsert)
+    writer = _region_year_state(rows.filter(F.col(REGION).isNotNull())).writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
 
 
 def current_region_year_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The totals table: the newest version of every (district, year) group."""
-    return totals_log(out).current(spark)
+    """The totals of every (district, year) as of the newest micro-batch."""
+    return read_version(spark, f"{out}/totals", TOTALS)
 
 
-def start_year_kpis(rows: DataFrame, out: str, checkpoint: str, available_now: bool = False,
-                    compact_every: int = 20) -> StreamingQuery:
+def start_year_kpis(rows: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep per-year rows, totals and exact district counts current while rows arrive.
 
     The state is kept per (year, district), which makes the distinct count
-    exact. Each micro-batch upserts its changed (year, district) groups, then
-    recomputes the figures of the years it touched from the current groups of
-    those years and upserts them; both are replaced when a batch is replayed.
+    exact; each micro-batch derives the figures of all years from it.
     """
-    spark = rows.sparkSession
-    groups, figures_table = totals_log(out, compact_every), figures_log(out, compact_every)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        groups.write(batch, batch_id)
-        touched = batch.select("year").distinct()
-        current = groups.current(spark, upto=batch_id).join(touched, "year", "left_semi")
+    def publish(totals: DataFrame, batch_id: int) -> None:
         # The group without a district name only keeps its year in the table.
-        of_named = lambda column: F.coalesce(F.sum(F.when(F.col("region").isNotNull(), F.col(column))), F.lit(0))
-        figures = current.groupBy("year").agg(
-            of_named("n_rows").cast("bigint").alias("n_rows"), of_named("total").cast("bigint").alias("total"),
-            F.count("region").alias("n_regions"))
-        figures_table.write(figures.select("year", "n_rows", "total",
-                                           text.grouped_digits(F.col("total")).alias("total_text"), "n_regions"),
-                            batch_id)
-        batch.unpersist()
+        named = totals.withColumn("total", F.when(F.col("region").isNotNull(), F.col("total")))
+        n_rows = F.coalesce(F.sum(F.when(F.col("region").isNotNull(), F.col("n_rows"))), F.lit(0))
+        write_version(aggregate.headline(named, ["year"], "total", "region", rows=n_rows), f"{out}/figures", batch_id)
 
     dated = rows.filter(F.col(YEAR).isNotNull())
-    writer = _region_year_state(dated).writeStream.outputMode("update").foreachBatch(upsert)
+    writer = _region_year_state(dated).writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
 
 
 def current_year_kpis(spark: SparkSession, out: str) -> DataFrame:
-    """The figures table: the newest figures of every year."""
-    return figures_log(out).current(spark)
+    """The figures of every year as of the newest micro-batch."""
+    return read_version(spark, f"{out}/figures", FIGURES)
 
 
 # --- uploaded files --------------------------------------------------------------------------
 
-def _lines_schema() -> StructType:
-    return StructType.fromDDL("file_name string")
+def _lines_of_new_files(lines: DataFrame) -> DataFrame:
+    """The lines of files whose name no earlier micro-batch had; the state holds the names."""
+    def take(name: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if not state.exists:
+            state.update((True,))
+            yield from parts
 
+    return lines.groupBy("file_name").applyInPandasWithState(take, lines.schema, "taken boolean", "append", GroupStateTimeout.NoTimeout)
 
-def start_case_files_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False,
-                            compact_every: int = 20) -> StreamingQuery:
+
+def start_case_files_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Ingest uploaded files as deliveries arrive; a file name already taken is ignored.
 
-    Each micro-batch drops the file names taken by earlier batches (read from
-    the output, compacted every ``compact_every`` batches, so this holds
-    across restarts and stays cheap on long streams), keeps each remaining name's
-    earliest delivery, classifies its lines as the batch ingest does, appends
-    accepted rows to the case table and rejected lines to the quarantine table,
-    then records the names it took.
+    Spark's state remembers the names across restarts. Each micro-batch keeps
+    a new name's earliest delivery, classifies its lines as the batch ingest
+    does, and appends accepted rows to the case table and rejected lines to
+    the quarantine table.
     """
-    spark = lines.sparkSession
-    taken_names = UpsertLog(f"{out}/taken", _lines_schema(), ["file_name"], [], compact_every)
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        taken = taken_names.current(spark, upto=batch_id - 1)
-        fresh = batch.join(taken, "file_name", "left_anti").persist()
-        classified = case_files.classify_lines(fresh).persist()
+    def ingest(fresh: DataFrame, batch_id: int) -> None:
+        classified = case_files.classify_lines(fresh.persist()).persist()
         write_batch(case_files.accepted_rows(classified), f"{out}/cases", batch_id)
         write_batch(case_files.rejected_lines(classified), f"{out}/quarantine", batch_id)
         classified.unpersist()
-        taken_names.write(fresh.select("file_name").distinct(), batch_id)
         fresh.unpersist()
 
-    writer = lines.writeStream.foreachBatch(ingest)
-    return _start(writer, checkpoint, available_now)
+    return _start(_lines_of_new_files(lines).writeStream.outputMode("append").foreachBatch(ingest), checkpoint, available_now)
 
 
 def _table_of(spark: SparkSession, out: str, name: str, part) -> DataFrame:
     empty = spark.createDataFrame([], "file_name string, line_no int, line string, received_at timestamp")
     schema = part(case_files.classify_lines(empty)).schema
-    return read_batches(spark, f"{out}/{name}", schema).select(*schema.fieldNames())
+    return read_batches(spark, f"{out}/{name}", schema)
 
 
 def current_case_rows(spark: SparkSession, out: str) -> DataFrame:

@@ -81,7 +81,8 @@ def ingest(rows):
             record, bad = dict(zip(header, values)), False
             for column, limit in INTEGER_LIMITS.items():
                 value = record.get(column)
-                if value is None:
+                if not value:  # an empty field, quoted or not
+                    record[column] = None
                     continue
                 digits = value[1:] if value.startswith("-") else value
                 if not (digits.isascii() and digits.isdigit()) or not (-limit <= int(value) < limit):

@@ -121,13 +121,13 @@ def test_request_downloads(spark, scratch):
     got = sorted((r.request_id, r.format, r.download, r.n_rows) for r in manifest.collect())
     assert got == [(10, "json", "kasus_2022_filtered_20250102", 2), (11, "csv", "kasus_2022_filtered_20250102", 1),
                    (12, "csv", "kasus_2021_filtered_20250102", 1), (13, "csv", None, 0)]
-    folders = {r.request_id: r.folders for r in manifest.collect()}
-    written = spark.read.json([os.path.join(path, "json", "kasus_2022_filtered_20250102", f) for f in folders[10]])
-    assert sorted(r.id for r in written.collect()) == [1, 2]
-    assert folders[13] == []
+    folders = {r.request_id: r.folder for r in manifest.collect()}
+    assert folders[10].startswith("json/kasus_2022_filtered_20250102/") and folders[13] is None
+    assert sorted(r.id for r in spark.read.json(os.path.join(path, folders[10])).collect()) == [1, 2]
+    assert [r[0] for r in spark.read.csv(os.path.join(path, folders[11]), header=True).collect()] == ["2"]
 
 
-def test_overlapping_requests_share_their_files(spark, scratch):
+def test_equal_requests_share_their_files(spark, scratch):
     cases = spark.createDataFrame(
         [(1, "KOTA A", "0-4", "L", 1, 2022), (2, "KOTA B", "5-14", "P", 2, 2022)],
         "id long, nama_kabupaten_kota string, kelompok_umur string, jenis_kelamin string, jumlah_kasus int, tahun int")
@@ -137,10 +137,10 @@ def test_overlapping_requests_share_their_files(spark, scratch):
         "request_id long, tahun int, kota_pilih array<string>, format_pilih string")
     path = os.path.join(scratch, "shared")
     manifest = {r.request_id: r for r in export_jobs.request_downloads_of(reqs, cases, path).collect()}
-    assert manifest[1].folders == manifest[2].folders and set(manifest[3].folders) < set(manifest[1].folders)
+    assert manifest[1].folder == manifest[2].folder != manifest[3].folder
     assert (manifest[1].n_rows, manifest[3].n_rows) == (2, 1)
     [year_folder] = [n for n in os.listdir(os.path.join(path, "csv")) if n.startswith("kasus_2022_filtered_")]
-    assert len([n for n in os.listdir(os.path.join(path, "csv", year_folder)) if n.startswith("district=")]) == 2
+    assert len([n for n in os.listdir(os.path.join(path, "csv", year_folder)) if n.startswith("selection=")]) == 2
     files = [f for _, _, names in os.walk(os.path.join(path, "csv")) for f in names if f.startswith("part-")]
     assert len(files) == 2
 
@@ -184,6 +184,7 @@ def test_request_downloads_without_renames(spark, scratch):
     assert [(r.request_id, r.download, r.n_rows) for r in manifest.collect()] == [
         (10, "kasus_2022_filtered_20250102", 1)]
     assert os.listdir(os.path.join(path, "csv")).count("download=kasus_2022_filtered_20250102") == 1
+    assert spark.read.csv(os.path.join(path, manifest.first().folder), header=True).count() == 1
 
 
 def test_yearly_writes_make_few_files(spark, scratch):

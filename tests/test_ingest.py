@@ -60,7 +60,7 @@ def test_ingest_matches_brute_force(spark, scratch):
     assert accepted == want_accepted
     assert rejected == want_rejected
     reasons = collections.Counter(r[2] for r in rejected.elements())
-    assert reasons == {"bad_integer": 8, "field_count": 4, "bad_header": 3}
+    assert reasons == {"bad_integer": 7, "field_count": 4, "bad_header": 3}
 
 
 def test_ingest_details(spark, scratch):

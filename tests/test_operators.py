@@ -34,24 +34,22 @@ def test_select_and_latest_slice(cases):
 
 def test_empty_slice_gives_zeros(cases):
     empty = slicing.select_slice(cases, YEAR, 2019, REGION, ["KOTA B"])
-    assert tuple(aggregate.row_count(empty).first()) == (0, True)
-    assert aggregate.grand_total(empty, COUNT).first().total == 0
-    assert aggregate.distinct_count(empty, REGION).first().n_distinct == 0
-    assert tuple(aggregate.kpi_summary(empty, COUNT, REGION).first()) == (0, 0, "0", 0)
+    assert tuple(empty.agg(aggregate.row_count(), aggregate.grand_total(COUNT), aggregate.distinct_count(REGION)).first()) == (0, 0, 0)
+    assert tuple(aggregate.headline(empty, [], COUNT, REGION).first()) == (0, 0, "0", 0)
     assert aggregate.trend(empty, YEAR, COUNT).count() == 0
 
 
 def test_all_null_counts_total_zero_but_group_total_null(cases):
     sliced = slicing.select_slice(cases, YEAR, 2023, REGION, ["KOTA C"])
-    assert tuple(aggregate.kpi_summary(sliced, COUNT, REGION).first()) == (1, 0, "0", 1)
+    assert tuple(aggregate.headline(sliced, [], COUNT, REGION).first()) == (1, 0, "0", 1)
     assert aggregate.trend(sliced, YEAR, COUNT).first().total is None
 
 
 def test_grouped_operators_match_single_slices(cases):
     named = slicing.filter_members(cases, REGION)
-    grouped = {r.tahun: tuple(r)[1:] for r in aggregate.kpi_summary(named, COUNT, REGION, by=[YEAR]).collect()}
+    grouped = {r.tahun: tuple(r)[1:] for r in aggregate.headline(named, [YEAR], COUNT, REGION).collect()}
     for year in (2019, 2020, 2022, 2023):
-        single = tuple(aggregate.kpi_summary(slicing.select_slice(cases, YEAR, year, REGION), COUNT, REGION).first())
+        single = tuple(aggregate.headline(slicing.select_slice(cases, YEAR, year, REGION), [], COUNT, REGION).first())
         assert grouped[year] == single
 
 
@@ -86,7 +84,7 @@ def test_clean_keeps_columns_and_order(cases):
 def test_number_rows_is_a_global_order(spark):
     values = [f"name {i:04d}" for i in range(0, 3000, 7)] + [None]
     df = spark.createDataFrame([(v,) for v in values], "v string").repartition(5)
-    numbered = aggregate.number_rows(df, [F.col("v").asc_nulls_first()], partitions=6)
+    numbered = aggregate.number_rows(df, [F.col("v").asc_nulls_first()])
     got = [r.v for r in numbered.orderBy("position").collect()]
     assert got == [None] + sorted(v for v in values if v is not None)
     assert sorted(r.position for r in numbered.collect()) == list(range(1, len(values) + 1))

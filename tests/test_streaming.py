@@ -1,4 +1,4 @@
-"""Streaming jobs on made-up deliveries: restart without loss or double counting, compaction, re-deliveries."""
+"""Streaming jobs on made-up deliveries: restart without loss or double counting, re-deliveries."""
 
 import collections
 import datetime as dt
@@ -8,7 +8,7 @@ import time
 from casetally.plans import regional, yearly
 from casetally.plans.ingest import ingest
 from casetally.streaming import jobs
-from casetally.streaming.common import UpsertLog, read_deliveries
+from casetally.streaming.common import read_deliveries, read_version, write_version
 
 SCHEMA = ("id long, nama_kabupaten_kota string, kelompok_umur string, jenis_kelamin string, jumlah_kasus int, "
           "tahun int, diunggah_pada timestamp")
@@ -59,13 +59,12 @@ def table(df):
 
 
 def test_year_figures_stream_equals_batch(spark, scratch):
-    out = run_in_two_phases(spark, scratch, lambda *a: jobs.start_year_kpis(*a, compact_every=2))
-    assert os.path.isdir(os.path.join(out, "figures", "snapshot"))
+    out = run_in_two_phases(spark, scratch, jobs.start_year_kpis)
     assert table(jobs.current_year_kpis(spark, out)) == table(yearly.year_kpis_of(all_rows(spark)))
 
 
 def test_region_totals_stream_equals_batch(spark, scratch):
-    out = run_in_two_phases(spark, scratch, lambda *a: jobs.start_region_year_totals(*a, compact_every=2))
+    out = run_in_two_phases(spark, scratch, jobs.start_region_year_totals)
     assert table(jobs.current_region_year_totals(spark, out)) == table(regional.region_year_totals_of(all_rows(spark)))
 
 
@@ -76,16 +75,15 @@ def test_clean_stream_keeps_every_row_once(spark, scratch):
     assert sorted(r.Kelompok_Umur for r in cleaned.collect() if r.id in (2, 3, 5)) == ["25-49", "5-14", "≥50"]
 
 
-def test_upsert_log_compaction_keeps_newest(spark, scratch):
-    log = UpsertLog(os.path.join(scratch, "log"), spark.createDataFrame([], "k string, v long").schema,
-                    ["k"], ["v"], compact_every=2)
-    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)], [("a", 9)]]):
-        log.write(spark.createDataFrame(rows, "k string, v long"), batch_id)
-    assert table(log.current(spark)) == [("a", 9), ("b", 7), ("c", 5)]
-    assert table(log.current(spark, upto=2)) == [("a", 2), ("b", 1), ("c", 5)]
+def test_newest_version_is_read(spark, scratch):
+    schema = "k string, v long"
+    assert read_version(spark, os.path.join(scratch, "versions"), schema).count() == 0
+    for batch_id, rows in enumerate([[("a", 1)], [("a", 2), ("b", 1)], [("a", 3), ("b", 1)], [("a", 4), ("b", 7)]]):
+        write_version(spark.createDataFrame(rows, schema), os.path.join(scratch, "versions"), batch_id)
+        assert table(read_version(spark, os.path.join(scratch, "versions"), schema)) == rows
     # A replayed batch replaces its earlier attempt.
-    log.write(spark.createDataFrame([("a", 4)], "k string, v long"), 4)
-    assert table(log.current(spark)) == [("a", 4), ("b", 7), ("c", 5)]
+    write_version(spark.createDataFrame([("a", 5)], schema), os.path.join(scratch, "versions"), 3)
+    assert table(read_version(spark, os.path.join(scratch, "versions"), schema)) == [("a", 5)]
 
 
 LINES_SCHEMA = "file_name string, line_no int, line string, received_at timestamp"
@@ -108,12 +106,10 @@ def test_file_stream_ignores_redelivery_after_restart(spark, scratch):
         os.utime(path, (time.time() - 100 + order,) * 2)
 
     deliver("d1.parquet", F1, dt.datetime(2024, 1, 1), 1)
-    jobs.start_case_files_stream(read_deliveries(spark, landing, schema), out, checkpoint, True,
-                                 compact_every=1).awaitTermination()
+    jobs.start_case_files_stream(read_deliveries(spark, landing, schema), out, checkpoint, True).awaitTermination()
     deliver("d2.parquet", F2, dt.datetime(2024, 2, 1), 2)
     deliver("d3.parquet", F1, dt.datetime(2024, 3, 1), 3)
-    jobs.start_case_files_stream(read_deliveries(spark, landing, schema), out, checkpoint, True,
-                                 compact_every=1).awaitTermination()
+    jobs.start_case_files_stream(read_deliveries(spark, landing, schema), out, checkpoint, True).awaitTermination()
     streamed = collections.Counter(map(tuple, jobs.current_case_rows(spark, out).collect()))
     lines = spark.createDataFrame([(*r, dt.datetime(2024, 1, 1)) for r in F1 + F2], LINES_SCHEMA)
     batch_rows, batch_rejects = ingest(spark, lines, os.path.join(scratch, "batch"))
