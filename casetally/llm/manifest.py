@@ -142,8 +142,9 @@ def verify_rows(rows: DataFrame, group: str = "source", key: str = "doc_id") ->
     """
     # A null group sorts before the empty one.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
-    leaves = fresh_table(ranked(rows.select(tree.alias("tree"), F.col(key).alias("_key"), F.col("leaf").alias("digest"), "received"),
-                                "tree", ["_key", "digest", "received"]), "leaves")
+    # Written first, as sorting by range reads its input twice, and the texts behind the digests are much larger.
+    hashed = fresh_table(rows.select(tree.alias("tree"), F.col(key).alias("_key"), F.col("leaf").alias("digest"), "received"), "hashed")
+    leaves = fresh_table(ranked(hashed, "tree", ["_key", "digest", "received"]), "leaves")
     proved = build_manifest(leaves).prove(leaves.select("tree", "rank", "_key", F.col("digest").alias("leaf"), "received"))
     return proved.select(F.col("_key").alias(key), "leaf", F.col("group_digest").alias("subroot"), "root",
                          F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"), fold(F.col("received"), F.col("path")).alias("folded_root")
