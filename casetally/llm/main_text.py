@@ -1,19 +1,16 @@
 """The main text of web pages, found by how much text each tag path carries.
 
-A page's text nodes are grouped by their path of block elements from the root. Article paths hold long,
-punctuated runs of text; menus and notices hold many short ones. Each path's text per node is raised by
-its punctuation, smoothed over the paths close to it in the tree (so that headings and short list items
-profit from the paragraphs beside them), and the paths that reach a share of the page's best are kept. So is all
-else in the containers that hold most of their text: an article's lists and tables are short, but part of it.
-Elements that never hold an article are left out first, by tag or by the words of their class, id or role. Those
-words count only for elements without an article and most of the page's text, as layouts name wrappers after what
-stands beside the text.
+A page's text is grouped by the path of block elements that it stands in. A path's value is its text outside links
+for each run of text, raised by punctuation: article paths hold long, punctuated runs, menus hold links, and
+notices and footers hold little. Values are smoothed along the tree of paths, so that headings profit from the
+paragraphs beside them. Text on paths that reach a share of the best value tells which containers hold the article, and all of
+these is kept: an article's lists and tables are short, but part of it. Elements that name themselves as surroundings by tag, class, id or role are
+left out first, as a sidebar or a comment can be written like an article.
 """
 
 from __future__ import annotations
 
 import html
-import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -55,27 +52,39 @@ SURROUNDINGS = frozenset("""ad ads advert advertisement advertising adverts bann
     skip social sponsor sponsored subscribe subscription toolbar""".split())
 
 
+#: Words that may stand beside one of SURROUNDINGS in a name; with any other word, as in search-results, the name means something else.
+GENERIC = frozenset("""area bar block bottom box button buttons card column container content field group inner items left links list
+    main message module outer page panel right row section site small text top widget wrap wrapper""".split())
+#: Words for what never holds the text of a page, however long it is beside a short one.
+NEVER_TEXT = frozenset("breadcrumb breadcrumbs contentinfo cookie cookies footer gdpr nav navbar navigation pager pagination".split())
 #: Characters that an advert or a notice hardly ever has.
 LONG_TEXT = 500
+HEADINGS = frozenset("h1 h2 h3".split())
 #: A class that starts with one of these tells what is beside the element, as in has-sidebar.
 BESIDE = frozenset("has no with without".split())
 
 
 class Block(NamedTuple):
-    """A run of text, its path of tags, and the number of the element that it stands in."""
+    """A run of text, the number of the element that it stands in, and how many of its characters are in links."""
 
-    path: tuple[str, ...]
     text: str
     element: int
+    linked: int
 
 
 class Elements:
     """The block elements of a page in order of their start; number 0 is the page itself."""
 
     def __init__(self) -> None:
-        self.tags, self.parents, self.named = [""], [0], [False]
-
-    def add(self, tag: str, parent: int, named: bool) -> int:
+        self.tags, self.parents, self.named = [""], [0], [""]
+        self.paths, self._numbers = [0], {}  # elements with the same tags down to them share a path's number
+        self.path_parents = [0]
+
+    def add(self, tag: str, parent: int, named: str) -> int:
+        path = self._numbers.setdefault((self.paths[parent], tag), len(self.path_parents))
+        if path == len(self.path_parents):
+            self.path_parents.append(self.paths[parent])
+        self.paths.append(path)
         self.tags.append(tag)
         self.parents.append(parent)
         self.named.append(named)
@@ -110,30 +119,61 @@ class Elements:
             spared[self.parents[i]] |= spared[i]
         out = [False] * len(sizes)
         for i in range(1, len(sizes)):
-            out[i] = out[self.parents[i]] or self.named[i] and not spared[i]
+            out[i] = out[self.parents[i]] or self.named[i] == "never" and not marked[i] or bool(self.named[i]) and not spared[i]
         return out
 
-    def in_containers(self, kept: list[Block], share: float) -> list[bool]:
-        """Which elements lie in a container of the text: one with ``share`` of the ``kept`` text that the fullest one has.
-
-        A container in an article or main element stands for that whole element.
+    def path_values(self, blocks: list[Block]) -> list[float]:
+        """Each path's value: its text outside links a block, raised by punctuation, or half of what a path one step away has."""
+        sums = [[0, 0, 0] for _ in self.path_parents]
+        for block in blocks:
+            total = sums[self.paths[block.element]]
+            total[0] += max(0, len(block.text) - block.linked)
+            total[1] += len(PUNCTUATION.findall(block.text)) if 2 * block.linked < len(block.text) else 0
+            total[2] += 1
+        values = [chars / n * (1 + points / n) if n else 0.0 for chars, points, n in sums]
+        # A path's number is larger than its parent's, so two passes carry every value through the whole tree.
+        for path in range(len(values) - 1, 0, -1):
+            parent = self.path_parents[path]
+            values[parent] = max(values[parent], values[path] / 2)
+        for path in range(1, len(values)):
+            values[path] = max(values[path], values[self.path_parents[path]] / 2)
+        return values
+
+    def content(self, blocks: list[Block], share: float) -> list[Block]:
+        """The blocks in the containers that hold the article.
+
+        Those are the containers with at least ``share`` of the valuable text that the fullest one has; a container in an article or
+        main element stands for all of it, and if that is the fullest, text elsewhere is no part of the article. Text between
+        containers of the article belongs to it unless it is links, and so does a heading in a box beside them.
         """
-        held: dict[int, int] = defaultdict(int)
-        for block in kept:
-            at = block.element
-            while self.tags[at] in PARTS:
-                at = self.parents[at]
-            held[at] += len(block.text)
+        values = self.path_values(blocks)
+        least = share * max((values[self.paths[b.element]] for b in blocks), default=0)
         around = [0] * len(self.tags)  # the outermost article around each element, or else the outermost main element
+        box = list(range(len(self.tags)))  # the container of each element's text
         for i, tag in enumerate(self.tags):
             above = around[self.parents[i]]
             around[i] = i if tag == "article" and self.tags[above] != "article" or tag == "main" and not above else above
-        least = share * max(held.values(), default=0)
-        containers = {around[i] or i for i, chars in held.items() if chars >= least}
-        inside = [False] * len(self.tags)
+            box[i] = around[i] or (box[self.parents[i]] if tag in PARTS else i)
+        held: dict[int, int] = defaultdict(int)
+        for block in blocks:
+            held[box[block.element]] += (len(block.text) - block.linked) * (values[self.paths[block.element]] >= least)
+        best = max(held, key=lambda i: held[i], default=0)
+        chosen = {i for i, chars in held.items() if chars >= share * held[best] and (around[i] or not around[best])}
+        inside, shared = [False] * len(self.tags), {self.parents[i] for i in chosen}
         for i in range(len(inside)):
-            inside[i] = i in containers or inside[self.parents[i]]
-        return inside
+            inside[i] = i in chosen or inside[self.parents[i]]
+        kept = [i for i, b in enumerate(blocks) if inside[b.element]]
+
+        def belongs(i: int, block: Block) -> bool:
+            if inside[block.element]:
+                return True
+            if around[best] or 2 * block.linked >= len(block.text):
+                return False
+            parent = self.parents[box[block.element]]
+            heads = self.tags[block.element] in HEADINGS and parent in shared and self.tags[parent] not in ("", "html", "body")
+            return kept[0] < i < kept[-1] or heads
+
+        return [b for i, b in enumerate(blocks) if belongs(i, b)]
 
 
 def _is_hidden(tag: str, attributes: dict[str, str], inside_article: bool) -> bool:
@@ -142,16 +182,17 @@ def _is_hidden(tag: str, attributes: dict[str, str], inside_article: bool) -> bo
     return tag not in ("html", "body") and ("hidden" in attributes or "true" in attributes.get("aria-hidden", "").lower())
 
 
-def _is_named_surrounding(tag: str, attributes: dict[str, str]) -> bool:
+def _named_surrounding(tag: str, attributes: dict[str, str]) -> str:
+    """Empty, unless the element names itself as surroundings; ``never`` if no article is ever in such."""
     if tag in FORMS:
-        return True
-    if tag in ("html", "body", "article", "main"):
-        return False
-    for name in " ".join(attributes.get(a, "").strip("\"'") for a in ("class", "id", "role")).split():
-        words = [w.lower() for w in WORDS.findall(name)]
-        if words and words[0] not in BESIDE and not SURROUNDINGS.isdisjoint(words):
-            return True
-    return False
+        return "maybe"
+    found = ""
+    if tag not in ("html", "body", "article", "main"):
+        for name in " ".join(attributes.get(a, "").strip("\"'") for a in ("class", "id", "role")).split():
+            words = [w.lower() for w in WORDS.findall(name)]
+            if words and words[0] not in BESIDE and not SURROUNDINGS.isdisjoint(words) and SURROUNDINGS.union(GENERIC).issuperset(words):
+                found = "maybe" if NEVER_TEXT.isdisjoint(words) else "never"
+    return found
 
 
 def text_blocks(page: str) -> tuple[list[Block], Elements]:
@@ -165,15 +206,20 @@ def text_blocks(page: str) -> tuple[list[Block], Elements]:
     numbers = [0]  # of the page and the elements in path
     hidden_from: int | None = None  # depth of the outermost hidden element that is open
     pieces: list[str] = []
+    links: list[str] = []  # those of the pieces that stand in links
+    in_link = False
+    articles = 0  # article and main elements in path
 
     def finish() -> None:
         if text := " ".join(html.unescape("".join(pieces)).split()):
-            blocks.append(Block(tuple(path), text, numbers[-1]))
+            blocks.append(Block(text, numbers[-1], min(len(text), len(" ".join(html.unescape("".join(links)).split())))))
         pieces.clear()
+        links.clear()
 
     def leave(depth: int) -> None:
-        nonlocal hidden_from
+        nonlocal hidden_from, articles
         finish()
+        articles -= sum(tag in ("article", "main") for tag in path[depth:])
         del path[depth:], numbers[depth + 1:]
         if hidden_from is not None and hidden_from >= depth:
             hidden_from = None
@@ -182,8 +228,12 @@ def text_blocks(page: str) -> tuple[list[Block], Elements]:
     for found in MARKUP.finditer(page):
         if hidden_from is None:
             pieces.append(page[end:found.start()])
+            if in_link:
+                links.append(pieces[-1])
         end = found.end()
         tag = (found["tag"] or "").lower()
+        if tag == "a":
+            in_link = not found["close"]
         if tag == "br" or found["raw"]:
             pieces.append(" ")
         if tag not in BLOCKS and tag not in BOILERPLATE:
@@ -196,14 +246,15 @@ def text_blocks(page: str) -> tuple[list[Block], Elements]:
             leave(len(path) - 1)
         finish()
         if tag not in VOID:
-            named = False
+            named = ""
             if hidden_from is None:
                 # Of an attribute given twice, browsers take the first.
                 attributes = {name.lower(): value for name, value in reversed(ATTRIBUTE.findall(found["attributes"]))}
-                if _is_hidden(tag, attributes, "article" in path or "main" in path):
+                if _is_hidden(tag, attributes, articles > 0):
                     hidden_from = len(path)
-                named = _is_named_surrounding(tag, attributes)
+                named = _named_surrounding(tag, attributes)
             path.append(tag)
+            articles += tag in ("article", "main")
             numbers.append(elements.add(tag, numbers[-1], named))
     if hidden_from is None:
         pieces.append(page[end:])
@@ -212,36 +263,13 @@ def text_blocks(page: str) -> tuple[list[Block], Elements]:
     return [b for b in blocks if not left_out[b.element]] or blocks, elements
 
 
-def _steps_between(a: tuple[str, ...], b: tuple[str, ...]) -> int:
-    shared = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        shared += 1
-    return len(a) + len(b) - 2 * shared
-
-
-def main_text(page: str | None, share: float = 0.2, spread: float = 2.0) -> str:
+def main_text(page: str | None, share: float = 0.2) -> str:
     """The page's main text: kept blocks in page order, joined by one space; empty for null or textless pages.
 
-    ``share`` of the best path's value is what a path must reach, and of the fullest container's text a container; ``spread`` is how far, in steps through the tree,
-    a path's value reaches others.
+    ``share`` of the best path's value is what a path must reach, and of the fullest container's text a container.
     """
     blocks, elements = text_blocks(page or "")
-    totals: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, _ in blocks:
-        total = totals[path]
-        total[0] += len(text)
-        total[1] += len(PUNCTUATION.findall(text))
-        total[2] += 1
-    values = {path: chars / nodes * (1 + points / nodes) for path, (chars, points, nodes) in totals.items()}
-    smooth = {}
-    for path in values:
-        near = {other: math.exp(-_steps_between(path, other) ** 2 / (2 * spread ** 2)) for other in values}
-        smooth[path] = max(values[path], sum(w * values[other] for other, w in near.items()) / sum(near.values()))
-    least = share * max(smooth.values(), default=0)
-    inside = elements.in_containers([b for b in blocks if smooth[b.path] >= least], share)
-    return " ".join(b.text for b in blocks if smooth[b.path] >= least or inside[b.element])
+    return " ".join(block.text for block in elements.content(blocks, share))
 
 
 def extract_main_text(pages: DataFrame, keep: list[str], page: str = "html") -> DataFrame:

@@ -1,6 +1,7 @@
 """URL decisions over links, and main text of differently built pages; all pages are made up for the tests."""
 
 import re
+import time
 
 import pytest
 
@@ -96,3 +97,36 @@ def test_pages_without_text_and_broken_pages():
     assert [main_text.main_text(p) for p in (None, "", "<p></p>", "<!-- open", "<script>x", "<a href='")] == [""] * 6
     assert main_text.main_text("plain, text") == "plain, text" == main_text.main_text("<p>plain, text")
     assert main_text.main_text("<div>" * 3000 + "deep") == "deep"
+
+
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<div>", "</div>"), ("<main><div>", "</div></main>")])
+def test_surroundings_without_telling_names_lose_to_the_text(start, end):
+    menu = "<div class=top><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></div>"
+    plain_menu = "<div class=oben><ul><li>Start<li>Nachrichten</ul></div>"
+    table = "<div class='search-results'><table><tr><td>Found<td>12</table></div><p class='social-study'>One study, in short."
+    article = f"<p>{LONG}<p>{LONG}{table}<p>{LONG}"
+    whole = " ".join(re.sub("<[^>]*>", " ", article).split())
+    assert main_text.main_text(f"<body>{menu}{plain_menu}{start}{article}{end}<div class=x><p>Copyright 2020</div>") == whole
+
+
+def test_comments_in_any_language_beside_an_article():
+    assert main_text.main_text(f"<article><p>{LONG}<p>{LONG}</article><div class=kommentare><p>{LONG}</div>") == " ".join(f"{LONG} {LONG}".split())
+
+
+def test_long_footer_of_a_short_page():
+    assert main_text.main_text(f"<div><p>Short, but whole.</div><div class=footer><p>{LONG}</div>") == "Short, but whole."
+
+
+def test_path_values_alone_find_the_text_of_most_pages(spark, data_dir, monkeypatch):
+    pages = [r.html for r in spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet").select("html").collect()]
+    whole = [main_text.main_text(p) for p in pages]
+    for names in ("SURROUNDINGS", "FORMS"):
+        monkeypatch.setattr(main_text, names, frozenset())
+    monkeypatch.setattr(main_text, "BOILERPLATE", frozenset({"head"}))
+    assert sum(main_text.main_text(p) == text for p, text in zip(pages, whole)) >= 0.9 * len(pages)
+
+
+def test_time_of_deeply_nested_text():
+    start = time.process_time()
+    assert len(main_text.main_text("<div>word" * 4000).split()) >= 1
+    assert time.process_time() - start < 2
