@@ -1,16 +1,17 @@
 """Near-duplicate documents by SimHash fingerprints that differ in few bits.
 
-Fingerprints are cut into one segment more than the allowed bits and laid in a ring. If two fingerprints
+Fingerprints are cut into a few segments more than the allowed bits and laid in a ring. If two fingerprints
 are close, then from some segment on every chain of consecutive segments stays within its proportional
-share of the allowed bits: the first is equal, the first two differ in at most one bit, and so on.
-Candidates meet on the equal segment, and the chain test removes most of them before the full distance
-is taken. Segments shared by very many different fingerprints aren't paired at all: their members link
-through fingerprints half-way between them, which finds the same components with a fixed number of rows each.
+share of the allowed bits. Candidates meet on several equal segments together, so that few others share them in the
+largest corpora, and the chain test removes most of those before the full distance is taken. Segments shared by very many
+different fingerprints all the same aren't paired: their members link through fingerprints half-way between
+them, which finds the same components with a fixed number of rows each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ from casetally.llm.batches import bounded_slices, settled
 from casetally.llm.components import connected_components
 
 BITS = 64
-#: Different fingerprints with an equal segment that are still compared pair by pair.
+#: Different fingerprints with equal segments that are still compared pair by pair.
 CROWD = 40
+#: Segments that candidates have in common. With 2 allowed bits these are three of five, about 38 bits: 10 rows a fingerprint.
+EQUAL = 3
 
 
 def fingerprint_texts(texts: list[bytes | None], words: int) -> np.ndarray:
@@ -79,10 +82,18 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2, crowd: int = CROWD)
         raise ValueError("max_bits must be even and below 64")
     if not max_bits:
         return prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
-    n = max_bits + 1
+    equal = EQUAL if max_bits <= 4 else 1  # with more bits, choices of three segments are too many
+    n = max_bits + equal
     bounds = [BITS * i // n for i in range(n + 1)]
     value = F.col("fingerprint")
-    entries = settled(prints.select(value, F.posexplode(F.array(*[_segment(value, i, bounds) for i in range(n)])))
+
+    def joint(chosen: tuple[int, ...]) -> Column:
+        key = F.lit(0).cast("long")
+        for i in chosen:
+            key = F.shiftleft(key, bounds[i + 1] - bounds[i]).bitwiseOR(_segment(value, i, bounds))
+        return key
+
+    entries = settled(prints.select(value, F.posexplode(F.array(*map(joint, combinations(range(n), equal)))))
                       .toDF("fingerprint", "segment", "key"))
     sizes = entries.groupBy("segment", "key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     entries = entries.join(sizes, ["segment", "key"])
@@ -92,8 +103,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2, crowd: int = CROWD)
     differing = F.col("a").bitwiseXOR(F.col("b"))
     chains = F.lit(False)
     for first in range(n):
-        fits, spent = F.col("segment") == first, F.lit(0)
-        for length in range(2, n + 1):
+        fits, spent = F.lit(True), F.lit(0)
+        for length in range(1, n + 1):
             spent = spent + F.bit_count(_segment(differing, (first + length - 1) % n, bounds))
             fits = fits & (spent <= length * max_bits // n)
         chains = chains | fits

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -173,3 +174,13 @@ def test_judged_pages(spark, root):
         fits = [rule for rule in fits if path.startswith(rule[rule.index("/"):])]
         rule = max(fits, key=len, default=None)
         assert (r.host, r.path, r.rule, r.verdict) == (host, path, rule, jobs.URL_RULES.get(rule, "allow"))
+
+
+def test_filter_finds_pairs_among_many_fingerprints(spark):
+    """With random fingerprints no key is crowded: each close pair is linked itself, and nothing else is."""
+    rng = np.random.default_rng(8)
+    base = rng.integers(-(1 << 63), 1 << 63, 60_000, dtype=np.int64)
+    flips = (np.int64(1) << rng.integers(0, 63, 300)) | (np.int64(1) << rng.integers(0, 63, 300))
+    table = spark.createDataFrame(pa.table({"fingerprint": np.concatenate([base, base[:300] ^ flips])}).to_pandas()).distinct()
+    links = {(r.a, r.b) for r in simhash.close_fingerprints(table, 2, crowd=3).collect()}
+    assert links == {tuple(sorted((int(a), int(a ^ f)))) for a, f in zip(base[:300], flips)}
