@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from casetally.sources.workspace import checkpoint_root, fresh_folder
 
 #: Text bytes that one step of an Arrow task holds as words or hashes at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def settled(frame: DataFrame) -> DataFrame:
@@ -31,7 +31,10 @@ def fresh_table(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 def bounded_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with at most ``limit`` bytes of ``column``; a longer row stands alone."""
+    """Cut a batch into runs of rows with at most ``limit`` bytes of ``column``; a longer row stands alone.
+
+    Memory that Arrow keeps for reuse goes back after each batch, as Python workers live on between stages.
+    """
     sizes = np.cumsum(byte_lengths(batch.column(column)))
     start = 0
     while start < batch.num_rows:
@@ -39,6 +42,7 @@ def bounded_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES)
         end = max(start + 1, int(np.searchsorted(sizes, before + limit, side="right")))
         yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(column: pa.Array) -> np.ndarray:
