@@ -207,4 +207,5 @@ def pack(pieces: DataFrame, size: int = 2048, block_rows: int = BLOCK_ROWS, loos
     places = done[0]
     for more in done[1:]:
         places = places.unionByName(more)
-    return rows.join(places, "_row").drop("_row")
+    # Written first, so that Spark knows their size and shuffles the token ids only if the places are too many to send around.
+    return rows.join(fresh_table(places, "places"), "_row").drop("_row")
