@@ -26,7 +26,7 @@ def settled(frame: DataFrame) -> DataFrame:
 def fresh_table(frame: DataFrame, purpose: str) -> DataFrame:
     """``frame`` written as Parquet to a new folder beside the checkpoints and read again: compact for wide results."""
     folder = fresh_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
+    frame.write.option("compression", "zstd").parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
