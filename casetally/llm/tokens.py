@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from casetally.llm.batches import bounded_slices, ragged_positions
 
 #: Memory that a worker spends on pieces whose ids it remembers, and what each takes beside its letters and ids.
-REMEMBERED_BYTES, ENTRY_BYTES = 32 << 20, 180
+REMEMBERED_BYTES, ENTRY_BYTES = 96 << 20, 180
 #: A Latin-1 word, then symbols other than the apostrophe, which starts contractions; either may be missing.
 WORD_AND_SYMBOLS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
