@@ -15,10 +15,11 @@ import argparse
 import inspect
 import sys
 
-from casetally.plans import canonical, dashboard, exports, ingest, quality, regional, requests, yearly
+from casetally.plans import (canonical, corrected, dashboard, exports, facilities, ingest, outlook, quality, regional, requests,
+                             yearly)
 from casetally.session import build_session
 
-JOB_MODULES = (yearly, regional, requests, dashboard, quality, canonical, exports, ingest)
+JOB_MODULES = (yearly, regional, requests, dashboard, quality, canonical, corrected, facilities, outlook, exports, ingest)
 
 
 def jobs() -> dict:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casetally.sinks.exports import name_partition_folders
 from casetally.sources import case_files
-from casetally.sources.tables import UPLOADED, read_case_counts, read_table
+from casetally.sources.tables import COUNT, REGION, UPLOADED, YEAR, read_case_counts, read_table
 from casetally.sources.workspace import fresh_folder
 
 
@@ -98,3 +98,31 @@ def merge_uploads_into_cases(spark: SparkSession, root: str, out: str | None = N
     """Merge the uploaded files into the case table, one row per id; return the merged table as written."""
     return merge_uploads(read_case_counts(spark, root), read_table(spark, root, "case_files"),
                          out or fresh_folder(spark, "merge-uploads"))[0]
+
+
+def merge_effect(cases: DataFrame, merged: DataFrame) -> DataFrame:
+    """Per district name and year as stored (NULL is one of them): why the total changed from ``cases`` to ``merged``.
+
+    ``repeats`` is what repeated rows had added, ``added`` comes from ids that ``cases`` lacks, and ``revised`` is the net
+    effect of newer versions, so that a case moved elsewhere lowers one total and raises another. Rows of ``cases``
+    with the same id must be copies.
+    """
+    keys = [F.col(REGION).alias("region"), F.col(YEAR).alias("year")]
+    count = F.coalesce(F.col(COUNT), F.lit(0)).cast("long")
+    once = cases.groupBy("id", *keys, count.alias("cases")).agg(F.count(F.lit(1)).alias("copies"))
+    known = cases.select("id").distinct().withColumn("_known", F.lit(True))
+    new = merged.select("id", *keys, count.alias("cases")).join(known, "id", "left")
+    none = F.lit(0).cast("long")
+    parts = once.select("region", "year", (F.col("cases") * F.col("copies")).alias("old"), F.col("cases").alias("old_once"),
+                        none.alias("kept"), none.alias("added")).unionByName(
+        new.select("region", "year", none.alias("old"), none.alias("old_once"),
+                   F.when(F.col("_known"), F.col("cases")).otherwise(none).alias("kept"),
+                   F.when(F.col("_known").isNull(), F.col("cases")).otherwise(none).alias("added")))
+    sums = parts.groupBy("region", "year").agg(*[F.sum(c).alias(c) for c in ("old", "old_once", "kept", "added")])
+    return sums.select("region", "year", F.col("old").alias("old_total"), (F.col("old") - F.col("old_once")).alias("repeats"), "added",
+                       (F.col("kept") - F.col("old_once")).alias("revised"), (F.col("kept") + F.col("added")).alias("new_total"))
+
+
+def merge_effect_by_region_year(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the uploads and explain each district's changed totals: repeats removed, cases added, cases revised."""
+    return merge_effect(read_case_counts(spark, root), merge_uploads_into_cases(spark, root))

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from casetally.plans.ingest import merge_uploads
+from casetally.plans.ingest import merge_effect, merge_uploads
 
 CASES = "id long, nama_kabupaten_kota string, kode_fasyankes long, jumlah_kasus int, diunggah_pada timestamp"
 
@@ -33,3 +33,12 @@ def test_latest_version_of_each_id_wins(spark, scratch):
     assert sorted(map(tuple, again.collect())) == want
     alone, _ = merge_uploads(cases, lines.limit(0), f"{scratch}/three")
     assert sorted(r.id for r in alone.collect()) == [1, 2, 3, 4]
+
+
+def test_changed_totals_are_explained(spark):
+    columns = "id long, nama_kabupaten_kota string, tahun int, jumlah_kasus int"
+    old = spark.createDataFrame([(1, "A", 2020, 5), (1, "A", 2020, 5), (2, "A", 2020, 3), (3, None, None, None)], columns)
+    new = spark.createDataFrame([(1, "A", 2020, 5), (2, "B", 2020, 4), (3, None, None, 2), (4, "A", 2020, 7)], columns)
+    assert sorted(map(tuple, merge_effect(old, new).collect()), key=str) == [
+        ("A", 2020, 13, 5, 7, -3, 12), ("B", 2020, 0, 0, 0, 4, 4), (None, None, 0, 0, 0, 2, 2)]
+    assert {r[3:6] for r in merge_effect(old, old.distinct()).collect()} == {(5, 0, 0), (0, 0, 0)}
