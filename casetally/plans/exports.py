@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from casetally.operators.clean import clean_cases
 from casetally.operators import slicing
 from casetally.plans.requests import selections
-from casetally.sinks import exports
+from casetally.sinks import exports, workbooks
 from casetally.sources.tables import read_case_counts, read_csv, read_table
 from casetally.sources.workspace import fresh_folder
 
@@ -78,6 +78,14 @@ def export_latest_json(spark: SparkSession, root: str, out: str | None = None) -
     return exports.read_json_export(spark, path, sliced.schema)
 
 
+def export_latest_excel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the default slice as Excel workbooks; return them read back."""
+    path = out or fresh_folder(spark, "export_latest_excel")
+    sliced = default_slice(read_case_counts(spark, root))
+    workbooks.export_excel(sliced, path)
+    return workbooks.read_excel_export(spark, path, sliced.schema)
+
+
 def export_slices(df: DataFrame, path: str, prefix: str = "kasus", period: str = YEAR_NAME,
                   district: str = DISTRICT, fmt: str = "csv", run_date: dt.date | str | None = None,
                   rename_folders: bool = True) -> list[str]:
@@ -129,9 +137,8 @@ def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefi
     A request's slice is its year's cleaned rows of the districts it lists.
     It is one folder with exactly those rows,
     ``path/<format>/<prefix>_<year>_filtered_<date>/selection=<id>/``, which
-    requests for the same year, districts and format share. Excel requests get
-    the CSV form (with a byte-order mark, which spreadsheets open directly), as
-    no spreadsheet writer runs on the executors. With ``rename_folders`` false
+    requests for the same year, districts and format share; the formats are
+    ``csv``, ``json`` and ``xlsx``. With ``rename_folders`` false
     the year folders keep their written names (``download=<name>``), for object
     stores where a rename copies the files.
 
@@ -140,7 +147,8 @@ def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefi
     request whose slice is empty gets no download (NULL).
     """
     date = run_date_text(run_date)
-    fmt = F.when(F.upper("format_pilih") == "JSON", F.lit("json")).otherwise(F.lit("csv"))
+    asked = F.upper("format_pilih")
+    fmt = F.when(asked == "JSON", "json").when(asked == "EXCEL", "xlsx").otherwise("csv")
     chosen = selections(requests, slicing.latest_value(cases, "tahun")).select(
         "request_id", "year", fmt.alias("format"), F.array_sort("names").alias("names"))
     chosen = chosen.withColumn("selection", F.sha2(F.to_json(F.struct("year", "names")), 256))
@@ -159,6 +167,9 @@ def request_downloads_of(requests: DataFrame, cases: DataFrame, path: str, prefi
                f"{path}/{name}", partition_by=["download", "selection"])
         if rename_folders:
             exports.name_partition_folders(requests.sparkSession, f"{path}/{name}", "download")
+    year_folder = "" if rename_folders else "download="
+    into = F.concat(F.lit(year_folder), download("_year"), F.lit("/selection="), "selection")
+    workbooks.export_excel(rows.filter(F.col("format") == "xlsx").select(into.alias("_folder"), *cleaned.columns), f"{path}/xlsx", "_folder")
     held = cases.groupBy(F.col("tahun").alias("_year"), F.col("nama_kabupaten_kota").alias("_district")).agg(
         F.count(F.lit(1)).alias("_rows"))
     written = picks.join(held, ["_year", "_district"]).groupBy("selection", "format").agg(F.sum("_rows").alias("n_rows"))

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 
 from casetally.operators.clean import clean_cases
 from casetally.plans import exports as export_jobs
-from casetally.sinks import exports
+from casetally.sinks import exports, workbooks
 from tests.small_tables import cases_small
 
 SCHEMA = "id long, note string, label string, n int, at timestamp"
@@ -119,12 +119,13 @@ def test_request_downloads(spark, scratch):
     path = os.path.join(scratch, "dl")
     manifest = export_jobs.request_downloads_of(reqs, cases, path, run_date="20250102")
     got = sorted((r.request_id, r.format, r.download, r.n_rows) for r in manifest.collect())
-    assert got == [(10, "json", "kasus_2022_filtered_20250102", 2), (11, "csv", "kasus_2022_filtered_20250102", 1),
+    assert got == [(10, "json", "kasus_2022_filtered_20250102", 2), (11, "xlsx", "kasus_2022_filtered_20250102", 1),
                    (12, "csv", "kasus_2021_filtered_20250102", 1), (13, "csv", None, 0)]
     folders = {r.request_id: r.folder for r in manifest.collect()}
     assert folders[10].startswith("json/kasus_2022_filtered_20250102/") and folders[13] is None
     assert sorted(r.id for r in spark.read.json(os.path.join(path, folders[10])).collect()) == [1, 2]
-    assert [r[0] for r in spark.read.csv(os.path.join(path, folders[11]), header=True).collect()] == ["2"]
+    assert [r[0] for r in spark.read.csv(os.path.join(path, folders[12]), header=True).collect()] == ["3"]
+    assert [r.id for r in workbooks.read_excel_export(spark, os.path.join(path, folders[11]), clean_cases(cases).schema).collect()] == [2]
 
 
 def test_equal_requests_share_their_files(spark, scratch):
@@ -132,7 +133,7 @@ def test_equal_requests_share_their_files(spark, scratch):
         [(1, "KOTA A", "0-4", "L", 1, 2022), (2, "KOTA B", "5-14", "P", 2, 2022)],
         "id long, nama_kabupaten_kota string, kelompok_umur string, jenis_kelamin string, jumlah_kasus int, tahun int")
     reqs = spark.createDataFrame(
-        [(1, 2022, ["KOTA B", "KOTA A"], "CSV"), (2, None, ["KOTA A", "KOTA B", "KOTA A"], "Excel"),
+        [(1, 2022, ["KOTA B", "KOTA A"], "CSV"), (2, None, ["KOTA A", "KOTA B", "KOTA A"], "CSV"),
          (3, 2022, ["KOTA A"], "CSV")],
         "request_id long, tahun int, kota_pilih array<string>, format_pilih string")
     path = os.path.join(scratch, "shared")
