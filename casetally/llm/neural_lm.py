@@ -1,10 +1,10 @@
 """Score texts with a log-bilinear language model trained on the corpus by noise-contrastive estimation.
 
 The most frequent words are classes of their own; all others share classes by their ending, within which a
-word has its smoothed relative frequency. The model gives each class a vector as context and one as
-outcome; their products, normalised by a batched matrix product over all classes, are the log-probabilities
-of a class after another. It is trained in numpy on the class pairs of the whole training part, whose number
-is bounded by the classes, with the expectation over the noise taken exactly.
+word has its smoothed relative frequency. The model gives each class a vector for each place in the context and one as
+outcome. The context's vectors add up to the one expected next; its products with all outcomes, from batched matrix
+products, are normalised to the log-probabilities of the next class. It is trained in numpy by tasks that each go over
+their share of the whole training part, and whose models are averaged.
 """
 
 from __future__ import annotations
@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 from casetally.llm.batches import bounded_slices, fresh_table, settled
 
 #: Words with a class of their own, and classes for the endings of all others.
-OWN_CLASSES, ENDING_CLASSES = 1792, 256
+OWN_CLASSES, ENDING_CLASSES = 672, 96
 CLASSES = OWN_CLASSES + ENDING_CLASSES
+#: Preceding tokens that a prediction uses, and tokens that each step of training learns from.
+CONTEXT, STEP_TOKENS = 4, 4096
+#: Tasks that add up the models trained on parts of the corpus.
+SUMMING_TASKS = 16
 #: Frequent words whose counts travel with the tasks; counts of rarer ones are joined.
 HEAD_WORDS = 1 << 18
 #: The end of a text counts as a word; real words are never empty.
@@ -112,11 +116,11 @@ def encode_texts(docs: DataFrame, keep: list[str], encoder: Encoder, text: str =
     return source.mapInArrow(encode, ", ".join([*kinds, ENCODED]))
 
 
-def _pairs(classes: np.ndarray, ends: np.ndarray, end_class: int) -> np.ndarray:
-    """Each token's class pair with the one before it as one number; a text starts after an end."""
-    before = np.concatenate([[end_class], classes[:-1]]).astype(np.int64)
-    before[ends[:-1][ends[:-1] < len(classes)]] = end_class
-    return before * CLASSES + classes
+def _contexts(classes: np.ndarray, ends: np.ndarray, end_class: int) -> np.ndarray:
+    """For each token the classes of the ``CONTEXT`` tokens before it, nearest first; a text starts after ends."""
+    starts = np.repeat(ends[:-1], np.diff(ends))
+    place = np.arange(len(classes))
+    return np.stack([np.where(place - k >= starts, classes[np.maximum(place - k, 0)], np.uint16(end_class)) for k in range(1, CONTEXT + 1)])
 
 
 def _classes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -130,8 +134,9 @@ def pair_counts(encoded: DataFrame, end_class: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES ** 2, np.int64)
         for batch in batches:
-            if batch.num_rows:
-                found, times = np.unique(_pairs(*_classes_of(batch.column("classes")), end_class), return_counts=True)
+            for part in bounded_slices(batch, "classes"):
+                classes, ends = _classes_of(part.column("classes"))
+                found, times = np.unique(_contexts(classes, ends, end_class)[0].astype(np.int64) * CLASSES + classes, return_counts=True)
                 total[found] += times
         found = np.flatnonzero(total)
         for start in range(0, len(found), 1 << 18):
@@ -144,10 +149,44 @@ def pair_counts(encoded: DataFrame, end_class: int) -> np.ndarray:
     return matrix.reshape(CLASSES, CLASSES)
 
 
-def train(pairs: np.ndarray, width: int = 32, noise: float = 20.0, steps: int = 90, rate: float = 0.05, seed: int = 1) -> np.ndarray:
-    """Fit context and outcome vectors to a matrix of pair counts; returns log10 P(column | row), rows summing to 1.
-
-    Each observed outcome is told from ``noise`` draws of the classes' own frequencies.
+@dataclass
+class Model:
+    """A vector for each class at each place of the context, and a vector and a bias for each class as outcome."""
+
+    context: np.ndarray
+    outcome: np.ndarray
+    bias: np.ndarray
+
+    def predicted(self, before: np.ndarray) -> np.ndarray:
+        """The vector that each token's context (a column of ``before``) leads to expect."""
+        return sum(table[classes] for table, classes in zip(self.context, before))
+
+    def flat(self) -> np.ndarray:
+        """All values in one row."""
+        return np.concatenate([v.ravel() for v in (self.context, self.outcome, self.bias)]).astype(np.float64)
+
+    def with_values(self, flat: np.ndarray) -> Model:
+        """A model of the same shape with the values that ``flat`` gave."""
+        ends = np.cumsum([self.context.size, self.outcome.size])
+        parts = np.split(flat.astype(np.float32), ends)
+        return Model(*(part.reshape(v.shape) for part, v in zip(parts, (self.context, self.outcome, self.bias))))
+
+    def score(self, classes: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """log10 of each token's probability after its context."""
+        logs, share = np.empty(len(classes), np.float32), np.exp(self.bias)
+        for start in range(0, len(classes), 256):
+            part = slice(start, start + 256)
+            scores = self.predicted(before[:, part]) @ self.outcome.T
+            logs[part] = scores[np.arange(len(scores)), classes[part]] + self.bias[classes[part]]
+            # Scores stay far below what overflows, so that no row's largest has to be taken off.
+            logs[part] -= np.log(np.exp(scores, out=scores) @ share)
+        return logs / np.float32(np.log(10))
+
+
+def first_model(pairs: np.ndarray, width: int = 32, noise: float = 20.0, steps: int = 90, rate: float = 0.05, seed: int = 1) -> Model:
+    """A model that knows only the nearest token, fitted to how often each class (column) follows each other one (row).
+
+    Each observed outcome is told from ``noise`` draws of the classes' own frequencies, whose expectation is exact.
     """
     rng = np.random.default_rng(seed)
     size, total = len(pairs), max(1.0, float(pairs.sum()))
@@ -169,10 +208,88 @@ def train(pairs: np.ndarray, width: int = 32, noise: float = 20.0, steps: int =
             first += 0.1 * (gradient - first)
             second += 0.01 * (gradient ** 2 - second)
             value += rate * (1 - step / (steps + 1)) * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    scores = context @ outcome.T + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return (scores / np.log(10)).astype(np.float32)
+    return Model(np.concatenate([context[None], np.zeros((CONTEXT - 1, size, width), np.float32)]), outcome, bias)
+
+
+def _add_rows(size: int, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A matrix of ``size`` rows with each of ``values`` added to its row."""
+    order = np.argsort(rows, kind="stable")
+    placed = rows[order]
+    first = np.flatnonzero(np.append(True, placed[1:] != placed[:-1]))
+    total = np.zeros((size, values.shape[1]), np.float32)
+    total[placed[first]] = np.add.reduceat(values[order], first)
+    return total
+
+
+class Learner:
+    """Goes on training a copy of a model by noise-contrastive estimation, a few thousand tokens at a time."""
+
+    def __init__(self, model: Model, frequency: np.ndarray, noise: float = 20.0, draws: int = 128, rate: float = 0.05, seed: int = 3) -> None:
+        self.model = Model(model.context.copy(), model.outcome.copy(), model.bias.copy())
+        self.frequency, self.noise, self.draws, self.rate = frequency, noise, draws, rate
+        self.offset = np.log(noise * frequency).astype(np.float32)
+        self.rng = np.random.default_rng(seed)
+        self.squares = [np.full(v.shape, 1.0, np.float32) for v in (model.context, model.outcome, model.bias)]
+        self.tokens = 0
+
+    def learn(self, classes: np.ndarray, before: np.ndarray) -> None:
+        """One step up the slope; all tokens share the words drawn as noise."""
+        model, size = self.model, len(self.frequency)
+        drawn = self.rng.choice(size, self.draws, p=self.frequency)
+        expected = model.predicted(before)
+        own, other = model.outcome[classes], model.outcome[drawn]
+        likely = model.bias - self.offset
+        # How far observed words are from being told from noise, and noise from being told from them.
+        missed = 1 / (1 + np.exp(np.einsum("ij,ij->i", expected, own) + likely[classes]))
+        taken = expected @ -other.T
+        taken -= likely[drawn]
+        np.exp(taken, out=taken)
+        taken += 1
+        np.divide(np.float32(self.noise / self.draws), taken, out=taken)
+        to_context = missed[:, None] * own - taken @ other
+        outcome = _add_rows(size, classes, missed[:, None] * expected) - _add_rows(size, drawn, taken.T @ expected)
+        bias = np.bincount(classes, missed, size) - np.bincount(drawn, taken.sum(axis=0), size)
+        context = np.stack([_add_rows(size, row, to_context) for row in before])
+        for value, slope, squares in zip((model.context, model.outcome, model.bias), (context, outcome, bias.astype(np.float32)), self.squares):
+            squares += slope ** 2
+            value += self.rate * slope / np.sqrt(squares)
+        self.tokens += len(classes)
+
+
+def train(encoded: DataFrame, end_class: int) -> Model:
+    """Fit a model to all encoded texts.
+
+    It starts from the nearest token alone, whose pair counts have a fixed size. Each task then goes on training a copy on
+    its whole share of the texts, with all context places, and the copies are averaged by the tokens they have seen.
+    """
+    pairs = pair_counts(encoded, end_class)
+    first = first_model(pairs)
+    frequency = pairs.sum(axis=0).astype(np.float64) + 0.5
+    start = encoded.sparkSession.sparkContext.broadcast((first, frequency / frequency.sum()))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = Learner(*start.value)
+        for batch in batches:
+            for part in bounded_slices(batch, "classes"):
+                classes, ends = _classes_of(part.column("classes"))
+                before = _contexts(classes, ends, end_class)
+                for k in range(0, len(classes), STEP_TOKENS):
+                    learner.learn(classes[k:k + STEP_TOKENS], before[:, k:k + STEP_TOKENS])
+        if learner.tokens:
+            yield pa.RecordBatch.from_arrays([pa.array([(learner.model.flat() * learner.tokens).tobytes()], pa.binary()), pa.array([learner.tokens])], ["total", "tokens"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, tokens = np.zeros_like(start.value[0].flat()), 0
+        for batch in batches:
+            for one, n in zip(batch.column("total"), batch.column("tokens")):
+                total += np.frombuffer(one.as_buffer())
+                tokens += n.as_py()
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([tokens])], ["total", "tokens"])
+
+    schema = "total binary, tokens long"
+    sums = encoded.select("classes").mapInArrow(learn, schema).repartition(SUMMING_TASKS).mapInArrow(add, schema).collect()
+    tokens = sum(r.tokens for r in sums)
+    return first.with_values(sum(np.frombuffer(r.total) for r in sums) / tokens) if tokens else first
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -197,16 +314,16 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     shares[OWN_CLASSES:] = np.log10(shares[OWN_CLASSES:] + 1)
 
     encoded = fresh_table(encode_texts(source, ["doc_id", "training"], encoder).withColumn("_row", F.monotonically_increasing_id()), "encoded")
-    table = (train(pair_counts(encoded.where("training"), end_class)) - shares[None, :].astype(np.float32)).ravel()
-    shared_table = docs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast((train(encoded.where("training"), end_class), shares))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, shares = shared.value
         for batch in batches:
-            if batch.num_rows:
-                classes, ends = _classes_of(batch.column("classes"))
-                logs = shared_table.value[_pairs(classes, ends, end_class)].astype(np.float64)
-                yield pa.RecordBatch.from_arrays([*map(batch.column, range(batch.num_columns - 1)), pa.array(np.add.reduceat(logs, ends[:-1]))],
-                                                 [*batch.schema.names[:-1], "class_score"])
+            for part in bounded_slices(batch, "classes"):
+                classes, ends = _classes_of(part.column("classes"))
+                logs = model.score(classes, _contexts(classes, ends, end_class)) - shares[classes]
+                yield pa.RecordBatch.from_arrays([*map(part.column, range(part.num_columns - 1)), pa.array(np.add.reduceat(logs, ends[:-1]))],
+                                                 [*part.schema.names[:-1], "class_score"])
 
     kept = encoded.select("_row", "doc_id", "training", "n_tokens", "n_known", "count_logs", "shared_logs", "classes")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1])
