@@ -36,22 +36,22 @@ def _with_bom(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed(first, BOM + first)
 
 
-def export_csv(df: DataFrame, path: str, bom: bool = True, partition_by: list[str] | None = None) -> None:
+def export_csv(df: DataFrame, path: str, bom: bool = True, partition_by: list[str] | None = None, compression: str = "none") -> None:
     """Write ``df`` as a folder of CSV files with a header (and a BOM); fails if ``path`` exists."""
     out = _with_bom(df) if bom and not partition_by else df
     if bom and partition_by:
         first = next(c for c in df.columns if c not in partition_by)
         out = df.withColumnRenamed(first, BOM + first)
-    writer = out.write.mode("errorifexists").options(**_CSV_OPTIONS)
+    writer = out.write.mode("errorifexists").options(**_CSV_OPTIONS).option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
-def export_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def export_json(df: DataFrame, path: str, partition_by: list[str] | None = None, compression: str = "none") -> None:
     """Write ``df`` as JSON Lines: every column a key, NULL as null, non-ASCII text unescaped."""
     writer = df.write.mode("errorifexists").option("ignoreNullFields", "false").option(
-        "timestampFormat", TIMESTAMP_FORMAT).option("encoding", "UTF-8")
+        "timestampFormat", TIMESTAMP_FORMAT).option("encoding", "UTF-8").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)

@@ -146,6 +146,27 @@ def test_equal_requests_share_their_files(spark, scratch):
     assert len(files) == 2
 
 
+def test_overlapping_requests_write_each_row_once_per_format(spark, scratch):
+    """Invented districts; 30 requests for a year overlap in most of them."""
+    cases = spark.createDataFrame([(i, f"KOTA {i % 20}", "0-4", "L", 1, 2022) for i in range(200)],
+                                  "id long, nama_kabupaten_kota string, kelompok_umur string, jenis_kelamin string, jumlah_kasus int, tahun int")
+    asked = {i: sorted({(i * k) % 20 for k in range(1 + i % 15)}) for i in range(30)}
+    reqs = spark.createDataFrame([(i, 2022, [f"KOTA {d}" for d in of], ["CSV", "JSON", "Excel"][i % 3]) for i, of in asked.items()],
+                                 "request_id long, tahun int, kota_pilih array<string>, format_pilih string")
+    path = os.path.join(scratch, "overlapping")
+    manifest = export_jobs.request_downloads_of(reqs, cases, path, run_date="20250102").collect()
+    schema = clean_cases(cases).schema
+    read = {"csv": lambda at: exports.read_csv_export(spark, at, schema), "json": lambda at: exports.read_json_export(spark, at, schema),
+            "xlsx": lambda at: workbooks.read_excel_export(spark, at, schema)}
+    assert len(manifest) == 30
+    for r in manifest:
+        wanted = [i for i in range(200) if i % 20 in asked[r.request_id]]
+        assert sorted(row.id for row in read[r.format](os.path.join(path, r.folder)).collect()) == wanted and r.n_rows == len(wanted)
+    for name, files in read.items():
+        ids = [row.id for row in files(os.path.join(path, name, "*", "*")).collect()]
+        assert len(ids) == len(set(ids))
+
+
 def test_clean_table_is_partitioned_by_year(spark, scratch):
     cases = cases_small(spark).union(spark.createDataFrame([(17, "KOTA F", "0-4", "P", 2, None)], cases_small(spark).schema))
     path = os.path.join(scratch, "clean")
