@@ -1,7 +1,7 @@
 """Find benchmark items in training documents, verbatim or reworded.
 
 Benchmark items are TF-IDF vectors whose word weights come from all passages of the corpus. A distributed
-randomised singular value decomposition of the items and of a sample of the corpus's passages gives a latent space, in which
+randomised singular value decomposition of the items and of all passages of the corpus gives a latent space, in which
 words that the corpus uses alike lie close together. Each passage of each document is projected
 into it and compared with all items by cosine. As a short item is lost in a passage, every place that holds an item's rarest run of
 four words is a candidate too. Candidates then have to share most of an item's words in order
@@ -28,8 +28,8 @@ from casetally.llm.neural_lm import END, lower_words
 STEP = 16
 #: Cells in which passages are counted by word, and the most benchmark text that travels with each task.
 WORD_CELLS, MOST_BENCHMARK_BYTES = 1 << 18, 64 << 20
-#: Passages of the corpus, as an expected number, that the latent space is fitted to; every passage is searched.
-SAMPLED_PASSAGES = 50_000
+#: Rows that are multiplied as one dense block over the words they hold, and words whose sums travel together.
+BLOCK_PASSAGES, BLOCK_WORDS = 64, 1024
 #: Words of the run that an item is looked up by, and cells that tell most other runs apart from those.
 RUN, RUN_CELLS = 4, 1 << 22
 MARKS = ".,;:!?\"'()[]{}<>«»“”‘’…*#$%&|-–—"
@@ -69,10 +69,10 @@ def run_cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - RUN_CELLS.bit_length() + 1)).astype(np.int64)
 
 
-def passage_frequencies(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, int]:
-    """In how many steps of ``STEP`` words each word cell occurs, over all whole texts, and the number of steps."""
+def passage_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """In how many steps of ``STEP`` words each word cell occurs, over all whole texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(WORD_CELLS + 1, np.int64)
+        total = np.zeros(WORD_CELLS, np.int64)
         for batch in batches:
             for part in bounded_slices(batch, "text"):
                 _, cells, codes, lengths = _coded_words(part.column("text"))
@@ -82,22 +82,20 @@ def passage_frequencies(docs: DataFrame, text: str = "text") -> tuple[np.ndarray
                 steps[np.cumsum(at == 0) - 1, at] = cells[codes]
                 steps.sort(axis=1)  # a word that a step holds twice counts once
                 steps[:, 1:][steps[:, 1:] == steps[:, :-1]] = WORD_CELLS
-                total[:-1] += np.bincount(steps.ravel(), minlength=WORD_CELLS + 1)[:-1]
-                total[-1] += len(steps)
+                total += np.bincount(steps.ravel(), minlength=WORD_CELLS + 1)[:-1]
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["cell", "n"])
 
     counted = docs.select(docs[text].alias("text")).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.zeros(WORD_CELLS + 1, np.int64)
+    frequencies = np.zeros(WORD_CELLS, np.int64)
     frequencies[counted.column("cell").to_numpy()] = counted.column("n").to_numpy()
-    return frequencies[:-1], int(frequencies[-1])
+    return frequencies
 
 
-def sampled_passages(docs: DataFrame, share: float, words: pa.Array, weights: np.ndarray, text: str = "text") -> DataFrame:
-    """TF-IDF vectors (``at``, ``weight``) over ``words`` of all passages in about a ``share`` of the texts.
+def corpus_passages(docs: DataFrame, words: pa.Array, weights: np.ndarray, text: str = "text") -> DataFrame:
+    """TF-IDF vectors (``at``, ``weight``) over ``words`` of all passages of all texts.
 
-    Texts are chosen by their hash, so a repeated run chooses the same; passages with fewer than two of the words say nothing
-    about how these belong together and are left out.
+    Passages with fewer than two of the words say nothing about how these belong together and are left out.
     """
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,35 +110,52 @@ def sampled_passages(docs: DataFrame, share: float, words: pa.Array, weights: np
                 at, times = (held % len(words))[kept], times[kept]
                 ends = pa.array(np.concatenate([[0], np.cumsum(sizes[sizes > 1])]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(at.astype(np.int32))),
-                                                  pa.ListArray.from_arrays(ends, pa.array(times * weights[at]))], ["at", "weight"])
+                                                  pa.ListArray.from_arrays(ends, pa.array((times * weights[at]).astype(np.float32)))], ["at", "weight"])
 
-    chosen = docs.select(docs[text].alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    return chosen.mapInArrow(weigh, "at array<int>, weight array<double>")
+    return docs.select(docs[text].alias("text")).mapInArrow(weigh, "at array<int>, weight array<float>")
 
 
 def randomised_svd(rows: DataFrame, columns: int, rank: int, rounds: int = 3, seed: int = 2) -> np.ndarray:
     """The leading right singular vectors (``columns`` by up to ``rank``) of a sparse matrix.
 
-    ``rows`` has ``at`` (array of column numbers) and ``weight``. Each round multiplies a random start by the matrix
-    and its transpose: partitions add up their rows' share, and the driver sums matrices of this fixed size.
+    ``rows`` has ``at`` (array of distinct column numbers) and ``weight``. Each round multiplies a random start by the matrix
+    and its transpose: tasks add up their rows' share and then each other's, and the driver gets one matrix of this fixed size.
     """
     basis = np.linalg.qr(np.random.default_rng(seed).normal(size=(columns, min(rank + 10, columns))))[0]
+    # One task for each core: every task has a whole matrix to pass on.
+    rows = rows.select("at", "weight").coalesce(rows.sparkSession.sparkContext.defaultParallelism)
 
     def product(basis: np.ndarray) -> np.ndarray:
+        start = basis.astype(np.float32)
+
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(basis)
+            total = np.zeros(start.shape)
+            for batch in batches:
+                for low in range(0, batch.num_rows, BLOCK_PASSAGES):
+                    at, weight = (batch.column(name).slice(low, BLOCK_PASSAGES) for name in ("at", "weight"))
+                    used, place = np.unique(at.flatten().to_numpy(), return_inverse=True)
+                    block = np.zeros((len(at), len(used)), np.float32)
+                    block[np.repeat(np.arange(len(at)), pc.list_value_length(at).to_numpy()), place] = weight.flatten().to_numpy()
+                    total[used] += block.T @ (block @ start[used])
+            for low in range(0, columns, BLOCK_WORDS):
+                yield pa.RecordBatch.from_arrays([pa.array([low]), pa.array([total[low:low + BLOCK_WORDS].tobytes()], pa.binary())], ["low", "total"])
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals: dict[int, np.ndarray] = {}
             for batch in batches:
-                for at, weight in zip(batch.column("at").to_pylist(), batch.column("weight").to_pylist()):
-                    total[at] += np.outer(weight, np.array(weight) @ basis[at])
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+                for low, part in zip(batch.column("low").to_pylist(), batch.column("total")):
+                    totals[low] = totals.get(low, 0) + np.frombuffer(part.as_buffer())
+            yield pa.RecordBatch.from_arrays([pa.array([*totals], pa.int64()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["low", "total"])
 
-        parts = rows.select("at", "weight").mapInArrow(multiply, "total binary").toLocalIterator()
-        return sum((np.frombuffer(p.total).reshape(basis.shape) for p in parts), np.zeros_like(basis))
+        kind = "low long, total binary"
+        parts = rows.mapInArrow(multiply, kind).repartition("low").mapInArrow(add, kind).collect()
+        return np.concatenate([np.frombuffer(p.total) for p in sorted(parts, key=lambda p: p.low)]).reshape(basis.shape)
 
     for _ in range(rounds):
         basis = np.linalg.qr(product(basis))[0]
     values, vectors = np.linalg.eigh(basis.T @ product(basis))
-    return basis @ vectors[:, ::-1][:, :rank] * (values[::-1][:rank] > 1e-9)
+    # Below this share of the largest, values are rounding errors of the products.
+    return basis @ vectors[:, ::-1][:, :rank] * (values[::-1][:rank] > 1e-6 * values[-1])
 
 
 def common_subsequence(item: list, words: list) -> int:
@@ -219,7 +234,7 @@ class Index:
                 yield int(text), int(item), int(place[passage]), float(likeness[i, item]), column[codes[begin:end]].tolist()
 
 
-def build_index(docs: DataFrame, benchmark: DataFrame, frequencies: np.ndarray, passages: int, text: str, rank: int, answer: str | None,
+def build_index(docs: DataFrame, benchmark: DataFrame, frequencies: np.ndarray, text: str, rank: int, answer: str | None,
                 answer_words: int) -> Index | None:
     """Weigh the items' words by the corpus and find their latent space; None without any word."""
     items = benchmark.select(F.col("item_id").alias("item_id"), F.col("text").alias("text"), (F.col(answer) if answer else F.lit(None).cast("string")).alias("answer")).where("text is not null")
@@ -237,13 +252,12 @@ def build_index(docs: DataFrame, benchmark: DataFrame, frequencies: np.ndarray,
     for _, words in rows:
         at, times = np.unique([column[w] for w in words], return_counts=True)
         sparse.append((at.tolist(), (times * weights[at]).tolist()))
-    frame = benchmark.sparkSession.createDataFrame(sparse, "at array<int>, weight array<double>")
-    sample = fresh_table(sampled_passages(docs, min(1.0, 2 * SAMPLED_PASSAGES / max(1, passages)), known, weights, text), "passages")
-    energy = lambda rows: rows.agg(F.sum(F.aggregate("weight", F.lit(0.0), lambda total, w: total + w * w))).first()[0] or 0.0
+    passages = fresh_table(corpus_passages(docs, known, weights, text), "passages")
+    energy = passages.agg(F.sum(F.aggregate("weight", F.lit(0.0), lambda total, w: total + w * w))).first()[0] or 0.0
     # Items and passages count alike, however many there are of each, so that items stay apart.
-    scale = float(np.sqrt(energy(frame) / max(energy(sample), 1e-9)))
-    scaled = sample.select("at", F.transform("weight", lambda w: w * scale).alias("weight"))
-    space = randomised_svd(frame.union(scaled).coalesce(8), len(column), rank)
+    scale = float(np.sqrt(energy / sum(w * w for _, weight in sparse for w in weight))) or 1.0
+    frame = benchmark.sparkSession.createDataFrame([(at, [w * scale for w in weight]) for at, weight in sparse], passages.schema)
+    space = randomised_svd(frame.union(passages), len(column), rank)
     latent = np.array([np.array(weight) @ space[at] for at, weight in sparse])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     answers = [split(r.answer) if r.answer else words[-answer_words:] for r, words in rows]
@@ -270,20 +284,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     wordless texts and items match nothing; repeated rows each match. A benchmark of more than
     ``MOST_BENCHMARK_BYTES`` is searched for in parts, each with a pass over the documents.
     """
-    frequencies, passages = passage_frequencies(docs, text)
+    frequencies = passage_frequencies(docs, text)
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // MOST_BENCHMARK_BYTES) or 1
     of_part = lambda k: benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k) if parts > 1 else benchmark
-    found = [_find_part(docs, of_part(k), frequencies, passages, doc_id, text, answer, rank, share, cosine, in_order, answer_words, answered) for k in range(parts)]
+    found = [_find_part(docs, of_part(k), frequencies, doc_id, text, answer, rank, share, cosine, in_order, answer_words, answered) for k in range(parts)]
     return reduce(DataFrame.unionByName, found)
 
 
-def _find_part(docs: DataFrame, benchmark: DataFrame, frequencies: np.ndarray, passages: int, doc_id: str, text: str, answer: str | None,
+def _find_part(docs: DataFrame, benchmark: DataFrame, frequencies: np.ndarray, doc_id: str, text: str, answer: str | None,
                rank: int, share: float, cosine: float, in_order: float, answer_words: int, answered: float) -> DataFrame:
     """``find_leaks`` for a benchmark that every task can hold."""
     kinds = docs.schema[doc_id].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, word long, cosine double, in_order double"
-    index = build_index(docs, benchmark, frequencies, passages, text, rank, answer, answer_words)
+    index = build_index(docs, benchmark, frequencies, text, rank, answer, answer_words)
     if index is None:
         return docs.sparkSession.createDataFrame([], schema)
     id_type = to_arrow_type(benchmark.schema["item_id"].dataType)

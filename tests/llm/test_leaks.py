@@ -83,5 +83,26 @@ def test_the_corpus_tells_which_words_are_related(spark, monkeypatch):
         return float(np.mean([r.cosine for r in found]))
 
     with_corpus = likeness()
-    monkeypatch.setattr(leaks, "SAMPLED_PASSAGES", 0)
+    of_corpus = leaks.corpus_passages
+    monkeypatch.setattr(leaks, "corpus_passages", lambda *given: of_corpus(*given).limit(0))
     assert with_corpus > 0.95 and with_corpus > likeness() + 0.03
+
+
+def test_the_latent_space_is_fitted_to_all_passages(spark, monkeypatch):
+    """Over 100,000 passages of invented words, more than one task reads; the space is that of a plain decomposition of all of them."""
+    rng = np.random.default_rng(3)
+    words = np.array([f"w{i}" for i in range(60)])
+    texts = [" ".join(words[(rng.integers(0, 12, 32 * 200) + 12 * (i % 5))]) for i in range(550)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    benchmark = spark.createDataFrame([(i, " ".join(words[12 * i:12 * i + 12])) for i in range(5)], "item_id int, text string")
+    seen = []
+    plain = leaks.randomised_svd
+    monkeypatch.setattr(leaks, "randomised_svd", lambda rows, *given: seen.append(rows) or plain(rows, *given))
+    index = leaks.build_index(docs, benchmark, leaks.passage_frequencies(docs), "text", 5, None, 5)
+    assert seen[0].count() == 550 * 200 + 5 and index.space.shape == (60, 5)
+    matrix = np.zeros((550 * 200 + 5, 60))
+    for i, row in enumerate(seen[0].toLocalIterator()):
+        matrix[i, row["at"]] = row["weight"]
+    exact = np.linalg.eigh(matrix.T @ matrix)[1][:, -5:]
+    found = plain(seen[0], 60, 5)
+    assert np.abs(found @ found.T - exact @ exact.T).max() < 1e-3
