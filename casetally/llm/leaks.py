@@ -93,10 +93,7 @@ def passage_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def corpus_passages(docs: DataFrame, words: pa.Array, weights: np.ndarray, text: str = "text") -> DataFrame:
-    """TF-IDF vectors (``at``, ``weight``) over ``words`` of all passages of all texts.
-
-    Passages with fewer than two of the words say nothing about how these belong together and are left out.
-    """
+    """TF-IDF vectors (``at``, ``weight``) over ``words`` of all passages of all texts; those without any would be zero and are left out."""
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_slices(batch, "text"):
@@ -105,10 +102,8 @@ def corpus_passages(docs: DataFrame, words: pa.Array, weights: np.ndarray, text:
                 place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
                 passage = np.cumsum(place % (2 * STEP) == 0) - 1
                 held, times = np.unique(passage[column >= 0] * len(words) + column[column >= 0], return_counts=True)
-                sizes = np.bincount(held // len(words))
-                kept = np.repeat(sizes > 1, sizes)
-                at, times = (held % len(words))[kept], times[kept]
-                ends = pa.array(np.concatenate([[0], np.cumsum(sizes[sizes > 1])]).astype(np.int32))
+                sizes, at = np.bincount(held // len(words)), held % len(words)
+                ends = pa.array(np.concatenate([[0], np.cumsum(sizes[sizes > 0])]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(at.astype(np.int32))),
                                                   pa.ListArray.from_arrays(ends, pa.array((times * weights[at]).astype(np.float32)))], ["at", "weight"])
 

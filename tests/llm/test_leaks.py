@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from casetally.llm import jobs, leaks
 
@@ -106,3 +107,9 @@ def test_the_latent_space_is_fitted_to_all_passages(spark, monkeypatch):
     exact = np.linalg.eigh(matrix.T @ matrix)[1][:, -5:]
     found = plain(seen[0], 60, 5)
     assert np.abs(found @ found.T - exact @ exact.T).max() < 1e-3
+
+
+def test_passages_with_a_single_word_of_the_benchmark_count(spark):
+    docs = spark.createDataFrame([("alpha beta other",), ("other alpha other",), ("other",), (None,)], "text string")
+    found = leaks.corpus_passages(docs, pa.array(["alpha", "beta"], pa.large_string()), np.array([2.0, 3.0])).collect()
+    assert sorted((r["at"], r.weight) for r in found) == [([0], [2.0]), ([0, 1], [2.0, 3.0])]
