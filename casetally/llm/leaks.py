@@ -124,13 +124,20 @@ def randomised_svd(rows: DataFrame, columns: int, rank: int, rounds: int = 3, se
         start = basis.astype(np.float32)
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(start.shape)
+            total, place = np.zeros(start.shape), np.zeros(columns, np.int64)
             for batch in batches:
-                for low in range(0, batch.num_rows, BLOCK_PASSAGES):
-                    at, weight = (batch.column(name).slice(low, BLOCK_PASSAGES) for name in ("at", "weight"))
-                    used, place = np.unique(at.flatten().to_numpy(), return_inverse=True)
-                    block = np.zeros((len(at), len(used)), np.float32)
-                    block[np.repeat(np.arange(len(at)), pc.list_value_length(at).to_numpy()), place] = weight.flatten().to_numpy()
+                at, weight = (batch.column(name).flatten().to_numpy() for name in ("at", "weight"))
+                sizes = pc.list_value_length(batch.column("at")).to_numpy()
+                row, ends = np.repeat(np.arange(len(sizes)), sizes), np.concatenate([[0], np.cumsum(sizes)])
+                for low in range(0, len(sizes), BLOCK_PASSAGES):
+                    high = min(low + BLOCK_PASSAGES, len(sizes))
+                    own = slice(ends[low], ends[high])
+                    held = np.zeros(columns, bool)
+                    held[at[own]] = True
+                    used = np.flatnonzero(held)
+                    place[used] = np.arange(len(used))
+                    block = np.zeros((high - low, len(used)), np.float32)
+                    block[row[own] - low, place[at[own]]] = weight[own]
                     total[used] += block.T @ (block @ start[used])
             for low in range(0, columns, BLOCK_WORDS):
                 yield pa.RecordBatch.from_arrays([pa.array([low]), pa.array([total[low:low + BLOCK_WORDS].tobytes()], pa.binary())], ["low", "total"])
@@ -196,6 +203,15 @@ class Index:
                 around = words[max(first, begin - size // 2):min(last, begin + size + size // 2)]
                 yield text, item, begin - first, likeness, around.tolist()
 
+    def passage_vectors(self, words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """For each passage ``words[first:end]`` the sum of its words' vectors; all passages take one word at a time."""
+        vectors = np.zeros((len(first), self.space.shape[1]), np.float32)
+        for k in range(int((end - first).max(initial=0))):
+            inside = np.flatnonzero(first + k < end)
+            word = words[first[inside] + k]
+            vectors[inside[word >= 0]] += self.space[word[word >= 0]]
+        return vectors
+
     def candidates(self, texts: pa.Array, share: float, cosine: float) -> Iterator[tuple[int, int, int, float, list[int]]]:
         """Text row, item, first word of the passage, cosine, and the words around the passage."""
         distinct, cells, codes, lengths = _coded_words(texts)
@@ -204,7 +220,8 @@ class Index:
         column = pc.fill_null(pc.index_in(distinct, value_set=self.words), -1).to_numpy(zero_copy_only=False)
         energy = self.cell_weights[cells] ** 2
         starts = np.cumsum(lengths) - lengths
-        yield from self.by_runs(column[codes], starts, lengths)
+        words = column[codes]
+        yield from self.by_runs(words, starts, lengths)
         steps = -(-lengths // STEP)
         row = np.repeat(np.arange(len(lengths)), steps)
         place = (np.arange(len(row)) - np.repeat(np.cumsum(steps) - steps, steps)) * STEP
@@ -214,11 +231,8 @@ class Index:
         likely = np.flatnonzero(two(summed(np.where(column >= 0, energy, 0))) >= share * two(summed(energy)))
         for low in range(0, len(likely), 512):
             chosen = likely[low:low + 512]
-            vectors = np.zeros((len(chosen), self.space.shape[1]), np.float32)
-            for i, passage in enumerate(chosen):
-                begin = first[passage]
-                own = column[codes[begin:min(begin + 2 * STEP, starts[row[passage]] + lengths[row[passage]])]]
-                vectors[i] = self.space[own[own >= 0]].sum(axis=0)
+            text_end = (starts + lengths)[row[chosen]]
+            vectors = self.passage_vectors(words, first[chosen], np.minimum(first[chosen] + 2 * STEP, text_end))
             vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
             likeness = vectors @ self.latent.T
             for i, item in zip(*np.nonzero(likeness >= cosine)):
@@ -226,7 +240,7 @@ class Index:
                 text = row[passage]
                 begin = max(starts[text], first[passage] - around)
                 end = min(starts[text] + lengths[text], first[passage] + 2 * STEP + around)
-                yield int(text), int(item), int(place[passage]), float(likeness[i, item]), column[codes[begin:end]].tolist()
+                yield int(text), int(item), int(place[passage]), float(likeness[i, item]), words[begin:end].tolist()
 
 
 def build_index(docs: DataFrame, benchmark: DataFrame, frequencies: np.ndarray, text: str, rank: int, answer: str | None,

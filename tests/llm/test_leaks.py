@@ -113,3 +113,13 @@ def test_passages_with_a_single_word_of_the_benchmark_count(spark):
     docs = spark.createDataFrame([("alpha beta other",), ("other alpha other",), ("other",), (None,)], "text string")
     found = leaks.corpus_passages(docs, pa.array(["alpha", "beta"], pa.large_string()), np.array([2.0, 3.0])).collect()
     assert sorted((r["at"], r.weight) for r in found) == [([0], [2.0]), ([0, 1], [2.0, 3.0])]
+
+
+def test_passage_vectors_add_up_the_known_words_of_each_passage():
+    """Overlapping passages of up to 32 words, a short and an empty one; -1 and -2 stand for words outside the benchmark."""
+    rng = np.random.default_rng(5)
+    space, words = rng.normal(size=(50, 8)).astype(np.float32), rng.integers(-2, 50, 200)
+    first, end = np.array([0, 16, 150, 190, 200]), np.array([32, 48, 150 + 5, 200, 200])
+    index = leaks.Index([], [], [], pa.array([], pa.large_string()), space, space[:0], np.zeros(1), {})
+    plain = [sum((space[w] for w in words[a:b] if w >= 0), np.zeros(8, np.float32)) for a, b in zip(first, end)]
+    assert np.array_equal(index.passage_vectors(words, first, end), np.array(plain))
