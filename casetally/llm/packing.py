@@ -24,14 +24,17 @@ from casetally.llm.tokens import encoder_for, tokenizer_json
 #: Pieces packed together in one task.
 BLOCK_ROWS = 60_000
 END_ID = 0
+#: How token ids are compressed, and pieces whose ids are restored at a time.
+SQUEEZE, PLAIN_ROWS = "zstd", 512
 
 
 def token_pieces(docs: DataFrame, size: int = 2048, doc_id: str = "doc_id", text: str = "text",
-                 tokenizer: str | None = None) -> DataFrame:
+                 tokenizer: str | None = None, squeezed: bool = False) -> DataFrame:
     """Encode every document, end it with id 0 and cut it after each ``size`` ids.
 
     Returns per piece ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``ids`` (little-endian
-    unsigned 32-bit). A null or empty text is the end id alone; repeated rows give repeated pieces.
+    unsigned 32-bit). A null or empty text is the end id alone; repeated rows give repeated pieces. ``squeezed`` ids are
+    compressed, so that they take less room when Spark shuffles them; ``plain_ids`` gives them back.
     """
     content = tokenizer_json(tokenizer)
     kind = docs.schema[doc_id].dataType.simpleString()
@@ -51,6 +54,8 @@ def token_pieces(docs: DataFrame, size: int = 2048, doc_id: str = "doc_id", text
                 length = np.minimum(size, lengths[row] - start)
                 offsets = np.concatenate([[0], np.cumsum(length)]) * 4
                 ids = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(flat)])
+                if squeezed:
+                    ids = pa.array([pa.compress(i.as_buffer(), SQUEEZE, asbytes=True) for i in ids], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start),
                      pa.array(length), ids], ["doc_id", "piece", "start", "length", "ids"])
@@ -59,6 +64,18 @@ def token_pieces(docs: DataFrame, size: int = 2048, doc_id: str = "doc_id", text
         cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
+def plain_ids(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with the ``squeezed`` ids of ``token_pieces`` as they were, all other columns unchanged."""
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, PLAIN_ROWS):
+                part = batch.slice(low, PLAIN_ROWS)
+                ids = [pa.decompress(i.as_buffer(), 4 * n, SQUEEZE, asbytes=True) for i, n in zip(part.column("ids"), part.column("length").to_pylist())]
+                yield part.set_column(part.schema.get_field_index("ids"), "ids", pa.array(ids, pa.binary()))
+
+    return pieces.mapInArrow(restore, pieces.schema)
+
+
 class Sequences:
     """The sequences of one block: best-fit placement, then swaps that empty the least filled ones."""
 

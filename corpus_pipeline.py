@@ -76,8 +76,8 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode the documents and place their pieces in sequences of 2048 tokens."""
-    return packing.pack(packing.token_pieces(docs, size=2048), size=2048)
+    """Encode the documents and place their pieces in sequences of 2048 tokens; the ids are compressed on the way."""
+    return packing.plain_ids(packing.pack(packing.token_pieces(docs, size=2048, squeezed=True), size=2048))
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from casetally.llm import packing
 
 
 def test_steps_on_the_small_tables(spark, data_dir):
@@ -64,3 +65,17 @@ def test_odd_and_empty_tables(spark, data_dir, tmp_path, rows):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert bool(packed) == (rows == "odd")
     assert len({(r.doc_id, r.piece) for r in packed if r.doc_id}) == len([r for r in packed if r.doc_id])
+
+
+def test_token_ids_travel_compressed_and_arrive_whole(spark):
+    """Invented texts: null, empty, one word, many different words and one word many times; one row is repeated."""
+    rng = np.random.default_rng(6)
+    texts = [None, "", "word", " ".join("".join(rng.choice(list("abcdefgh"), 5)) for _ in range(3000)), "long " * 5000, "word"]
+    docs = spark.createDataFrame(list(enumerate(texts[:-1])) + [(2, "word")], "doc_id long, text string")
+    pieces, squeezed = packing.token_pieces(docs), packing.token_pieces(docs, squeezed=True)
+    size = lambda frame: frame.selectExpr("sum(octet_length(ids))").first()[0]
+    assert size(squeezed) < 0.6 * size(pieces)
+    restored = packing.plain_ids(squeezed)
+    assert restored.schema == pieces.schema and sorted(restored.collect()) == sorted(pieces.collect())
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    assert sorted(packed.select(pieces.columns).collect()) == sorted(pieces.collect())
