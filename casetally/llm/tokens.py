@@ -1,9 +1,9 @@
 """Exact token ids of whole texts, encoding each distinct piece of text only once.
 
 The tokenizers handled here drop white space and never form a token across it, so a text's ids are
-those of its space-separated pieces in order. A batch's pieces are dictionary-encoded, the distinct
-ones go through the tokenizer (the outcome is remembered within the task), and numpy puts the ids of
-whole documents together.
+those of its pieces between white space in order. A batch's pieces are dictionary-encoded, the words and
+symbols of the distinct ones go through the tokenizer (the outcome is remembered by the worker), and numpy
+puts the ids of whole documents together.
 """
 
 from __future__ import annotations
@@ -58,22 +58,25 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _encode(self, piece: str) -> bytes:
-        """The piece's ids as 32-bit numbers."""
-        plain = WORD_AND_SYMBOLS.fullmatch(piece)
-        if plain is None:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        elif (word := plain[1].lower()) != piece and plain[2] != piece:
-            return self._ids(word) + self._ids(plain[2])
-        else:
-            # The model alone splits one lower-case word or run of symbols as the whole tokenizer does, much sooner.
+    def _encode(self, piece: str, plain: bool) -> bytes:
+        """The piece's ids as 32-bit numbers; ``plain`` is one lower-case word or one run of symbols."""
+        if plain:
+            # The model alone splits these as the whole tokenizer does, much sooner.
             ids = [t.id for t in self.model.tokenize(piece if piece.isascii() else piece.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
     def _ids(self, piece: str) -> bytes:
         ids = self.known.get(piece)
         if ids is None:
-            ids = self.older.get(piece) or self._encode(piece)
+            ids = self.older.get(piece)
+            if ids is None:
+                parts = WORD_AND_SYMBOLS.fullmatch(piece)
+                if parts and (word := parts[1].lower()) != piece and parts[2] != piece:
+                    # Not remembered itself: words in all their capitals and punctuation would push out other words.
+                    return self._ids(word) + self._ids(parts[2])
+                ids = self._encode(piece, parts is not None)
             self.held += ENTRY_BYTES + len(piece) + len(ids)
             if self.held > self.most_bytes / 2:
                 self.older, self.known, self.held = self.known, {}, 0
@@ -82,9 +85,10 @@ class PieceEncoder:
 
     def lengths_and_ids(self, texts: pa.Array, with_ids: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
         """Tokens per text, and all ids one text after another; a null text has none."""
-        pieces = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), " ")
+        pieces = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
         coded = pc.dictionary_encode(pieces.values)
-        distinct = [*map(self._ids, coded.dictionary.to_pylist())]
+        # Through numpy, Arrow makes the strings much sooner than to_pylist does.
+        distinct = [*map(self._ids, coded.dictionary.to_numpy(zero_copy_only=False))]
         codes = coded.indices.to_numpy(zero_copy_only=False)
         sizes = np.fromiter(map(len, distinct), np.int32, len(distinct)) // 4
         of_piece = sizes[codes]

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from casetally.llm import jobs, lengths, simhash
-from casetally.llm.tokens import tokenizer_json
+from casetally.llm.tokens import PieceEncoder, tokenizer_json
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -56,6 +56,15 @@ def test_length_totals(spark, root, token_ids):
         assert row.total_tokens == sum(sizes) == row.tokens_truncated_to + row.tokens_lost
 
 
+def test_each_word_is_encoded_once():
+    """Capitals, punctuation and any white space around a word don't make it a new one."""
+    encoder = PieceEncoder(tokenizer_json())
+    text = "word Word, WORD.\nWord\tword!\r\nother\x0bword\x0cOther."
+    _, ids = encoder.lengths_and_ids(pa.array([text]))
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.known.keys() == {"", "word", "other", ",", ".", "!"}
+
+
 def test_length_totals_of_nothing(spark):
     none = lengths.totals_by_limit(lengths.length_histogram(spark.createDataFrame([(None,)], "n_tokens long")))
     assert none.count() == 0 and none.columns[0] == "n_tokens"
